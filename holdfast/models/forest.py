@@ -149,6 +149,11 @@ class Forest:
         ranked = self.importance().select("importance_rank", "feature", "importance")
         return ranked.orderBy("importance_rank").limit(k)
 
+    def release(self) -> None:
+        """Free the broadcast trees. Frames scored so far can no longer be computed."""
+        for shard in vars(self).pop("_shards", []):
+            shard.trees.destroy()
+
     @property
     def n_trees(self) -> int:
         return sum(shard.n_trees for shard in self._shards)

@@ -14,6 +14,9 @@ from holdfast.schema import SUBSCRIBER_SPEC, FeatureSpec
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import small_frame
 
+# MLlib refuses infinities. In its vectors they become this, which leaves room to average two.
+_LARGEST_NUMBER = 1e300
+
 
 def unpivot_categoricals(
     rows: DataFrame, keep: Sequence[str] = (), spec: FeatureSpec = SUBSCRIBER_SPEC
@@ -107,13 +110,17 @@ class Encoding:
     def with_vectors(self, rows: DataFrame) -> DataFrame:
         """Add the vector as the MLlib column ``features``."""
         indexes, blocks = self._suffixed("idx"), self._suffixed("block")
+        limit = F.lit(_LARGEST_NUMBER)
+        numbers = {
+            f"{name}_finite": F.greatest(F.least(name, limit), -limit) for name in self.spec.numerics
+        }
         # Declaring the number of values spares the encoder a pass over the rows. The last value,
         # which it drops, is the index of unseen categories.
         described = [
             F.col(index).alias(index, metadata={"ml_attr": {"type": "nominal", "num_vals": k + 1}})
             for index, k in zip(indexes, self._widths)
         ]
-        indexed = self.with_indexes(rows).select(*rows.columns, *described)
+        indexed = self.with_indexes(rows).select(*rows.columns, *described).withColumns(numbers)
         one_hot = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(indexed)
-        assembler = VectorAssembler(inputCols=[*blocks, *self.spec.numerics], outputCol="features")
-        return assembler.transform(one_hot.transform(indexed)).drop(*indexes, *blocks)
+        assembler = VectorAssembler(inputCols=[*blocks, *numbers], outputCol="features")
+        return assembler.transform(one_hot.transform(indexed)).select(*rows.columns, "features")
