@@ -28,7 +28,15 @@ DEFAULT_TIERS = TierLimits()
 
 
 def rounded_probability(probability: Column | str) -> Column:
-    return F.round(probability, PROBABILITY_PLACES)
+    """The probability rounded half up as the decimal it prints as, so that 0.74995 gives 0.75.
+
+    Comparing with the double nearest to the half-way point decides as ``round`` does, without
+    its detour through text and a big decimal for every row.
+    """
+    exact = F.col(probability) if isinstance(probability, str) else probability
+    steps = 10**PROBABILITY_PLACES
+    below = F.floor(exact * steps)
+    return F.when(exact >= (below + 0.5) / steps, below + 1).otherwise(below) / steps
 
 
 def is_flagged(probability: Column) -> Column:

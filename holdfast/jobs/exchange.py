@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import console
 from holdfast.operators.deliveries import (
     DELIVERY_ROWS,
     audit_files,
+    inferred_types,
     into_deliveries,
+    parse_files,
     quarantined_lines,
 )
 from holdfast.schema import EXTRACT_SCHEMA, SUBSCRIBER_SPEC
 from holdfast.sources.csv_files import read_csv, write_csv
 from holdfast.sources.landing import read_landing_folder
+from holdfast.sources.storage import count_partitions
 from holdfast.sources.tables import read_extract, replace_table
 
 
@@ -34,7 +38,7 @@ def export_deliveries(
     records = read_extract(spark, input_path).drop(SUBSCRIBER_SPEC.label_column)
     deliveries = into_deliveries(records, rows_per_delivery)
     # Creating files, not moving bytes, is the cost here, so the tasks must not be coalesced.
-    n_tasks = max(spark.sparkContext.defaultParallelism, records.rdd.getNumPartitions())
+    n_tasks = max(spark.sparkContext.defaultParallelism, count_partitions(records))
     write_csv(deliveries.repartition(n_tasks, "batch_name"), output_path, partition_by="batch_name")
     return read_csv(spark, output_path, deliveries.schema).select(*deliveries.columns)
 
@@ -46,7 +50,18 @@ def audit_and_quarantine(files: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def audit_landing_folder(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Check every file of a landing folder, and write the tables ``audit`` and ``quarantine``."""
+    """Check every file of a landing folder against the declared schema.
+
+    Writes the tables ``audit``, which it returns, ``quarantine`` and ``inferred_types``.
+    """
     files = read_landing_folder(spark, input_path)
+    replace_table(inferred_types(files), f"{output_path}/inferred_types")
     audit = audit_and_quarantine(files, f"{output_path}/quarantine")
-    return replace_table(audit, f"{output_path}/audit")
+    stored = replace_table(audit, f"{output_path}/audit")
+    console.show("Files by status", stored.groupBy("file_status").count())
+    return stored
+
+
+def load_landing_folder(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Parse every file of a landing folder into one typed table, with malformed lines flagged."""
+    return replace_table(parse_files(read_landing_folder(spark, input_path)), output_path)

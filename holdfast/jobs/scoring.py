@@ -9,7 +9,7 @@ from holdfast.operators.history import current_risk
 from holdfast.operators.reports import daily_inventory, with_score_date
 from holdfast.schema import DELIVERY_COLUMNS
 from holdfast.sources.snapshots import SnapshotFolder
-from holdfast.sources.tables import read_scored, replace_table, spread
+from holdfast.sources.tables import read_records, read_scored, replace_table, spread
 
 _CUSTOMERS = "customers"
 
@@ -23,12 +23,12 @@ def score_table(
     tiers: TierLimits = DEFAULT_TIERS,
     fill_with_medians: bool = False,
 ) -> DataFrame:
-    """Score a Parquet table of records, as for a backfill, in place of any earlier output.
+    """Score a table or CSV of records, as for a backfill, in place of any earlier output.
 
     Returns the written table. Delivery columns are carried along if the input has them.
     """
     deployment = load_model(spark, model_path)
-    records = spark.read.parquet(input_path)
+    records = read_records(spark, input_path)
     scored = score_records(
         spread(records),
         deployment,

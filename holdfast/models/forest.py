@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(tree_walk)
 # The most nodes in one broadcast: 128 MB when packed.
 MAX_SHARD_NODES = 4_000_000
 
+_SUMS = "_share_sums"
+
 
 class Cut(NamedTuple):
     """The smaller forest inside a forest: its first trees, each down to a given depth."""
@@ -41,18 +43,17 @@ class _Shard:
     depth: int
 
     def share_sums(self, cuts: Sequence[Cut]) -> Column:
-        """A struct with this shard's part of each cut's summed churn shares."""
-        trees, fields = self.trees, [f"cut_{cut_no}" for cut_no in range(len(cuts))]
-        own_cuts = [
-            (min(max(cut.num_trees - self.first_tree, 0), self.n_trees), cut.max_depth)
-            for cut in cuts
-        ]
+        """An array with this shard's part of each cut's summed churn shares."""
+        trees = self.trees
+        own_cuts = [(cut.num_trees - self.first_tree, cut.max_depth) for cut in cuts]
+        # Trees without any split still need some column to tell them the number of records.
+        names = self.features or ("",)
 
-        @F.arrow_udf(", ".join(f"{field} double" for field in fields))
-        def walk_trees(records: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(list(sum_shares(trees.value, records, own_cuts)), fields)
+        @F.arrow_udf("array<double>")
+        def walk_trees(*columns: pa.Array) -> pa.Array:
+            return sum_shares(trees.value, dict(zip(names, columns)), own_cuts)
 
-        return walk_trees(F.struct(*self.features or [F.lit(0)]))
+        return walk_trees(*self.features or [F.lit(0)])
 
 
 class Forest:
@@ -79,36 +80,46 @@ class Forest:
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``churn_probability``, the trees' mean churn share, and ``raw_churn``, their sum."""
         whole = Cut(self.n_trees, max(shard.depth for shard in self._shards))
-        scored = self.score_cuts(records, {"churn_probability": whole})
-        return scored.withColumn("raw_churn", F.col("churn_probability") * self.n_trees)
+        total = F.get(_SUMS, 0)
+        return (
+            self._with_share_sums(records, [whole])
+            .withColumns({"churn_probability": total / self.n_trees, "raw_churn": total})
+            .drop(_SUMS)
+        )
+
+    def score_by_cut(self, rows: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+        """``label, num_trees, max_depth, churn_probability`` for every labelled row and cut.
+
+        A single walk down the trees serves all cuts.
+        """
+        sizes = [
+            F.get(F.expr(f"array({', '.join(map(str, values))})"), "cut_no").alias(field)
+            for field, values in zip(Cut._fields, zip(*cuts))
+        ]
+        n_voters = F.least("num_trees", F.lit(self.n_trees))
+        return (
+            self._with_share_sums(rows, cuts)
+            .select("label", F.posexplode_outer(_SUMS).alias("cut_no", "churn_probability"))
+            .select("label", *sizes, "churn_probability")
+            .withColumn("churn_probability", F.col("churn_probability") / n_voters)
+        )
 
-    def score_cuts(self, records: DataFrame, cuts: dict[str, Cut]) -> DataFrame:
-        """Add a named churn probability for each cut, all from a single walk down the trees."""
+    def _with_share_sums(self, records: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
         needed = sorted({feature for shard in self._shards for feature in shard.features})
         require_columns(records, needed, "the input of the forest")
 
-        most_trees = max(cut.num_trees for cut in cuts.values())
-        scored = records.withColumns(dict.fromkeys(cuts, F.lit(0.0)))
-        for shard in self._shards:
-            if shard.first_tree >= most_trees:
-                break
-            if shard.first_tree and not scored.isStreaming:
+        first, *others = self._shards
+        scored = records.withColumn(_SUMS, first.share_sums(cuts))
+        for shard in others:
+            if not scored.isStreaming:
                 # A pass of its own for each shard, so that workers hold one at a time.
                 scored = materialize(scored)
-            added = {name: F.col(name) + F.col(f"_sums.cut_{no}") for no, name in enumerate(cuts)}
-            scored = scored.withColumn("_sums", shard.share_sums(list(cuts.values())))
-            scored = scored.withColumns(added).drop("_sums")
-        return scored.withColumns(
-            {name: F.col(name) / min(cut.num_trees, self.n_trees) for name, cut in cuts.items()}
-        )
-
-    def score_by_cut(self, rows: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
-        """``label, num_trees, max_depth, churn_probability`` for every labelled row and cut."""
-        named = {f"_cut_{cut_no}": cut for cut_no, cut in enumerate(cuts)}
-        fields = ", ".join(f"{cut.num_trees}, {cut.max_depth}, {name}" for name, cut in named.items())
-        return self.score_cuts(rows, named).selectExpr(
-            "label", f"stack({len(cuts)}, {fields}) AS (num_trees, max_depth, churn_probability)"
-        )
+            scored = (
+                scored.withColumn("_more", shard.share_sums(cuts))
+                .withColumn(_SUMS, F.zip_with(_SUMS, "_more", lambda a, b: a + b))
+                .drop("_more")
+            )
+        return scored
 
     def importance(self) -> DataFrame:
         """Rank all features by their mean share, per tree, of the weighted drop in impurity.
@@ -171,7 +182,8 @@ class Forest:
 
         shards, first_tree = [], 0
         for first_id, last_id in self._tree_id_ranges():
-            packed = tree_walk.pack(nodes.where(F.col("tree_id").between(first_id, last_id)).toArrow())
+            own_nodes = nodes.where(F.col("tree_id").between(first_id, last_id))
+            packed = tree_walk.pack(own_nodes.toArrow())
             shard = _Shard(
                 trees=nodes.sparkSession.sparkContext.broadcast(packed),
                 features=tuple(sorted({feature for feature, _ in packed["tests"]})),

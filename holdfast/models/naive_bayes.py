@@ -4,10 +4,7 @@ The model depends only on sums per slot and class. Those sums add up across fold
 cross-validation is fitted in the same single pass as one model, and scored in a second.
 """
 
-import math
-import operator
-from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +20,7 @@ from holdfast.sources.tables import require_columns
 SMOOTHING = 1.0
 
 _LABELS = {"retain": 0.0, "churn": 1.0}
+_PRIOR = "_prior"
 
 
 class NaiveBayes:
@@ -61,12 +59,12 @@ class NaiveBayes:
         )
 
     def score(self, records: DataFrame) -> DataFrame:
-        """Add the log joint probabilities ``raw_retain``, ``raw_churn`` and ``churn_probability``."""
-        return _score(records, self._lookup, lambda entry: entry, self.spec)
+        """Add the log joint probabilities ``raw_retain, raw_churn`` and ``churn_probability``."""
+        return _score(records, self._lookup, self.spec)
 
     @cached_property
     def _lookup(self) -> FeatureLookup:
-        return FeatureLookup(self.slots.withColumn("value", F.struct(*_LABELS)))
+        return FeatureLookup(_log_terms(self.slots, self.spec))
 
 
 def cross_validate(
@@ -87,12 +85,10 @@ def cross_validate(
         smoothing,
     )
 
-    by_fold = F.collect_list(F.struct(F.col("fold_no").cast("string"), F.struct(*_LABELS)))
-    lookup = FeatureLookup(
-        models.groupBy("feature", "category").agg(F.map_from_entries(by_fold).alias("value"))
-    )
-    keyed = rows.withColumn("_fold", F.col("fold_no").cast("string"))
-    scored = _score(keyed, lookup, lambda entry: entry[F.col("_fold")], spec)
+    by_fold = F.collect_list(F.struct(F.col("fold_no").cast("string"), "value"))
+    terms = _log_terms(models, spec).groupBy("feature", "category")
+    lookup = FeatureLookup(terms.agg(F.map_from_entries(by_fold).alias("value")))
+    scored = _score(rows, lookup, spec, model_key="CAST(fold_no AS STRING)")
 
     sizes = models.groupBy("fold_no").agg(
         F.max("n_rows").alias("n_fit"), F.count("category").alias("n_categories")
@@ -114,29 +110,24 @@ def cross_validate(
     )
 
 
-def _as_count(name: str) -> Column:
-    """A numeric as the model sees it: negative and infinite values count as 0."""
-    number = F.col(name).cast("double")
-    return F.when((number > 0) & (number < math.inf), number).otherwise(0.0)
+def _as_count(name: str) -> str:
+    """SQL for a numeric as the model sees it: negative and infinite values count as 0."""
+    return f"IF(`{name}` > 0 AND `{name}` < double('inf'), double(`{name}`), 0D)"
 
 
 def _slot_sums(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per ``fold_no``, slot and class, the number of rows and the sum of the slot's values."""
-    keep = ["fold_no", "label"]
-    categories = unpivot_categoricals(rows, keep, spec).withColumn("value", F.lit(1.0))
-    numbers = rows.unpivot(
-        keep, [_as_count(name).alias(name) for name in spec.numerics], "feature", "value"
+    slots = [f"'{name}', `{name}`, 1D" for name in spec.categoricals]
+    slots += [f"'{name}', string(NULL), {_as_count(name)}" for name in spec.numerics]
+    values = rows.selectExpr(
+        "fold_no", "label", f"stack({len(slots)}, {', '.join(slots)}) AS (feature, category, value)"
     )
     sums = []
     for name, label in _LABELS.items():
         in_class = F.col("label") == label
         sums.append(F.count_if(in_class).alias(f"{name}_rows"))
         sums.append(F.sum(F.when(in_class, F.col("value")).otherwise(0.0)).alias(f"{name}_sum"))
-    return (
-        categories.unionByName(numbers, allowMissingColumns=True)
-        .groupBy("fold_no", "feature", "category")
-        .agg(*sums)
-    )
+    return values.groupBy("fold_no", "feature", "category").agg(*sums)
 
 
 def _estimate(slot_sums: DataFrame, smoothing: float) -> DataFrame:
@@ -173,23 +164,37 @@ def _estimate(slot_sums: DataFrame, smoothing: float) -> DataFrame:
     )
 
 
+def _log_terms(slots: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The slots, and the priors as one more, with either class's log probability as ``value``."""
+
+    def per_class(field: str) -> Column:
+        return F.struct(*[F.col(f"{name}.{field}").alias(name) for name in _LABELS])
+
+    priors = slots.where(F.col("feature") == spec.numerics[0]).withColumns(
+        {"feature": F.lit(_PRIOR), "value": per_class("log_prior")}
+    )
+    return slots.withColumn("value", per_class("log_likelihood")).unionByName(priors)
+
+
 def _score(
-    rows: DataFrame, lookup: FeatureLookup, pick: Callable[[Column], Column], spec: FeatureSpec
+    rows: DataFrame, terms: FeatureLookup, spec: FeatureSpec, model_key: str | None = None
 ) -> DataFrame:
-    """Score rows; ``pick`` takes from a looked-up entry the parameters of the row's own model."""
+    """Score rows. Terms of several models come as maps, keyed by the SQL in ``model_key``."""
     require_columns(rows, spec.features, "the input of naive Bayes")
-    entry_columns = {name: f"_{name}_entry" for name in spec.categoricals}
-    categories = [pick(F.col(column)) for column in entry_columns.values()]
-    numerics = [(_as_count(name), pick(lookup.constant(name))) for name in spec.numerics]
+    columns = {name: f"_term_{no}" for no, name in enumerate((_PRIOR, *spec.features))}
+    own_model = f"[{model_key}]" if model_key else ""
 
-    def log_joint(name: str) -> Column:
-        terms = [numerics[0][1][name]["log_prior"]]
-        terms += [F.coalesce(slot[name]["log_likelihood"], F.lit(0.0)) for slot in categories]
-        terms += [value * slot[name]["log_likelihood"] for value, slot in numerics]
-        return reduce(operator.add, terms).alias(f"raw_{name}")
+    def log_joint(class_name: str) -> str:
+        term = {name: f"{column}{own_model}.{class_name}" for name, column in columns.items()}
+        addends = [term[_PRIOR]]
+        addends += [f"coalesce({term[name]}, 0D)" for name in spec.categoricals]
+        addends += [f"{_as_count(name)} * {term[name]}" for name in spec.numerics]
+        return f"{' + '.join(addends)} AS raw_{class_name}"
 
     return (
-        lookup.attach(rows, entry_columns)
-        .select(*rows.columns, *map(log_joint, _LABELS))
+        terms.attach(rows, {name: columns[name] for name in spec.categoricals})
+        .withColumns({columns[name]: terms.constant(name) for name in (_PRIOR, *spec.numerics)})
+        .selectExpr("*", *map(log_joint, _LABELS))
+        .drop(*columns.values())
         .withColumn("churn_probability", F.expr("1 / (1 + exp(raw_retain - raw_churn))"))
     )

@@ -4,7 +4,7 @@ These helpers run in Python workers. The module imports nothing from the package
 travel to the executors inside the task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import TypedDict
 
 import numpy as np
@@ -23,8 +23,8 @@ NODE_COLUMNS = (
     "churn_share",
 )
 
-# Pairs of tree and record in flight at a time: few enough to stay in the processor's cache.
-_PAIRS_PER_STEP = 2**15
+# The most test outcomes, of one byte each, that a worker holds at a time.
+_MAX_OUTCOMES = 2**24
 
 
 class PackedTrees(TypedDict):
@@ -86,42 +86,54 @@ def pack(nodes: pa.Table) -> PackedTrees:
 
 
 def sum_shares(
-    trees: PackedTrees, records: pa.StructArray, cuts: Sequence[tuple[int, int]]
-) -> np.ndarray:
-    """For each cut ``(n, depth)`` and record, the summed churn shares of the first n trees.
+    trees: PackedTrees, columns: Mapping[str, pa.Array], cuts: Sequence[tuple[int, int]]
+) -> pa.ListArray:
+    """For each record and cut ``(n, depth)``, the summed churn shares of the first n trees.
 
-    A record stops at a leaf or after ``depth`` splits. The result has one row per cut.
+    A record stops at a leaf or after ``depth`` splits.
     """
-    comparisons = [_comparison(records.field(name), operands) for name, operands in trees["tests"]]
-    cuts = [(n_trees, min(depth, trees["depth"])) for n_trees, depth in cuts]
-    roots = trees["roots"][: max(n_trees for n_trees, _ in cuts)]
-    step = max(64, _PAIRS_PER_STEP // len(roots))
-    sums = np.zeros((len(cuts), len(records)))
-
+    records = pa.record_batch(columns)
+    n_tests = 1 + sum(len(operands) for _, operands in trees["tests"])
+    step = max(1, _MAX_OUTCOMES // n_tests)
+    sums = np.empty((len(records), len(cuts)))
     for start in range(0, len(records), step):
-        stop = min(start + step, len(records))
-        record_no = np.arange(stop - start)
-        outcomes = np.vstack(
-            [np.zeros(len(record_no), bool)]
-            + [compare(values[start:stop], operands) for compare, values, operands in comparisons]
-        )
-        node = np.repeat(roots[:, None], len(record_no), axis=1)
-        for level in range(max(depth for _, depth in cuts) + 1):
-            if level:
-                goes_right = outcomes.take(trees["test_no"].take(node) * len(record_no) + record_no)
-                node = trees["children"].take(2 * node + goes_right)
-            due = [(cut_no, n) for cut_no, (n, depth) in enumerate(cuts) if n and depth == level]
-            if due:
-                # Adding strictly in tree order makes a score independent of the batch it is in.
-                running = trees["churn_share"].take(node).cumsum(axis=0)
-                for cut_no, n_trees in due:
-                    sums[cut_no, start:stop] = running[n_trees - 1]
-    return sums
+        outcomes = _outcomes(trees, records.slice(start, step))
+        sums[start : start + step] = _walk(trees, outcomes, cuts).T
+    return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(cuts)), sums.ravel())
+
+
+def _outcomes(trees: PackedTrees, records: pa.RecordBatch) -> np.ndarray:
+    """Whether each test sends each record to the right, with one row per test."""
+    outcomes = [np.zeros(len(records), bool)]
+    for feature, operands in trees["tests"]:
+        column = records[feature]
+        if pa.types.is_floating(operands.type):
+            outcomes.append(column.to_numpy(zero_copy_only=False) > operands.to_numpy()[:, None])
+        else:
+            codes = pc.index_in(column, operands.cast(column.type)).fill_null(-1).to_numpy()
+            outcomes.append(codes == np.arange(len(operands), dtype=codes.dtype)[:, None])
+    return np.vstack(outcomes).view(np.uint8)
 
 
-def _comparison(column: pa.Array, operands: pa.Array) -> tuple[np.ufunc, np.ndarray, np.ndarray]:
-    """All tests of one feature as a NumPy comparison of its values with a column of operands."""
-    if pa.types.is_floating(operands.type):
-        return np.greater, column.to_numpy(zero_copy_only=False), operands.to_numpy()[:, None]
-    codes = pc.index_in(column, operands.cast(column.type)).fill_null(-1).to_numpy()
-    return np.equal, codes, np.arange(len(operands), dtype=codes.dtype)[:, None]
+def _walk(trees: PackedTrees, outcomes: np.ndarray, cuts: Sequence[tuple[int, int]]) -> np.ndarray:
+    """Send all records down one tree after the other; the result has one row per cut.
+
+    Adding strictly in tree order makes a score independent of the batch it is in. No position is
+    ever out of range; ``wrap`` merely spares NumPy a check that would double the running time.
+    """
+    n_records = outcomes.shape[1]
+    record_no, first_outcome = np.arange(n_records), trees["test_no"] * n_records
+    sums = np.zeros((len(cuts), n_records))
+    for tree_no, root in enumerate(trees["roots"]):
+        stops = np.array([min(depth, trees["depth"]) if tree_no < n else -1 for n, depth in cuts])
+        node = np.full(n_records, root)
+        for level in range(stops.max() + 1):
+            if level:
+                outcome_no = first_outcome.take(node, mode="wrap")
+                outcome_no += record_no
+                node += node
+                node += outcomes.take(outcome_no, mode="wrap")
+                node = trees["children"].take(node, mode="wrap")
+            for cut_no in np.flatnonzero(stops == level):
+                sums[cut_no] += trees["churn_share"].take(node, mode="wrap")
+    return sums

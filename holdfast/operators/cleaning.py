@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import parse_decimal
@@ -27,8 +27,14 @@ def fit_medians(extract: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC) -> dict
     }
 
 
+def _fill(rows: DataFrame, defaults: Mapping[str, str | float]) -> DataFrame:
+    """Fill those of the columns that are there. Whether an absent one matters is for a model."""
+    present = {name: value for name, value in defaults.items() if name in rows.columns}
+    return rows.fillna(present) if present else rows
+
+
 def fill_categoricals(rows: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC) -> DataFrame:
-    return rows.fillna(spec.missing_text, list(spec.categoricals))
+    return _fill(rows, dict.fromkeys(spec.categoricals, spec.missing_text))
 
 
 def fill_features(
@@ -38,7 +44,7 @@ def fill_features(
 ) -> DataFrame:
     """Replace null categoricals, and null or NaN numerics with their median if given, else 0."""
     numbers = dict.fromkeys(spec.numerics, 0) | dict(medians or {})
-    return fill_categoricals(rows, spec).fillna(numbers)
+    return _fill(fill_categoricals(rows, spec), numbers)
 
 
 def clean_records(
@@ -67,13 +73,18 @@ def clean_extract(
     return fill_features(typed, medians, spec).select(*kept, label(spec))
 
 
-def with_class_weights(rows: DataFrame) -> DataFrame:
-    """Add ``class_rows`` and a ``class_weight`` under which either label weighs half the table."""
-    n_rows = F.sum("class_rows").over(Window.partitionBy())
-    one_row_per_label = (
-        rows.groupBy("label")
-        .agg(F.count("*").alias("class_rows"))
-        .withColumn("class_weight", n_rows / (F.col("class_rows") * 2))
+def class_sizes(rows: DataFrame) -> tuple[int, int]:
+    """The numbers of rows with label 0 and with label 1."""
+    return tuple(rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+
+
+def with_class_weights(rows: DataFrame, sizes: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``class_rows`` and a ``class_weight`` under which either label weighs half the table.
+
+    ``sizes`` spares the counting pass where the ``class_sizes`` are known already.
+    """
+    n_stayers, n_churners = sizes or class_sizes(rows)
+    class_rows = F.when(F.col("label") == 1, n_churners).otherwise(n_stayers).cast("long")
+    return rows.withColumns(
+        {"class_rows": class_rows, "class_weight": (n_stayers + n_churners) / (class_rows * 2)}
     )
-    weighted = rows.join(F.broadcast(one_row_per_label), "label")
-    return weighted.select(*rows.columns, "class_rows", "class_weight")

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from functools import cached_property
 from itertools import accumulate
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.lookup import FeatureLookup
-from holdfast.operators.ordering import rank_rows
+from holdfast.operators.ordering import rank_stored_rows
 from holdfast.schema import SUBSCRIBER_SPEC, FeatureSpec
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import small_frame
@@ -18,6 +19,11 @@ from holdfast.sources.tables import small_frame
 _LARGEST_NUMBER = 1e300
 
 
+def nominal_metadata(n_values: int) -> dict:
+    """Column metadata that tells MLlib that a column holds the codes 0 to ``n_values`` - 1."""
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
+
+
 def unpivot_categoricals(
     rows: DataFrame, keep: Sequence[str] = (), spec: FeatureSpec = SUBSCRIBER_SPEC
 ) -> DataFrame:
@@ -25,10 +31,11 @@ def unpivot_categoricals(
     return rows.unpivot(list(keep), list(spec.categoricals), "feature", "category")
 
 
-def number_slots(counts: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC) -> DataFrame:
-    """Add ``slot_no``: features in order, and their categories by falling ``n_rows``, then text."""
+def number_slots(stored: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC) -> DataFrame:
+    """Add ``slot_no``: features in order, their categories by falling ``n_rows``, then text."""
     feature_order = F.array_position(F.lit(list(spec.features)), F.col("feature"))
-    slots = rank_rows(counts, [feature_order, F.desc("n_rows"), "category"], "slot_no", start=0)
+    order = [feature_order, F.desc("n_rows"), "category"]
+    slots = rank_stored_rows(stored, order, "slot_no", start=0)
     return slots.withColumn("slot_no", F.col("slot_no").cast("int"))
 
 
@@ -48,7 +55,7 @@ def learn_slots(train: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC) -> DataFr
         .groupBy("feature", "category")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
-    return number_slots(counts, spec)
+    return number_slots(materialize(counts), spec)
 
 
 class Encoding:
@@ -60,7 +67,7 @@ class Encoding:
 
     @classmethod
     def fit(cls, train: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC) -> "Encoding":
-        return cls(materialize(learn_slots(train, spec)), spec)
+        return cls(learn_slots(train, spec), spec)
 
     @cached_property
     def _lookup(self) -> FeatureLookup:
@@ -76,16 +83,16 @@ class Encoding:
     def _with_slot_numbers(self, rows: DataFrame, outputs: Sequence[str]) -> DataFrame:
         return self._lookup.attach(rows, dict(zip(self.spec.categoricals, outputs)))
 
-    def with_indexes(self, rows: DataFrame) -> DataFrame:
-        """Add ``<categorical>_idx``: the frequency rank among k categories, or k if unseen."""
+    def index(self, rows: DataFrame) -> DataFrame:
+        """Replace each categorical with ``<name>_idx``: its rank among k, or k if unseen."""
         indexes = self._suffixed("idx")
         first_slots = accumulate(self._widths, initial=0)
-        return self._with_slot_numbers(rows, indexes).withColumns(
-            {
-                index: F.coalesce(F.col(index) - first_slot, F.lit(width))
-                for index, first_slot, width in zip(indexes, first_slots, self._widths)
-            }
-        )
+        ranks = {
+            index: F.expr(f"coalesce(`{index}` - {first_slot}, {width})")
+            for index, first_slot, width in zip(indexes, first_slots, self._widths)
+        }
+        indexed = self._with_slot_numbers(rows, indexes).withColumns(ranks)
+        return indexed.drop(*self.spec.categoricals)
 
     def with_sparse_arrays(self, rows: DataFrame) -> DataFrame:
         """Add the vector as plain columns: ``n_slots``, ``slot_nos`` and ``slot_values``."""
@@ -107,20 +114,25 @@ class Encoding:
             )
         )
 
-    def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the vector as the MLlib column ``features``."""
+    def assemble(self, indexed: DataFrame) -> DataFrame:
+        """Replace the columns that ``index`` made with the MLlib vector ``features``."""
         indexes, blocks = self._suffixed("idx"), self._suffixed("block")
-        limit = F.lit(_LARGEST_NUMBER)
-        numbers = {
-            f"{name}_finite": F.greatest(F.least(name, limit), -limit) for name in self.spec.numerics
-        }
+        numbers = [f"{name}_finite" for name in self.spec.numerics]
+        limit = _LARGEST_NUMBER
+        clipped = [
+            F.expr(f"greatest(least(`{name}`, {limit}), -{limit}) AS `{number}`")
+            for name, number in zip(self.spec.numerics, numbers)
+        ]
         # Declaring the number of values spares the encoder a pass over the rows. The last value,
         # which it drops, is the index of unseen categories.
         described = [
-            F.col(index).alias(index, metadata={"ml_attr": {"type": "nominal", "num_vals": k + 1}})
-            for index, k in zip(indexes, self._widths)
+            indexed[index].alias(index, metadata=nominal_metadata(width + 1))
+            for index, width in zip(indexes, self._widths)
+        ]
+        others = [name for name in indexed.columns if name not in indexes]
+        inputs = indexed.select(*others, *described, *clipped)
+        stages = [
+            OneHotEncoder(inputCols=indexes, outputCols=blocks),
+            VectorAssembler(inputCols=[*blocks, *numbers], outputCol="features"),
         ]
-        indexed = self.with_indexes(rows).select(*rows.columns, *described).withColumns(numbers)
-        one_hot = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(indexed)
-        assembler = VectorAssembler(inputCols=[*blocks, *numbers], outputCol="features")
-        return assembler.transform(one_hot.transform(indexed)).select(*rows.columns, "features")
+        return Pipeline(stages=stages).fit(inputs).transform(inputs).select(*others, "features")

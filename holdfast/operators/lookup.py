@@ -73,15 +73,15 @@ class FeatureLookup:
 
     def attach(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """For each ``feature: output``, add the value of the row's category, null if unknown."""
-        looked_up = {}
+        attached, looked_up = rows, {}
         for feature, output in outputs.items():
             if feature in self._joined:
                 entries = self._entries.where(F.col("feature") == feature)
                 side = entries.select("category", "value").toDF(feature, output)
-                rows = salted_left_join(rows, side, feature).select(*rows.columns, output)
+                attached = salted_left_join(attached, side, feature)
             else:
-                looked_up[output] = self._literal_map(feature)[F.col(feature)]
-        return rows.withColumns(looked_up)
+                looked_up[output] = F.try_element_at(self._literal_map(feature), feature)
+        return attached.withColumns(looked_up).select(*rows.columns, *outputs.values())
 
     def _literal_map(self, feature: str) -> Column:
         return F.from_json(F.lit(json.dumps(self._inlined[feature])), self._map_type)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import count_partitions, materialize
 
 RANGE = "_range"
 
@@ -57,6 +57,16 @@ def rank_rows(
     return number_rows(salted.orderBy(*order, "_source").drop("_source"), name, start)
 
 
+def rank_stored_rows(
+    stored: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """``rank_rows`` for a stored table, which needs no ranges if it is a single partition."""
+    if count_partitions(stored) > 1:
+        return rank_rows(stored, order, name, start)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("long") + (start - 1)
+    return stored.select(rank.alias(name), *stored.columns)
+
+
 def running_totals(
     frame: DataFrame, key: str, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:

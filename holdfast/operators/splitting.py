@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.cleaning import clean_extract, fit_medians
 from holdfast.schema import SUBSCRIBER_SPEC, FeatureSpec
+from holdfast.sources.storage import materialize
 
 TRAIN_PERCENT = 80
 FOLDS = 5
@@ -69,7 +70,7 @@ def fold_sizes(
 
 @dataclass(frozen=True)
 class TrainingData:
-    """A cleaned extract with its stable split and the medians that filled its gaps."""
+    """A cleaned extract with its two sides and the medians that filled its gaps."""
 
     rows: DataFrame
     train: DataFrame
@@ -78,8 +79,15 @@ class TrainingData:
 
     @classmethod
     def from_extract(
-        cls, extract: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC
+        cls, extract: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC, random_split: bool = False
     ) -> "TrainingData":
+        """Clean an extract and split it by customer, or with ``random_split`` by row."""
         medians = fit_medians(extract, spec)
-        rows, in_train = clean_extract(extract, medians, spec), is_train(spec)
-        return cls(rows, rows.where(in_train), rows.where(~in_train), medians)
+        rows = clean_extract(extract, medians, spec)
+        if random_split:
+            # Stored, so that every later pass finds each row on the same side.
+            marked = materialize(rows.withColumn("_in_train", is_random_train()))
+        else:
+            marked = rows.withColumn("_in_train", is_train(spec))
+        train, test = marked.where("_in_train"), marked.where("NOT _in_train")
+        return cls(rows, train.drop("_in_train"), test.drop("_in_train"), medians)

@@ -5,3 +5,31 @@ send its output to a new folder in the session's working storage. Where plain SQ
 query's result, that SQL (DuckDB dialect) stands in the ``_sql`` module beside it, and the tests
 hold the query to it.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from holdfast.plans import (
+    evaluation,
+    exchange,
+    preparation,
+    profiling,
+    reports,
+    scoring,
+    streams,
+    training,
+)
+
+_TOPICS = (profiling, preparation, training, evaluation, scoring, streams, reports, exchange)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries, which are the public functions of this package's modules."""
+    return {
+        name: function
+        for topic in _TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -10,10 +10,6 @@ from holdfast.schema import SUBSCRIBER_SPEC
 from holdfast.sources.tables import read_table
 
 
-def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
-    return TrainingData.from_extract(read_table(spark, data_dir, "subscribers"))
-
-
 def _train_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows, cleaned only as far as the slot layout needs."""
     return fill_categoricals(read_table(spark, data_dir, "subscribers").where(is_train()))
@@ -56,18 +52,15 @@ def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with each category replaced by its frequency rank among the training rows."""
-    categoricals = SUBSCRIBER_SPEC.categoricals
     feed = fill_categoricals(read_table(spark, data_dir, "subscriber_feed"))
     encoding = Encoding.fit(_train_categories(spark, data_dir))
-    indexed = encoding.with_indexes(feed.select("customer_id", "batch_id", *categoricals))
-    return indexed.drop(*categoricals)
+    return encoding.index(feed.select("customer_id", "batch_id", *SUBSCRIBER_SPEC.categoricals))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the extract as a sparse vector in the layout of the training rows."""
-    data = training_data(spark, data_dir)
-    return (
-        Encoding.fit(data.train)
-        .with_sparse_arrays(data.rows)
-        .select("customer_id", "label", split_side(is_train()), "n_slots", "slot_nos", "slot_values")
+    data = TrainingData.from_extract(read_table(spark, data_dir, "subscribers"))
+    vectors = Encoding.fit(data.train).with_sparse_arrays(data.rows)
+    return vectors.select(
+        "customer_id", "label", split_side(is_train()), "n_slots", "slot_nos", "slot_values"
     )

@@ -4,12 +4,12 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.jobs.monitoring import evaluate_model
 from holdfast.jobs.scoring import score_table
 from holdfast.models.forest import Cut, Forest
 from holdfast.models.scoring import compare_fill_rules
 from holdfast.operators.cleaning import clean_extract, fit_medians
-from holdfast.operators.metrics import evaluate_as_published, evaluate_segments
-from holdfast.operators.reports import SEGMENT
+from holdfast.operators.metrics import evaluate_as_published
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, spread, table_path
 
@@ -20,11 +20,6 @@ def _stored_forest(spark: SparkSession, data_dir: str) -> Forest:
     return Forest(read_table(spark, data_dir, "model_nodes"))
 
 
-def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    extract = read_table(spark, data_dir, "subscribers")
-    return clean_extract(spread(extract), fit_medians(extract))
-
-
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole feed in one batch run; returns the output without its processing time."""
     scored = score_table(
@@ -43,16 +38,18 @@ def stored_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_forest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forest judged on the extract, overall and by contract and internet service."""
-    scored = _stored_forest(spark, data_dir).score(_labelled_rows(spark, data_dir))
-    return evaluate_segments(scored, SEGMENT).select(
-        "segment_column", "segment", "n_rows", "n_churned", "n_flagged", "n_caught", "accuracy", "auc"
+    quality = evaluate_model(
+        spark, table_path(data_dir, "model_nodes"), table_path(data_dir, "subscribers")
     )
+    counts = ["n_rows", "n_churned", "n_flagged", "n_caught"]
+    return quality.select("segment_column", "segment", *counts, "accuracy", "auc")
 
 
 def stored_forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forest's quality with fewer trees and levels, to pick a cheaper model."""
-    forest = _stored_forest(spark, data_dir)
-    scored = forest.score_by_cut(_labelled_rows(spark, data_dir), SIZE_CURVE)
+    extract = read_table(spark, data_dir, "subscribers")
+    rows = clean_extract(spread(extract), fit_medians(extract))
+    scored = _stored_forest(spark, data_dir).score_by_cut(rows, SIZE_CURVE)
     return evaluate_as_published(scored, Cut._fields).select(
         *Cut._fields, "n_rows", "mean_probability", "auc"
     )

@@ -36,6 +36,12 @@ class FeatureSpec:
     negative_label: str = "No"
     missing_text: str = "No"
 
+    def __post_init__(self) -> None:
+        if not (self.categoricals and self.numerics):
+            raise ValueError("a model needs at least one categorical and one numeric feature")
+        if not set(self.median_filled) <= set(self.numerics):
+            raise ValueError("only numerics can be filled with their median")
+
     @property
     def features(self) -> tuple[str, ...]:
         return self.categoricals + self.numerics

@@ -1,8 +1,11 @@
 """The CSV dialect of all output: with header, and read back without changing a value."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.session import batched_listing
+
 _DIALECT = {"header": "true", "escape": '"'}
 
 # Spark's defaults would trim text and cut timestamps down to milliseconds.
@@ -44,4 +47,12 @@ def read_csv(
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks, recursiveFileLookup=subfolders)
     if keep_empty_text:
         reader = reader.options(**_KEEP_EMPTY_TEXT)
-    return reader.schema(schema).csv(path)
+    with batched_listing(spark):
+        return reader.schema(schema).csv(path)
+
+
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a value in the CSV files at or below a path may span lines: a quote stays open."""
+    with batched_listing(spark):
+        lines = spark.read.text(path, recursiveFileLookup=True)
+    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

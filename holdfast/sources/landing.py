@@ -1,10 +1,12 @@
 """Reading a landing folder, the tree into which other systems drop their files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from holdfast.session import batched_listing
 from holdfast.sources.csv_files import LOSSLESS_READ_OPTIONS
 
 
@@ -13,16 +15,27 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Spark lists neither hidden files and folders nor files of length 0.
     """
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    with batched_listing(spark):
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("file_text"),
     )
 
 
-def _watch(spark: SparkSession, files_per_trigger: int) -> DataStreamReader:
-    """Producers write each delivery to a subfolder, which a file stream skips unless told not to."""
-    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_trigger)
+def _watch(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    file_format: str,
+    files_per_trigger: int,
+    options: Mapping[str, str],
+) -> DataFrame:
+    """Producers write each delivery to a subfolder, which a file stream skips by default."""
+    watching = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_trigger}
+    with batched_listing(spark):
+        return spark.readStream.load(path, file_format, schema, **watching, **options)
 
 
 def stream_table(
@@ -30,7 +43,7 @@ def stream_table(
 ) -> DataFrame:
     """Arriving Parquet files, or CSV files that these jobs wrote, under a declared schema."""
     options = LOSSLESS_READ_OPTIONS if file_format == "csv" else {}
-    return _watch(spark, files_per_trigger).load(path, file_format, schema, **options)
+    return _watch(spark, path, schema, file_format, files_per_trigger, options)
 
 
 def stream_csv_lines(spark: SparkSession, path: str, files_per_trigger: int) -> DataFrame:
@@ -39,7 +52,6 @@ def stream_csv_lines(spark: SparkSession, path: str, files_per_trigger: int) ->
     The CSV source drops blank lines and each file's header, and splits large files between tasks.
     With the line end as its separator it leaves the fields alone, so no content can make it fail.
     """
-    lines = _watch(spark, files_per_trigger).csv(
-        path, "line string", header=True, sep="\n", lineSep="\n", quote=""
-    )
+    options = {"header": "true", "sep": "\n", "lineSep": "\n", "quote": ""}
+    lines = _watch(spark, path, "line string", "csv", files_per_trigger, options)
     return lines.select(F.regexp_replace("line", r"\r\z", "").alias("line"))

@@ -5,14 +5,20 @@ from collections.abc import Iterator
 from pathlib import PurePosixPath
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.sources.storage import Location
 
 _MIN_FILE_ROWS = 10_000
 
+_PLAIN_NAME = r"[A-Za-z0-9][\w-]{0,200}"
+_PLAIN_PATH = rf"\A(?:{_PLAIN_NAME}/){{0,10}}(?:{_PLAIN_NAME}\.csv|_SUCCESS)\z"
+
+# The Hadoop URI schemes that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def divide(table: DataFrame, n_portions: int) -> list[DataFrame]:
     """Portions of about equal size that together hold every row exactly once."""
@@ -35,25 +41,36 @@ def deliver(table: DataFrame, folder: str, n_batches: int = 1) -> int:
     return max(1, math.ceil((watched.count_matches("*.parquet") - n_earlier) / n_batches))
 
 
+def _restored_path() -> Column:
+    """Where an archived file goes: to its own path if that is plain, else to a digest of it.
+
+    Spark would skip a folder such as ``_old``, unpack a file that is merely named ``.gz`` and fail
+    on a colon, and ``..`` would leave the tree. A file that was hidden stays hidden.
+    """
+    path = F.col("file_path")
+    hiding_mark = F.regexp_extract(path, r"(?:\A|/)([_.]?)[^/]*+\z", 1)
+    digest = F.concat(F.lit("renamed/"), hiding_mark, F.sha2(path, 256), F.lit(".csv"))
+    return F.when(path.rlike(_PLAIN_PATH), path).otherwise(digest)
+
+
 def restore_landing_folder(files: DataFrame, folder: str) -> None:
     """Write an archive of ``file_path, file_text`` out as the folder tree it was taken from.
 
     Spark's writers cannot name files, so the tasks write them through Arrow's file systems. A
     repeated task writes the same bytes to the same names.
     """
-    uri = Location(files.sparkSession, folder).create_folder().uri
+    scheme, _, address = Location(files.sparkSession, folder).create_folder().uri.partition(":")
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{address}"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for name, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-                relative = PurePosixPath(name)
-                if relative.is_absolute() or ".." in relative.parts:
-                    raise ValueError(f"{name!r} lies outside the landing folder")
-                target = root / relative
+            for path, text in zip(batch["path"].to_pylist(), batch["file_text"]):
+                target = PurePosixPath(root, path)
                 file_system.create_dir(str(target.parent))
                 with file_system.open_output_stream(str(target), compression=None) as stream:
                     stream.write(text.as_buffer())
-            yield batch.select(["file_path"])
+            yield batch.select(["path"])
 
-    files.select("file_path", "file_text").mapInArrow(write_files, "file_path string").count()
+    named = files.select(_restored_path().alias("path"), "file_text")
+    named.mapInArrow(write_files, "path string").write.save(format="noop", mode="append")

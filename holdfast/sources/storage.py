@@ -37,7 +37,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = working_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    # Told that there is a single partition, the planner leaves out the shuffles that follow.
+    return stored.coalesce(1) if count_partitions(stored) == 1 else stored
+
+
+def count_partitions(stored: DataFrame) -> int:
+    """The partitions of a scan or a materialized frame. Any other frame would start to compute."""
+    return stored.rdd.getNumPartitions()
 
 
 class Location:

@@ -9,8 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast import schema
-from holdfast.sources.csv_files import read_csv
-from holdfast.sources.storage import Location
+from holdfast.session import batched_listing
+from holdfast.sources.csv_files import has_line_breaks, read_csv
+from holdfast.sources.storage import Location, count_partitions
 
 log = logging.getLogger(__name__)
 
@@ -41,24 +42,49 @@ def require_columns(frame: DataFrame, columns: Iterable[str], owner: str) -> Non
         raise ValueError(f"{owner} lacks the column(s) {', '.join(missing)}")
 
 
+def file_format(spark: SparkSession, path: str) -> str:
+    """'parquet' or 'csv', going by the first data file at or below a path."""
+    first_file = next(Location(spark, path).data_files(), None)
+    if first_file is None:
+        raise FileNotFoundError(f"no data files at {path}")
+    # The name comes first because a file that a stream is still writing has no content yet.
+    is_parquet = first_file.path.endswith(".parquet") or first_file.starts_with(_PARQUET_SIGNATURE)
+    return "parquet" if is_parquet else "csv"
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    with batched_listing(spark):
+        return spark.read.parquet(path)
+
+
 def read_files(
     spark: SparkSession, path: str, declared: StructType, **csv_options: bool
 ) -> DataFrame:
     """All Parquet or all CSV files at or below a path as one table with the declared columns."""
-    first_file = next(Location(spark, path).data_files(), None)
-    if first_file is None:
-        raise FileNotFoundError(f"no data files at {path}")
-    if not first_file.starts_with(_PARQUET_SIGNATURE):
+    if file_format(spark, path) == "csv":
         return read_csv(spark, path, declared, subfolders=True, **csv_options)
     # Imposing the schema on the scan would turn an absent column into nulls without a word.
-    stored = spark.read.parquet(path)
+    stored = _read_parquet(spark, path)
     require_columns(stored, declared.names, path)
     return stored.to(declared)
 
 
-def read_extract(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
-    """The labelled extract, from a table or CSV; see ``read_csv`` for ``line_breaks``."""
-    return read_files(spark, path, schema.EXTRACT_SCHEMA, line_breaks=line_breaks)
+def read_input(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """A table or CSV from another system. Large CSV files are split wherever that is safe."""
+    line_breaks = file_format(spark, path) == "csv" and has_line_breaks(spark, path)
+    return read_files(spark, path, declared, line_breaks=line_breaks)
+
+
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The labelled extract, from a table or from CSV with header."""
+    return read_input(spark, path, schema.EXTRACT_SCHEMA)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records to score: CSV under ``RECORD_SCHEMA``, or a table with whatever columns it has."""
+    if file_format(spark, path) == "csv":
+        return read_input(spark, path, schema.RECORD_SCHEMA)
+    return _read_parquet(spark, path)
 
 
 def read_output(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -80,7 +106,8 @@ def replace_table(frame: DataFrame, path: str, partition_by: str | None = None)
     frame.write.save(
         path, "parquet", mode="overwrite", partitionBy=partition_by, partitionOverwriteMode="static"
     )
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    with batched_listing(frame.sparkSession):
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def small_frame(
@@ -98,4 +125,4 @@ def spread(scan: DataFrame) -> DataFrame:
     A table of any real size has more splits than there are cores and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * count_partitions(scan) <= cores else scan

@@ -1,13 +1,14 @@
 """Starting named, checkpointed and monitored queries, and waiting for them."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.session import batched_listing, session_defaults
 from holdfast.streaming.monitor import StreamMonitor
 
 _POLL_SECONDS = 0.2
@@ -40,6 +41,10 @@ class Pace:
     files_per_trigger: int = 1
     until: RunUntil = RunUntil.STOPPED
 
+    def __post_init__(self) -> None:
+        if self.files_per_trigger < 1:
+            raise ValueError(f"a trigger must take at least one file, got {self.files_per_trigger}")
+
     @classmethod
     def catch_up(cls, spark: SparkSession, files_per_trigger: int | None = None) -> "Pace":
         """The pace of a backfill: by default a few files for every core in each micro-batch."""
@@ -70,9 +75,11 @@ def run_queries(
     with ExitStack() as on_exit:
         spark.streams.addListener(monitor)
         on_exit.callback(spark.streams.removeListener, monitor)
+        on_exit.enter_context(batched_listing(spark))
         running = []
         for name, writer in writers.items():
-            with _session_defaults(spark, _QUERY_DEFAULTS):
+            # A query copies the session's settings as it starts.
+            with session_defaults(spark, _QUERY_DEFAULTS):
                 query = writer.trigger(**trigger).start(
                     queryName=name, checkpointLocation=f"{checkpoint_path}/{name}"
                 )
@@ -82,16 +89,3 @@ def run_queries(
 
         while running and not (pace.until == RunUntil.IDLE and monitor.all_idle):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session lacks, for just as long as a query takes to copy them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -50,7 +50,9 @@ def to_console(stream: DataFrame, prepare: Transform) -> DataStreamWriter:
     """
 
     def preview(batch: DataFrame, batch_no: int) -> None:
-        console.show(f"Micro-batch {batch_no}", prepare(batch.limit(console.PREVIEW_ROWS)))
+        # Left in the plan, the limit would be moved behind ``prepare``.
+        first_rows = batch.sparkSession.createDataFrame(batch.limit(console.PREVIEW_ROWS).toArrow())
+        console.show(f"Micro-batch {batch_no}", prepare(first_rows.coalesce(1)))
 
     return stream.writeStream.foreachBatch(preview)
 
