@@ -43,10 +43,14 @@ def compact_scored(spark: SparkSession, input_path: str, output_path: str) -> Da
     """Gather the scoring stream's many small files into one table partitioned by day.
 
     Returns what the written table holds per day. Rebalancing merges the rows of small days and
-    splits those of large ones, so files come out at an even size.
+    splits those of large ones, so files come out at an even size. Without any scored row, as under
+    a mistyped input path, an earlier table is left alone.
     """
-    dated = with_score_date(read_scored(spark, input_path)).hint("rebalance", "score_date")
-    return daily_inventory(replace_table(dated, output_path, partition_by="score_date"))
+    dated = with_score_date(read_scored(spark, input_path))
+    if dated.isEmpty():
+        return daily_inventory(dated)
+    balanced = dated.hint("rebalance", "score_date")
+    return daily_inventory(replace_table(balanced, output_path, partition_by="score_date"))
 
 
 def merge_current_risk(scored: DataFrame, table_path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Turning trees that MLlib has fitted into a table of nodes that names columns and categories."""
 
-from collections.abc import Sequence
+from typing import Self
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -17,7 +17,7 @@ FittedModel = DecisionTreeClassificationModel | RandomForestClassificationModel
 # The fields of a node in MLlib's saved models. A forest nests them beside the tree's number.
 _SAVED_NODE = (
     "id int, impurityStats array<double>, gain double, leftChild int, rightChild int, "
-    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>>"
+    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>"
 )
 _SAVED_ROW = f"{_SAVED_NODE}, treeID int, nodeData struct<{_SAVED_NODE}>, first_tree long"
 
@@ -35,7 +35,7 @@ class NodeExport:
         self._folder = Location(self._spark, scratch_path(self._spark, "trees")).create_folder()
         self._paths: list[str] = []
 
-    def __enter__(self) -> "NodeExport":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -50,7 +50,7 @@ class NodeExport:
     def table(self) -> DataFrame:
         """The nodes under ``NODE_SCHEMA``, and ``node_path``: 'T', then 'L' or 'R' per turn."""
         nodes = (
-            self._saved_nodes(self._paths)
+            self._saved_nodes()
             .join(self._slots.drop("n_rows"), "slot_no", "left")
             .withColumn("threshold", F.when(F.isnull("category"), F.col("threshold")))
             .drop("slot_no")
@@ -63,23 +63,30 @@ class NodeExport:
         paths = {"node_depth": F.length(turns), "node_path": F.concat(F.lit("T"), turns)}
         return materialize(numbered.withColumns(paths).drop("heap_no"))
 
-    def _saved_nodes(self, paths: Sequence[str]) -> DataFrame:
+    def _saved_nodes(self) -> DataFrame:
+        """The nodes with ids that are unique across trees, and with a slot's ones going right."""
         saved = self._spark.read.schema(_SAVED_ROW).option("basePath", self._folder.path)
         return (
-            saved.parquet(*paths)
+            saved.parquet(*self._paths)
             .selectExpr(
                 "first_tree + coalesce(treeID, 0) AS tree_id",
                 "coalesce(nodeData, struct(* EXCEPT (treeID, nodeData, first_tree))) AS node",
             )
-            .selectExpr("tree_id", "shiftleft(tree_id, 32) AS first_id", "node.*")
+            .selectExpr(
+                "tree_id",
+                "node.*",
+                "shiftleft(tree_id, 32) AS first_id",
+                "get(node.split.leftCategoriesOrThreshold, 0) AS threshold",
+            )
+            .withColumn("ones_go_left", F.expr("split.numCategories > 0 AND threshold = 1"))
             .selectExpr(
                 "first_id + id AS node_id",
                 "tree_id",
                 "split.featureIndex AS slot_no",
-                "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-                "IF(leftChild < 0, NULL, first_id + leftChild) AS left_id",
-                "IF(leftChild < 0, NULL, first_id + rightChild) AS right_id",
-                "IF(leftChild < 0, NULL, gain) AS gain",
+                "threshold",
+                "first_id + nullif(IF(ones_go_left, rightChild, leftChild), -1) AS left_id",
+                "first_id + nullif(IF(ones_go_left, leftChild, rightChild), -1) AS right_id",
+                "IF(leftChild = -1, NULL, gain) AS gain",
                 "impurityStats[0] AS retain_weight",
                 "impurityStats[1] AS churn_weight",
             )

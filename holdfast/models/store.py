@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from holdfast.models.forest import Forest
+from holdfast.models.mllib_pipeline import import_pipeline, is_saved_pipeline
 from holdfast.models.naive_bayes import NaiveBayes
 from holdfast.schema import NODE_SCHEMA, FeatureSpec
 from holdfast.sources.snapshots import SnapshotFolder
@@ -14,7 +15,7 @@ Model = Forest | NaiveBayes
 
 _KINDS = {"forest": Forest, "naive_bayes": NaiveBayes}
 
-# The name of a model that was found as a bare node table.
+# The name of a model that was not saved with one.
 STORED = "stored"
 
 
@@ -40,7 +41,7 @@ def save_model(spark: SparkSession, deployment: Deployment, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> Deployment:
-    """Load what ``save_model`` wrote, or a forest given as a bare table under ``NODE_SCHEMA``."""
+    """Load what ``save_model`` wrote, a saved MLlib pipeline, or a bare table of forest nodes."""
     folder = SnapshotFolder(spark, path)
     if snapshot := folder.latest():
         saved = snapshot.properties
@@ -53,6 +54,9 @@ def load_model(spark: SparkSession, path: str) -> Deployment:
         model = _KINDS[saved["kind"]](**snapshot.tables, spec=spec)
         return Deployment(saved["name"], model, saved["medians"])
 
+    if is_saved_pipeline(spark, path):
+        return Deployment(STORED, import_pipeline(spark, path))
+
     missing = FileNotFoundError(f"no saved model at {path}; run the training job first")
     if folder.has_versions():
         raise missing

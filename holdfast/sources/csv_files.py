@@ -1,4 +1,8 @@
-"""The CSV dialect of all output: with header, and read back without changing a value."""
+"""The CSV dialect of all output: with header, and read back without changing a value.
+
+The one exception is Spark's: its reader drops NUL characters from a value that also holds a quote
+or a line break.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -58,7 +58,8 @@ def _mostly(rng: random.Random, usual: object, awkward: list) -> object:
 
 
 def _customer_id(rng: random.Random) -> str | None:
-    return _mostly(rng, "reseller" if rng.random() < 0.3 else f"c{rng.randrange(150)}", TEXTS + ["No"])
+    usual = "reseller" if rng.random() < 0.3 else f"c{rng.randrange(150)}"
+    return _mostly(rng, usual, TEXTS + ["No"])
 
 
 def _record(rng: random.Random, categories: list[str]) -> dict:

@@ -4,14 +4,19 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import session_settings
+from holdfast.operators.splitting import TrainingData
+from holdfast.schema import NODE_SCHEMA
+from holdfast.sources.tables import read_table
+from tests.awkward_tables import write_awkward_warehouse
+from tests.support import session_settings, stump, write_parquet
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -38,6 +43,28 @@ def tiny_data_dir(data_root: str) -> str:
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_warehouse(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def sample_data(spark: SparkSession, data_dir: str) -> TrainingData:
+    return TrainingData.from_extract(read_table(spark, data_dir, "subscribers"))
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark: SparkSession, awkward_dir: str) -> TrainingData:
+    return TrainingData.from_extract(read_table(spark, awkward_dir, "subscribers"))
+
+
+@pytest.fixture(scope="session")
+def tenure_model(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The path of a forest that gives 0.9 up to six months of tenure and 0.1 after that."""
+    path = tmp_path_factory.mktemp("model") / "nodes.parquet"
+    return write_parquet(path, stump(0, "tenure", 6.0, 0.9, 0.1), NODE_SCHEMA)
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles from being merged into one partition, which would hide seams."""

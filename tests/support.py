@@ -1,8 +1,9 @@
 """Row builders and comparisons shared by the tests. All rows built here are made up."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -72,7 +73,9 @@ def leaf(node_id: int, tree_id: int, depth: int, churn_share: float) -> dict:
     }
 
 
-def stump(tree_id: int, feature: str, operand: str | float, left: float, right: float) -> list[dict]:
+def stump(
+    tree_id: int, feature: str, operand: str | float, left: float, right: float
+) -> list[dict]:
     """The three nodes of a tree with one split and the given churn shares in its leaves."""
     root = 3 * tree_id
     split = {
@@ -129,6 +132,22 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in arrow.columns)), key=sort_key)
 
 
+def column(table: DataFrame, name: str) -> list:
+    """A column's values in the table's own order."""
+    return table.select(name).toArrow()[0].to_pylist()
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The part files at or below a folder, in order of name."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        table.explain("formatted")
+    return plan.getvalue()
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
@@ -138,7 +157,8 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """The same columns and types, and the same rows in any order."""
-    wanted = expected.schema if isinstance(expected, DataFrame) else from_arrow_schema(expected.schema)
+    is_frame = isinstance(expected, DataFrame)
+    wanted = expected.schema if is_frame else from_arrow_schema(expected.schema)
     assert actual.schema.simpleString() == wanted.simpleString()
     actual_rows, expected_rows = tuples(actual), tuples(expected)
     assert len(actual_rows) == len(expected_rows)
@@ -146,6 +166,11 @@ def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None
         assert all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
 
 
+def goes_right(node: Mapping, row: Mapping) -> bool:
+    value = row[node["feature"]]
+    return value > node["threshold"] if node["category"] is None else value == node["category"]
+
+
 def pairwise_auc(labels: Sequence[float], scores: Sequence[float]) -> float | None:
     """The ROC area by its definition: compare every churner with every stayer."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -20,7 +20,6 @@ from holdfast.plans import (
     training,
     training_sql,
 )
-from tests.awkward_tables import write_awkward_warehouse
 from tests.support import assert_same_table, run_sql, stump, write_warehouse
 
 QUERIES_AND_SQL = [
@@ -86,11 +85,6 @@ each_query = pytest.mark.parametrize(
 )
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_warehouse(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     nodes = stump(0, "tenure", 6.0, 0.9, 0.1)
