@@ -31,7 +31,7 @@ Job = Callable[..., DataFrame | None]
 def run_query(
     spark: SparkSession, name: str, warehouse_path: str, output_path: str | None = None
 ) -> None:
-    """Run a ready-made query over a warehouse folder, show its first rows and optionally save it."""
+    """Run a ready-made query over a warehouse folder, preview it and optionally save it."""
     result = plans.by_name()[name](spark, warehouse_path)
     console.show(name, replace_table(result, output_path) if output_path else result)
 
@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "evaluate": monitoring.report_model_quality,
     "check-feed": monitoring.check_feed,
     "score": scoring.score_table,
+    "explain": scoring.explain_table,
     "stream": stream_scoring.score_stream,
     "stream-clean": stream_scoring.clean_stream,
     "stream-archive": stream_scoring.score_to_archive_and_table,
@@ -92,6 +93,7 @@ _HELP = {
     "files_per_trigger": "the most files in a micro-batch",
     "until": "when the stream ends",
     "top_rows": "the length of the list",
+    "top_reasons": "the most reasons to give for a record",
     "rows_per_delivery": "records per file",
 }
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.risk import DEFAULT_TIERS, TierLimits
-from holdfast.models.scoring import score_records
+from holdfast.models.forest import Forest
+from holdfast.models.scoring import TOP_REASONS, explain_high_risk, score_records
 from holdfast.models.store import load_model
 from holdfast.operators.history import current_risk
 from holdfast.operators.reports import daily_inventory, with_score_date
@@ -14,6 +15,10 @@ from holdfast.sources.tables import read_records, read_scored, replace_table, sp
 _CUSTOMERS = "customers"
 
 
+def _delivery_columns(records: DataFrame) -> list[str]:
+    return [name for name in DELIVERY_COLUMNS if name in records.columns]
+
+
 def score_table(
     spark: SparkSession,
     model_path: str,
@@ -33,12 +38,36 @@ def score_table(
         spread(records),
         deployment,
         tiers=tiers,
-        extra_columns=[name for name in DELIVERY_COLUMNS if name in records.columns],
+        extra_columns=_delivery_columns(records),
         fill_with_medians=fill_with_medians,
     )
     return replace_table(scored, output_path)
 
 
+def explain_table(
+    spark: SparkSession,
+    model_path: str,
+    input_path: str,
+    output_path: str,
+    *,
+    tiers: TierLimits = DEFAULT_TIERS,
+    top_reasons: int = TOP_REASONS,
+) -> DataFrame:
+    """Write why a forest holds each high-risk record to be one, for the call to the customer."""
+    forest = load_model(spark, model_path).model
+    if not isinstance(forest, Forest):
+        raise ValueError(f"the model at {model_path} is no forest")
+    records = read_records(spark, input_path)
+    reasons = explain_high_risk(
+        spread(records),
+        forest,
+        tiers=tiers,
+        extra_columns=_delivery_columns(records),
+        top_reasons=top_reasons,
+    )
+    return replace_table(reasons, output_path)
+
+
 def compact_scored(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Gather the scoring stream's many small files into one table partitioned by day.
 

@@ -1,8 +1,8 @@
 """A fitted forest as a table of nodes, which can be queried like any table and scores records."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import ratio_or_zero
 from holdfast.models import tree_walk
-from holdfast.models.tree_walk import sum_shares
+from holdfast.models.tree_walk import sum_effects, sum_shares
 from holdfast.schema import SUBSCRIBER_SPEC, FeatureSpec
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import require_columns, small_frame
@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(tree_walk)
 # The most nodes in one broadcast: 128 MB when packed.
 MAX_SHARD_NODES = 4_000_000
 
-_SUMS = "_share_sums"
+_SUMS = "_sums"
 
 
 class Cut(NamedTuple):
@@ -44,16 +44,25 @@ class _Shard:
 
     def share_sums(self, cuts: Sequence[Cut]) -> Column:
         """An array with this shard's part of each cut's summed churn shares."""
-        trees = self.trees
         own_cuts = [(cut.num_trees - self.first_tree, cut.max_depth) for cut in cuts]
+        return self._walk(partial(sum_shares, cuts=own_cuts), self.features)
+
+    def effect_sums(self, features: Sequence[str]) -> Column:
+        """An array with this shard's part of each feature's summed effects."""
+        return self._walk(sum_effects, features)
+
+    def _walk(self, summation: Callable[..., pa.Array], features: Sequence[str]) -> Column:
+        trees = self.trees
         # Trees without any split still need some column to tell them the number of records.
-        names = self.features or ("",)
+        names, inputs = (features, features) if features else ([""], [F.lit(0)])
 
         @F.arrow_udf("array<double>")
         def walk_trees(*columns: pa.Array) -> pa.Array:
-            return sum_shares(trees.value, dict(zip(names, columns)), own_cuts)
+            return summation(trees.value, dict(zip(names, columns)))
 
-        return walk_trees(*self.features or [F.lit(0)])
+        # The walk is repeatable. Declaring it otherwise keeps the optimizer from copying it into
+        # filters, which would run it twice and take time exponential in its inputs to plan.
+        return walk_trees.asNondeterministic()(*inputs)
 
 
 class Forest:
@@ -82,7 +91,7 @@ class Forest:
         whole = Cut(self.n_trees, max(shard.depth for shard in self._shards))
         total = F.get(_SUMS, 0)
         return (
-            self._with_share_sums(records, [whole])
+            self._with_sums(records, lambda shard: shard.share_sums([whole]))
             .withColumns({"churn_probability": total / self.n_trees, "raw_churn": total})
             .drop(_SUMS)
         )
@@ -98,24 +107,38 @@ class Forest:
         ]
         n_voters = F.least("num_trees", F.lit(self.n_trees))
         return (
-            self._with_share_sums(rows, cuts)
+            self._with_sums(rows, lambda shard: shard.share_sums(cuts))
             .select("label", F.posexplode_outer(_SUMS).alias("cut_no", "churn_probability"))
             .select("label", *sizes, "churn_probability")
             .withColumn("churn_probability", F.col("churn_probability") / n_voters)
         )
 
-    def _with_share_sums(self, records: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
-        needed = sorted({feature for shard in self._shards for feature in shard.features})
-        require_columns(records, needed, "the input of the forest")
+    def explain(self, records: DataFrame) -> DataFrame:
+        """Add ``effects``, a map of how far each tested feature moves the churn probability.
 
+        Each split on a record's way down changes the churn share, and the change is credited to
+        the split's feature. The effects and the roots' mean share add up to the probability.
+        """
+        features = self.tested_features or self.spec.features[:1]
+        n_trees = self.n_trees
+        means = F.transform(_SUMS, lambda total: total / n_trees)
+        return (
+            self._with_sums(records, lambda shard: shard.effect_sums(features))
+            .withColumn("effects", F.map_from_arrays(F.lit(list(features)), means))
+            .drop(_SUMS)
+        )
+
+    def _with_sums(self, records: DataFrame, part_of: Callable[[_Shard], Column]) -> DataFrame:
+        """Add the element-wise sum of an array from every shard."""
+        require_columns(records, self.tested_features, "the input of the forest")
         first, *others = self._shards
-        scored = records.withColumn(_SUMS, first.share_sums(cuts))
+        scored = records.withColumn(_SUMS, part_of(first))
         for shard in others:
             if not scored.isStreaming:
                 # A pass of its own for each shard, so that workers hold one at a time.
                 scored = materialize(scored)
             scored = (
-                scored.withColumn("_more", shard.share_sums(cuts))
+                scored.withColumn("_more", part_of(shard))
                 .withColumn(_SUMS, F.zip_with(_SUMS, "_more", lambda a, b: a + b))
                 .drop("_more")
             )
@@ -169,6 +192,10 @@ class Forest:
     def n_trees(self) -> int:
         return sum(shard.n_trees for shard in self._shards)
 
+    @property
+    def tested_features(self) -> list[str]:
+        return sorted({feature for shard in self._shards for feature in shard.features})
+
     @cached_property
     def _shards(self) -> list[_Shard]:
         is_split = F.col("feature").isNotNull()

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.encoding import number_slots, unpivot_categoricals
+from holdfast.operators.encoding import number_slots
 from holdfast.operators.lookup import FeatureLookup
 from holdfast.operators.metrics import evaluate
 from holdfast.operators.splitting import FOLDS, fold_number
@@ -189,12 +189,15 @@ def _score(
         addends = [term[_PRIOR]]
         addends += [f"coalesce({term[name]}, 0D)" for name in spec.categoricals]
         addends += [f"{_as_count(name)} * {term[name]}" for name in spec.numerics]
-        return f"{' + '.join(addends)} AS raw_{class_name}"
+        return " + ".join(addends)
 
+    # Behind a one-row generator the long sums are computed once. As plain columns the optimizer
+    # would copy them into a later filter for every mention of the probability.
+    sums = f"stack(1, {log_joint('retain')}, {log_joint('churn')}) AS (raw_retain, raw_churn)"
     return (
         terms.attach(rows, {name: columns[name] for name in spec.categoricals})
         .withColumns({columns[name]: terms.constant(name) for name in (_PRIOR, *spec.numerics)})
-        .selectExpr("*", *map(log_joint, _LABELS))
+        .selectExpr("*", sums)
         .drop(*columns.values())
         .withColumn("churn_probability", F.expr("1 / (1 + exp(raw_retain - raw_churn))"))
     )

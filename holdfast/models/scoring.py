@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.risk import (
     DEFAULT_TIERS,
+    PROBABILITY_PLACES,
     TierLimits,
     class_text,
     is_flagged,
+    is_high_risk,
     risk_tier,
     rounded_probability,
 )
+from holdfast.models.forest import Forest
 from holdfast.models.store import Deployment, Model
 from holdfast.operators.cleaning import clean_records
 from holdfast.schema import SCORED_SCHEMA
 
+TOP_REASONS = 3
+
 
 def assign_risk(scored: DataFrame, tiers: TierLimits = DEFAULT_TIERS) -> DataFrame:
     """Round ``churn_probability`` and add ``churn_prediction`` and ``risk_tier``.
@@ -54,14 +59,41 @@ def score_records(
     )
 
 
+def explain_high_risk(
+    records: DataFrame,
+    forest: Forest,
+    *,
+    tiers: TierLimits = DEFAULT_TIERS,
+    extra_columns: Sequence[str] = (),
+    top_reasons: int = TOP_REASONS,
+) -> DataFrame:
+    """For every high-risk record, one row for each of the features that raise its risk most.
+
+    ``effect`` is what the feature adds to the churn probability, rounded as the probability is.
+    """
+    scored = assign_risk(forest.score(clean_records(records, spec=forest.spec)), tiers)
+    reasons = F.transform(
+        F.map_entries("effects"),
+        lambda entry: F.struct(
+            (-F.round(entry["value"], PROBABILITY_PLACES)).alias("minus_effect"),
+            entry["key"].alias("feature"),
+        ),
+    )
+    kept = [*extra_columns, forest.spec.id_column, "churn_probability"]
+    return (
+        forest.explain(scored.where(is_high_risk()))
+        .select(*kept, F.posexplode_outer(F.slice(F.sort_array(reasons), 1, top_reasons)))
+        .selectExpr(*kept, "pos + 1 AS reason_rank", "col.feature", "-col.minus_effect AS effect")
+        .where("effect > 0")
+    )
+
+
 def compare_fill_rules(records: DataFrame, model: Model, column: str, median: float) -> DataFrame:
     """How records that lack ``column`` move between tiers when the median fills it instead of 0."""
     gaps = records.where(F.isnull(column) | F.isnan(column))
     with_zero = model.score(clean_records(gaps, spec=model.spec))
-    with_both = model.score(
-        with_zero.select(*gaps.columns, F.col("churn_probability").alias("_with_zero"))
-        .withColumn(column, F.lit(median))
-    )
+    kept = with_zero.select(*gaps.columns, F.col("churn_probability").alias("_with_zero"))
+    with_both = model.score(kept.withColumn(column, F.lit(median)))
     exact_zero, exact_median = F.col("_with_zero"), F.col("churn_probability")
     return (
         with_both.select(

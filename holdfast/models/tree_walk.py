@@ -4,7 +4,8 @@ These helpers run in Python workers. The module imports nothing from the package
 travel to the executors inside the task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice, pairwise
 from typing import TypedDict
 
 import numpy as np
@@ -90,50 +91,80 @@ def sum_shares(
 ) -> pa.ListArray:
     """For each record and cut ``(n, depth)``, the summed churn shares of the first n trees.
 
-    A record stops at a leaf or after ``depth`` splits.
+    A record stops at a leaf or after ``depth`` splits. Adding strictly in tree order makes a score
+    independent of the batch it is in.
     """
+    parts = []
+    for walk in _walks(trees, columns):
+        sums = np.zeros((len(cuts), len(walk.record_no)))
+        for tree_no, root in enumerate(trees["roots"]):
+            stops = [min(depth, trees["depth"]) if tree_no < n else -1 for n, depth in cuts]
+            for level, node in enumerate(islice(walk.down_from(root), max(stops) + 1)):
+                if due := [cut_no for cut_no, stop in enumerate(stops) if stop == level]:
+                    sums[due] += _gather(trees["churn_share"], node)
+        parts.append(sums)
+    return _list_per_record(parts)
+
+
+def sum_effects(trees: PackedTrees, columns: Mapping[str, pa.Array]) -> pa.ListArray:
+    """For each record and column, how far the splits on that column move the churn share."""
+    names, shares = list(columns), trees["churn_share"]
+    tested = [names.index(feature) for feature, operands in trees["tests"] for _ in operands]
+    column_no = np.array([0, *tested])[trees["test_no"]]
+    parts = []
+    for walk in _walks(trees, columns):
+        effects = np.zeros((len(names), len(walk.record_no)))
+        for root in trees["roots"]:
+            for parent, child in pairwise(walk.down_from(root)):
+                effects[column_no[parent], walk.record_no] += shares[child] - shares[parent]
+        parts.append(effects)
+    return _list_per_record(parts)
+
+
+class _Walk:
+    """Records on their way down the trees. Every test is made once, however many nodes share it."""
+
+    def __init__(self, trees: PackedTrees, records: pa.RecordBatch) -> None:
+        self.record_no = np.arange(len(records))
+        self._trees = trees
+        self._first_outcome = trees["test_no"] * len(records)
+        outcomes = [_goes_right(records[feature], operands) for feature, operands in trees["tests"]]
+        self._outcomes = np.vstack([np.zeros(len(records), bool), *outcomes]).view(np.uint8)
+
+    def down_from(self, root: int) -> Iterator[np.ndarray]:
+        """The node of each record at the root, and then at every level below."""
+        node = np.full(len(self.record_no), root)
+        yield node
+        for _ in range(self._trees["depth"]):
+            outcome_no = _gather(self._first_outcome, node)
+            outcome_no += self.record_no
+            child_no = node + node
+            child_no += _gather(self._outcomes, outcome_no)
+            node = _gather(self._trees["children"], child_no)
+            yield node
+
+
+def _walks(trees: PackedTrees, columns: Mapping[str, pa.Array]) -> Iterator[_Walk]:
     records = pa.record_batch(columns)
     n_tests = 1 + sum(len(operands) for _, operands in trees["tests"])
     step = max(1, _MAX_OUTCOMES // n_tests)
-    sums = np.empty((len(records), len(cuts)))
-    for start in range(0, len(records), step):
-        outcomes = _outcomes(trees, records.slice(start, step))
-        sums[start : start + step] = _walk(trees, outcomes, cuts).T
-    return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(cuts)), sums.ravel())
-
-
-def _outcomes(trees: PackedTrees, records: pa.RecordBatch) -> np.ndarray:
-    """Whether each test sends each record to the right, with one row per test."""
-    outcomes = [np.zeros(len(records), bool)]
-    for feature, operands in trees["tests"]:
-        column = records[feature]
-        if pa.types.is_floating(operands.type):
-            outcomes.append(column.to_numpy(zero_copy_only=False) > operands.to_numpy()[:, None])
-        else:
-            codes = pc.index_in(column, operands.cast(column.type)).fill_null(-1).to_numpy()
-            outcomes.append(codes == np.arange(len(operands), dtype=codes.dtype)[:, None])
-    return np.vstack(outcomes).view(np.uint8)
-
-
-def _walk(trees: PackedTrees, outcomes: np.ndarray, cuts: Sequence[tuple[int, int]]) -> np.ndarray:
-    """Send all records down one tree after the other; the result has one row per cut.
-
-    Adding strictly in tree order makes a score independent of the batch it is in. No position is
-    ever out of range; ``wrap`` merely spares NumPy a check that would double the running time.
-    """
-    n_records = outcomes.shape[1]
-    record_no, first_outcome = np.arange(n_records), trees["test_no"] * n_records
-    sums = np.zeros((len(cuts), n_records))
-    for tree_no, root in enumerate(trees["roots"]):
-        stops = np.array([min(depth, trees["depth"]) if tree_no < n else -1 for n, depth in cuts])
-        node = np.full(n_records, root)
-        for level in range(stops.max() + 1):
-            if level:
-                outcome_no = first_outcome.take(node, mode="wrap")
-                outcome_no += record_no
-                node += node
-                node += outcomes.take(outcome_no, mode="wrap")
-                node = trees["children"].take(node, mode="wrap")
-            for cut_no in np.flatnonzero(stops == level):
-                sums[cut_no] += trees["churn_share"].take(node, mode="wrap")
-    return sums
+    for start in range(0, len(records) or 1, step):
+        yield _Walk(trees, records.slice(start, step))
+
+
+def _goes_right(column: pa.Array, operands: pa.Array) -> np.ndarray:
+    """The outcomes of one feature's tests, with one row per threshold or category."""
+    if pa.types.is_floating(operands.type):
+        return column.to_numpy(zero_copy_only=False) > operands.to_numpy()[:, None]
+    codes = pc.index_in(column, operands.cast(column.type)).fill_null(-1).to_numpy()
+    return codes == np.arange(len(operands), dtype=codes.dtype)[:, None]
+
+
+def _gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """No position is out of range; ``wrap`` only spares a check that doubles the running time."""
+    return values.take(positions, mode="wrap")
+
+
+def _list_per_record(parts: Sequence[np.ndarray]) -> pa.ListArray:
+    values = np.hstack(parts)
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(values)), values.T.ravel())

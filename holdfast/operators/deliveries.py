@@ -27,7 +27,8 @@ _NUMBER_PARSERS = {IntegerType(): parse_integer, DoubleType(): parse_decimal}
 def _split_fields(line: Column) -> Column:
     def unquote(field: Column) -> Column:
         inside = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), unescaped).otherwise(field)
 
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
     return F.when(line.contains('"'), F.transform(quoted_fields, unquote)).otherwise(
@@ -123,7 +124,8 @@ def quarantined_lines(files: DataFrame, schema: StructType = RECORD_SCHEMA) -> D
     return (
         _inspect_lines(files, schema)
         .where(F.col("bad_header") | F.col("malformed"))
-        .select("file_path", (F.col("position") + 1).alias("line_no"), reason.alias("reason"), "line")
+        .withColumns({"line_no": F.col("position") + 1, "reason": reason})
+        .select("file_path", "line_no", "reason", "line")
     )
 
 
@@ -131,7 +133,7 @@ def inferred_types(files: DataFrame, schema: StructType = RECORD_SCHEMA) -> Data
     """For each column, in how many files its values would be inferred as int, double or string."""
     narrowest_first = F.lit(["int", "double", "string"])
     padded = F.concat(_split_fields(F.col("line")), F.array_repeat(F.lit(""), len(schema)))
-    field = F.col("field")
+    fields, field = F.slice(padded, 1, len(schema)), F.col("field")
     type_no = (
         F.when(parse_integer(field).isNotNull(), 0)
         .when(parse_decimal(field).isNotNull(), 1)
@@ -139,7 +141,7 @@ def inferred_types(files: DataFrame, schema: StructType = RECORD_SCHEMA) -> Data
     )
     return (
         _record_lines(files)
-        .select("file_path", F.posexplode(F.slice(padded, 1, len(schema))).alias("position", "field"))
+        .select("file_path", F.posexplode(fields).alias("position", "field"))
         .groupBy("file_path", "position")
         .agg(F.coalesce(F.max(type_no), F.lit(2)).alias("type_no"))
         .groupBy(

@@ -67,7 +67,9 @@ def _histogram(values: DataFrame, *cell: Column) -> tuple[list[Row], int]:
     """The occupied cells in ascending order, and the number of nulls."""
     cells = (
         values.groupBy(*cell)
-        .agg(F.count("*").alias("n_rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(
+            F.count("*").alias("n_rows"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
         .select("low", "high", "n_rows")
         .collect()
     )

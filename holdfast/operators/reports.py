@@ -40,7 +40,7 @@ def _riskiest_first(columns: Sequence[str]) -> list[Column]:
 
 
 def _riskiest(rows: DataFrame, k: int) -> DataFrame:
-    """The first k rows with their ``risk_rank``. Each task keeps k rows; nothing is sorted whole."""
+    """The first k rows with their ``risk_rank``. Each task keeps k; nothing is sorted whole."""
     order = _riskiest_first(rows.columns)
     rank = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(k).select(rank.alias("risk_rank"), "*")

@@ -1,4 +1,4 @@
-"""Queries on CSV files: the deliveries archived in ``landing_files``, and exports of the extract."""
+"""Queries on CSV files: the deliveries archived in ``landing_files``, and extract exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +29,8 @@ def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract as it comes back from a CSV export."""
-    return export_extract(spark, table_path(data_dir, "subscribers"), scratch_path(spark, "extract"))
+    export_path = scratch_path(spark, "extract")
+    return export_extract(spark, table_path(data_dir, "subscribers"), export_path)
 
 
 def unlabelled_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:

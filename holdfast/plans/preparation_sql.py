@@ -43,7 +43,8 @@ WITH train AS (SELECT * FROM subscribers WHERE {IS_TRAIN})
 SELECT (row_number() OVER (
            ORDER BY list_position({list(FEATURES)}, feature), n_rows DESC, category) - 1)::INT
            AS slot_no, *
-FROM (SELECT feature, category, count(*) AS n_rows FROM {categories_of("train", "churn")} GROUP BY ALL
+FROM (SELECT feature, category, count(*) AS n_rows
+      FROM {categories_of("train", "churn")} GROUP BY ALL
       UNION ALL
       SELECT unnest({list(NUMERICS)}), NULL, (SELECT count(*) FROM train))
 """

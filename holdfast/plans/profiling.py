@@ -52,6 +52,11 @@ def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.category_churn_rates(read_table(spark, data_dir, "subscribers"))
 
 
+def retention_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's retention curve, to show in which months its customers tend to leave."""
+    return profiling.retention_curves(read_table(spark, data_dir, "subscribers"))
+
+
 def exploration_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploration report and return its histograms of tenure and charges by class."""
     output_path = scratch_path(spark, "exploration")

@@ -48,6 +48,21 @@ FROM {categories_of("subscribers", "churn")}
 GROUP BY feature, category
 """
 
+RETENTION_CURVES_SQL = f"""
+WITH customers AS (
+    SELECT coalesce(contract, 'No') AS contract, tenure, {LABEL} AS label
+    FROM subscribers WHERE tenure >= 0),
+months AS (
+    SELECT month.contract, month.tenure, count(*) AS n_at_risk,
+           count(*) FILTER (customers.tenure = month.tenure AND label = 1) AS n_churned
+    FROM (SELECT DISTINCT contract, tenure FROM customers) AS month
+    JOIN customers ON customers.contract = month.contract AND customers.tenure >= month.tenure
+    GROUP BY ALL)
+SELECT *, n_churned / n_at_risk AS hazard,
+       product(1 - n_churned / n_at_risk) OVER (PARTITION BY contract ORDER BY tenure) AS retention
+FROM months
+"""
+
 CLASS_HISTOGRAMS_SQL = f"""
 WITH typed AS (SELECT * REPLACE ({USABLE_TOTAL} AS total_charges) FROM subscribers),
 filled AS (

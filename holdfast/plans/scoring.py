@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs.monitoring import evaluate_model
 from holdfast.jobs.scoring import score_table
 from holdfast.models.forest import Cut, Forest
-from holdfast.models.scoring import compare_fill_rules
+from holdfast.models.scoring import compare_fill_rules, explain_high_risk
 from holdfast.operators.cleaning import clean_extract, fit_medians
 from holdfast.operators.metrics import evaluate_as_published
 from holdfast.sources.storage import scratch_path
@@ -31,6 +31,12 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.drop("processed_at")
 
 
+def high_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that do most to put each high-risk record of the feed in its tier."""
+    feed = spread(read_table(spark, data_dir, "subscriber_feed"))
+    return explain_high_risk(feed, _stored_forest(spark, data_dir), extra_columns=["batch_id"])
+
+
 def stored_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features ranked by their importance to the stored forest."""
     return _stored_forest(spark, data_dir).importance()

@@ -22,6 +22,28 @@ WITH RECURSIVE records AS MATERIALIZED ({filled_records("subscriber_feed")}),
 SELECT batch_id, exported_at, {SCORED_COLUMNS} FROM forest_scored
 """
 
+RISK_REASONS_SQL = f"""
+WITH RECURSIVE records AS MATERIALIZED ({filled_records("subscriber_feed")}),
+{FOREST_WALK},
+tiered AS (SELECT row_no, batch_id, customer_id, {RISK_COLUMNS} FROM forest_scored),
+shares AS (SELECT *, churn_weight / (retain_weight + churn_weight) AS share FROM model_nodes),
+steps AS (
+    SELECT child.node_id, parent.feature, child.share - parent.share AS change
+    FROM (SELECT *, unnest([left_id, right_id]) AS child_id FROM shares) AS parent
+    JOIN shares AS child ON child.node_id = parent.child_id),
+means AS (
+    SELECT row_no, feature, sum(change) / (SELECT count(DISTINCT tree_id) FROM model_nodes) AS mean
+    FROM walk JOIN steps USING (node_id)
+    GROUP BY row_no, feature),
+effects AS (SELECT row_no, feature, {half_up("mean")}::DOUBLE AS effect FROM means)
+SELECT batch_id, customer_id, churn_probability,
+       (row_number() OVER (PARTITION BY row_no ORDER BY effect DESC, feature))::INT AS reason_rank,
+       feature, effect
+FROM tiered JOIN effects USING (row_no)
+WHERE risk_tier = 'HIGH RISK' AND effect > 0
+QUALIFY reason_rank <= 3
+"""
+
 FEATURE_IMPORTANCE_SQL = f"""
 WITH splits AS (
     SELECT tree_id, feature, gain * (retain_weight + churn_weight) AS worth,

@@ -110,7 +110,8 @@ visits AS NOT MATERIALIZED (
 forest_scored AS (
     SELECT * FROM records JOIN (
         SELECT row_no, avg(share) AS p
-        FROM (SELECT row_no, arg_max(share, node_depth) AS share FROM visits GROUP BY row_no, tree_id)
+        FROM (SELECT row_no, arg_max(share, node_depth) AS share
+              FROM visits GROUP BY row_no, tree_id)
         GROUP BY row_no) USING (row_no))"""
 
 # The three risk columns that follow from an unrounded probability ``p``.
@@ -129,7 +130,8 @@ CUSTOMER_SCORES = """counted AS (
 latest AS (
     SELECT * FROM counted
     QUALIFY row_number() OVER (
-        PARTITION BY customer_id ORDER BY processed_at DESC, churn_probability DESC, risk_tier) = 1)"""
+        PARTITION BY customer_id
+        ORDER BY processed_at DESC, churn_probability DESC, risk_tier) = 1)"""
 
 
 def utc_date(instant: str) -> str:

@@ -23,7 +23,7 @@ MODEL_CHANGEOVER = datetime(2025, 4, 8, tzinfo=UTC)
 
 
 class _Backfill:
-    """The paths of one run. By default the stored forest scores the feed straight from its table."""
+    """The paths of one run: the warehouse tables, and new folders for all that the run writes."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -147,7 +147,9 @@ def _monitored_run(spark: SparkSession, data_dir: str, until: RunUntil) -> _Back
     run = _Backfill(spark, data_dir)
     feed = read_table(spark, data_dir, "subscriber_feed")
     pace = Pace("200 milliseconds", replay.deliver(feed, run.inbox, n_batches=3), until)
-    run.score(run.stored_forest, run.inbox, output_format="parquet", pace=pace, event_path=run.events)
+    run.score(
+        run.stored_forest, run.inbox, output_format="parquet", pace=pace, event_path=run.events
+    )
     return run
 
 
@@ -175,7 +177,9 @@ def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the feed raises: at most one per customer and day."""
     run = _Backfill(spark, data_dir)
-    scoring.raise_alerts(spark, run.stored_forest, run.feed, run.output, run.checkpoint, pace=run.pace)
+    scoring.raise_alerts(
+        spark, run.stored_forest, run.feed, run.output, run.checkpoint, pace=run.pace
+    )
     return read_output(spark, run.output, ALERT_SCHEMA)
 
 

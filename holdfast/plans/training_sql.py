@@ -12,11 +12,13 @@ def naive_bayes(fitting_rows: str) -> str:
         WITH fitting AS (SELECT * FROM entries WHERE {fitting_rows}),
         priors AS (
             SELECT label, ln((count(DISTINCT row_no) + 1)
-                             / (sum(count(DISTINCT row_no)) OVER () + count(*) OVER ())) AS log_prior
+                             / (sum(count(DISTINCT row_no)) OVER () + count(*) OVER ()))
+                              AS log_prior
             FROM fitting GROUP BY label),
         sums AS (
             SELECT feature, category, unnest([0, 1])::DOUBLE AS label,
-                   unnest([sum({_AS_COUNT} * (1 - fitting.label)), sum({_AS_COUNT} * fitting.label)])
+                   unnest([sum({_AS_COUNT} * (1 - fitting.label)),
+                           sum({_AS_COUNT} * fitting.label)])
                        AS slot_sum
             FROM fitting GROUP BY feature, category)
         SELECT *, ln((slot_sum + 1) / sum(slot_sum + 1) OVER (PARTITION BY label)) AS log_likelihood
@@ -30,7 +32,8 @@ def log_joints(scored_entries: str, model: str) -> str:
                max(raw) FILTER (label = 0) AS raw_retain, max(raw) FILTER (label = 1) AS raw_churn,
                1 / (1 + exp(least(raw_retain - raw_churn, 700))) AS p
         FROM (SELECT row_no, model.label,
-                     max(log_prior) + sum({_AS_COUNT} * log_likelihood ORDER BY model.feature) AS raw
+                     max(log_prior)
+                         + sum({_AS_COUNT} * log_likelihood ORDER BY model.feature) AS raw
               FROM {scored_entries} AS entry JOIN {model} AS model
                 ON entry.feature = model.feature
                AND entry.category IS NOT DISTINCT FROM model.category

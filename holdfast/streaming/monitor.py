@@ -42,12 +42,13 @@ class StreamMonitor(StreamingQueryListener):
         self._folder = Location(spark, event_path) if event_path else None
         self._names_by_run: dict[uuid.UUID, str] = {}
         self._ended = {name: threading.Event() for name in query_names}
-        self._idle = dict.fromkeys(query_names, False)
+        self._found_files: dict[uuid.UUID, bool] = {}
 
     @property
     def all_idle(self) -> bool:
-        """Whether every query's latest trigger found no input."""
-        return all(self._idle.values())
+        """Whether every query's latest trigger found no new file, not even an empty one."""
+        idle = [run for run in tuple(self._names_by_run) if self._found_files.get(run) is False]
+        return len(idle) == len(self._ended)
 
     def await_end(self, query_name: str, timeout: float = 60) -> None:
         """Wait for a stopped query's end event, which arrives after all its other events."""
@@ -61,6 +62,7 @@ class StreamMonitor(StreamingQueryListener):
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
+        self._found_files[progress.runId] = "addBatch" in progress.durationMs
         self._record(
             progress.runId,
             PROGRESS if progress.numInputRows else IDLE,
@@ -72,6 +74,7 @@ class StreamMonitor(StreamingQueryListener):
         )
 
     def onQueryIdle(self, event: QueryIdleEvent) -> None:
+        self._found_files[event.runId] = False
         self._record(
             event.runId, IDLE, event.timestamp, n_input_rows=0, rows_per_second=0.0, trigger_ms=0
         )
@@ -89,10 +92,9 @@ class StreamMonitor(StreamingQueryListener):
         if name is None:
             return
         log.info("%s %s %s", name, kind, " ".join(f"{key}={details[key]}" for key in details))
-        self._idle[name] = kind == IDLE
         if self._folder:
-            head = {"query_name": name, "run_id": str(run_id), "event": kind, "logged_at": logged_at}
-            (self._folder / f"{uuid.uuid4().hex}.json").create_text(json.dumps(head | details))
+            details.update(query_name=name, run_id=str(run_id), event=kind, logged_at=logged_at)
+            (self._folder / f"{uuid.uuid4().hex}.json").create_text(json.dumps(details))
 
 
 def read_events(spark: SparkSession, event_path: str) -> DataFrame:
@@ -112,10 +114,11 @@ def run_totals(events: DataFrame) -> DataFrame:
         return F.col("event") == kind
 
     batch_ms = F.when(happened(PROGRESS), F.col("trigger_ms"))
+    ended_at = F.when(happened(TERMINATED), F.col("logged_at"))
     return events.groupBy("query_name").agg(
         F.count_if(happened(STARTED)).alias("n_started"),
         F.count_if(happened(TERMINATED)).alias("n_terminated"),
-        F.max_by("error_text", F.when(happened(TERMINATED), F.col("logged_at"))).alias("error_text"),
+        F.max_by("error_text", ended_at).alias("error_text"),
         F.zeroifnull(F.sum("n_input_rows")).alias("n_input_rows"),
         F.count_if(happened(PROGRESS)).alias("n_batches"),
         F.zeroifnull(F.sum(batch_ms)).alias("trigger_ms"),

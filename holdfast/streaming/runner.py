@@ -28,7 +28,7 @@ class RunUntil(StrEnum):
     STOPPED = "stopped"
     """Keep to the trigger interval until the process is interrupted."""
     IDLE = "idle"
-    """Keep to the trigger interval until a trigger finds no input."""
+    """Keep to the trigger interval until a trigger finds no new file."""
     CAUGHT_UP = "caught-up"
     """Work through the files present at the start without pauses, then end."""
 

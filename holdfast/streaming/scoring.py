@@ -93,9 +93,8 @@ def score_to_archive_and_table(
     """Score arriving records once, and deliver them to a CSV archive and a Parquet table."""
     deployment = load_model(spark, model_path)
     records = stream_records(spark, input_path, input_format, pace)
-    writer = sinks.to_batch_folders(
-        score_records(records, deployment, tiers=tiers), {archive_path: "csv", table_path: "parquet"}
-    )
+    scored = score_records(records, deployment, tiers=tiers)
+    writer = sinks.to_batch_folders(scored, {archive_path: "csv", table_path: "parquet"})
     run_queries(spark, {"dual_sink": writer}, checkpoint_path, pace)
 
 

@@ -48,6 +48,17 @@ def test_a_forest_and_its_cuts_score_alike_whole_or_in_shards(
     assert by_cut == pytest.approx(probabilities_by_hand(nodes, rows, cuts), abs=1e-14)
 
 
+@pytest.mark.parametrize("shard_nodes", [forest_module.MAX_SHARD_NODES, 150])
+def test_the_effects_lead_from_the_roots_to_the_probability(
+    nodes, awkward_data, monkeypatch, shard_nodes
+):
+    monkeypatch.setattr(forest_module, "MAX_SHARD_NODES", shard_nodes)
+    forest = Forest(nodes)
+    [at_roots] = probabilities_by_hand(nodes, awkward_data.rows.limit(1), [Cut(99, 0)])
+    for row in forest.explain(forest.score(awkward_data.rows)).collect():
+        assert at_roots + sum(row.effects.values()) == pytest.approx(row.churn_probability)
+
+
 def test_a_score_does_not_depend_on_the_batch_it_is_in(nodes, awkward_data, monkeypatch):
     shares = nodes.selectExpr("*", "churn_weight / (retain_weight + churn_weight) AS churn_share")
     packed = tree_walk.pack(shares.toArrow())

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from holdfast.models.scoring import score_records
+from holdfast.functions.risk import is_high_risk
+from holdfast.models.naive_bayes import NaiveBayes
+from holdfast.models.scoring import assign_risk, score_records
 from holdfast.models.store import load_model
 from holdfast.plans import evaluation, preparation, profiling, reports, scoring, training
 from holdfast.sources.tables import read_table
@@ -35,6 +37,17 @@ def test_scoring_is_one_pass_that_reads_only_what_the_model_and_output_need(
     assert scanned_columns(plan) == set(scored.columns[:5])
 
 
+def test_filtering_by_the_score_does_not_walk_the_trees_again(spark, tiny_data_dir, tenure_model):
+    feed = read_table(spark, tiny_data_dir, "subscriber_feed")
+    high_risk = score_records(feed, load_model(spark, tenure_model)).where(is_high_risk())
+    assert operators(physical_plan(high_risk)).count("ArrowEvalPython") == 1
+
+
+def test_filtering_by_the_score_does_not_repeat_the_sums_of_naive_bayes(awkward_data):
+    scored = assign_risk(NaiveBayes.fit(awkward_data.train).score(awkward_data.rows))
+    assert len(physical_plan(scored.where(is_high_risk()))) < 1.5 * len(physical_plan(scored))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -48,7 +61,8 @@ def test_scoring_is_one_pass_that_reads_only_what_the_model_and_output_need(
     ],
 )
 def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(plan_of, query):
-    assert set(operators(plan_of(query))) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
+    row_by_row = {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
+    assert set(operators(plan_of(query))) <= row_by_row
 
 
 def test_the_top_list_filters_in_the_scan_and_sorts_nothing_whole(plan_of):

@@ -27,6 +27,7 @@ QUERIES_AND_SQL = [
     (profiling.class_distribution, profiling_sql.CLASS_SHARES_SQL),
     (profiling.total_charges_median, profiling_sql.TOTAL_CHARGES_MEDIAN_SQL),
     (profiling.churn_rate_by_category, profiling_sql.CATEGORY_CHURN_RATES_SQL),
+    (profiling.retention_by_tenure, profiling_sql.RETENTION_CURVES_SQL),
     (profiling.exploration_report_job, profiling_sql.CLASS_HISTOGRAMS_SQL),
     (profiling.feed_fill_audit, profiling_sql.FILL_AUDIT_SQL),
     (profiling.feed_unseen_categories, profiling_sql.UNSEEN_CATEGORIES_SQL),
@@ -51,6 +52,7 @@ QUERIES_AND_SQL = [
     (evaluation.holdout_model_agreement, evaluation_sql.MODEL_AGREEMENT_SQL),
     (evaluation.risk_tier_assignment, evaluation_sql.RISK_TIERS_SQL),
     (scoring.batch_scoring, scoring_sql.SCORED_DELIVERIES_SQL),
+    (scoring.high_risk_reasons, scoring_sql.RISK_REASONS_SQL),
     (scoring.stored_forest_importance, scoring_sql.FEATURE_IMPORTANCE_SQL),
     (scoring.stored_forest_evaluation, scoring_sql.SEGMENT_QUALITY_SQL),
     (scoring.stored_forest_size_curve, scoring_sql.SIZE_CURVE_SQL),
