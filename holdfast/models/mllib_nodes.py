@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.models.tree_walk import with_heap_numbers
+from holdfast.operators.lookup import join_side_table
 from holdfast.sources.storage import Location, materialize, scratch_path
 
 FittedModel = DecisionTreeClassificationModel | RandomForestClassificationModel
@@ -49,19 +50,19 @@ class NodeExport:
 
     def table(self) -> DataFrame:
         """The nodes under ``NODE_SCHEMA``, and ``node_path``: 'T', then 'L' or 'R' per turn."""
-        nodes = (
-            self._saved_nodes()
-            .join(self._slots.drop("n_rows"), "slot_no", "left")
-            .withColumn("threshold", F.when(F.isnull("category"), F.col("threshold")))
-            .drop("slot_no")
-        )
+        nodes = self._saved_nodes()
         # A group is one tree, whose size is bounded by its depth.
         numbered = nodes.groupBy("tree_id").applyInArrow(
             with_heap_numbers, nodes.schema.toNullable().add("heap_no", "long")
         )
+        named = join_side_table(numbered, self._slots.drop("n_rows"), "slot_no")
         turns = F.expr("translate(substr(bin(heap_no), 2), '01', 'LR')")
-        paths = {"node_depth": F.length(turns), "node_path": F.concat(F.lit("T"), turns)}
-        return materialize(numbered.withColumns(paths).drop("heap_no"))
+        derived = {
+            "threshold": F.when(F.isnull("category"), F.col("threshold")),
+            "node_depth": F.length(turns),
+            "node_path": F.concat(F.lit("T"), turns),
+        }
+        return materialize(named.withColumns(derived).drop("heap_no", "slot_no"))
 
     def _saved_nodes(self) -> DataFrame:
         """The nodes with ids that are unique across trees, and with a slot's ones going right."""

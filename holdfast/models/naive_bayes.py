@@ -85,10 +85,10 @@ def cross_validate(
         smoothing,
     )
 
-    by_fold = F.collect_list(F.struct(F.col("fold_no").cast("string"), "value"))
+    by_fold = [F.expr(f"max(value) FILTER (WHERE fold_no = {no})") for no in range(folds)]
     terms = _log_terms(models, spec).groupBy("feature", "category")
-    lookup = FeatureLookup(terms.agg(F.map_from_entries(by_fold).alias("value")))
-    scored = _score(rows, lookup, spec, model_key="CAST(fold_no AS STRING)")
+    lookup = FeatureLookup(terms.agg(F.array(*by_fold).alias("value")))
+    scored = _score(rows, lookup, spec, model_no="fold_no")
 
     sizes = models.groupBy("fold_no").agg(
         F.max("n_rows").alias("n_fit"), F.count("category").alias("n_categories")
@@ -177,27 +177,28 @@ def _log_terms(slots: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def _score(
-    rows: DataFrame, terms: FeatureLookup, spec: FeatureSpec, model_key: str | None = None
+    rows: DataFrame, terms: FeatureLookup, spec: FeatureSpec, model_no: str | None = None
 ) -> DataFrame:
-    """Score rows. Terms of several models come as maps, keyed by the SQL in ``model_key``."""
+    """Score rows. Terms of several models come as arrays, indexed by the column ``model_no``."""
     require_columns(rows, spec.features, "the input of naive Bayes")
-    columns = {name: f"_term_{no}" for no, name in enumerate((_PRIOR, *spec.features))}
-    own_model = f"[{model_key}]" if model_key else ""
-
-    def log_joint(class_name: str) -> str:
-        term = {name: f"{column}{own_model}.{class_name}" for name, column in columns.items()}
-        addends = [term[_PRIOR]]
-        addends += [f"coalesce({term[name]}, 0D)" for name in spec.categoricals]
-        addends += [f"{_as_count(name)} * {term[name]}" for name in spec.numerics]
+    term = {name: f"_term_{no}" for no, name in enumerate((_PRIOR, *spec.features))}
+    constants = {term[name]: terms.constant(name) for name in (_PRIOR, *spec.numerics)}
+    attached = terms.attach(rows, {name: term[name] for name in spec.categoricals})
+    attached = attached.withColumns(constants)
+    if model_no:
+        attached = attached.withColumns({name: F.get(name, model_no) for name in term.values()})
+
+    def log_joint(label: str) -> str:
+        addends = [f"{term[_PRIOR]}.{label}"]
+        addends += [f"coalesce({term[name]}.{label}, 0D)" for name in spec.categoricals]
+        addends += [f"{_as_count(name)} * {term[name]}.{label}" for name in spec.numerics]
         return " + ".join(addends)
 
     # Behind a one-row generator the long sums are computed once. As plain columns the optimizer
     # would copy them into a later filter for every mention of the probability.
     sums = f"stack(1, {log_joint('retain')}, {log_joint('churn')}) AS (raw_retain, raw_churn)"
     return (
-        terms.attach(rows, {name: columns[name] for name in spec.categoricals})
-        .withColumns({columns[name]: terms.constant(name) for name in (_PRIOR, *spec.numerics)})
-        .selectExpr("*", sums)
-        .drop(*columns.values())
+        attached.selectExpr("*", sums)
+        .drop(*term.values())
         .withColumn("churn_probability", F.expr("1 / (1 + exp(raw_retain - raw_churn))"))
     )

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from holdfast.sources.storage import materialize
 
@@ -49,7 +48,8 @@ class FeatureLookup:
 
     def __init__(self, entries: DataFrame) -> None:
         self._entries = entries
-        self._map_type = MapType(StringType(), entries.schema["value"].dataType).simpleString()
+        value_type = entries.schema["value"].dataType.simpleString()
+        self._pairs_type = f"array<struct<key:string,value:{value_type}>>"
         sizes = (
             entries.groupBy("feature")
             .agg(F.count("category"), F.coalesce(F.sum(F.octet_length("category")), F.lit(0)))
@@ -61,9 +61,10 @@ class FeatureLookup:
             for feature, n_categories, n_bytes in sizes
             if n_categories > MAX_INLINE_CATEGORIES or n_bytes > MAX_INLINE_BYTES
         ]
-        self._inlined = defaultdict(dict)
+        self._inlined = defaultdict(list)
         for entry in entries.where(~F.col("feature").isin(self._joined)).collect():
-            self._inlined[entry.feature][entry.category or ""] = entry.asDict(True)["value"]
+            pair = {"key": entry.category or "", "value": entry.asDict(True)["value"]}
+            self._inlined[entry.feature].append(pair)
 
     def n_categories(self, feature: str) -> int:
         return self._n_categories.get(feature, 0)
@@ -84,4 +85,6 @@ class FeatureLookup:
         return attached.withColumns(looked_up).select(*rows.columns, *outputs.values())
 
     def _literal_map(self, feature: str) -> Column:
-        return F.from_json(F.lit(json.dumps(self._inlined[feature])), self._map_type)
+        """As JSON the entries reach the JVM in one call, where they are folded into a constant."""
+        pairs = F.lit(json.dumps(self._inlined[feature]))
+        return F.map_from_entries(F.from_json(pairs, self._pairs_type, {"mode": "FAILFAST"}))

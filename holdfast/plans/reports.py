@@ -63,12 +63,12 @@ def tier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_risk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's latest risk, merged from three loads of which the first is retried."""
+    """Each customer's latest risk from three loads, of which one comes late and one twice."""
     path = scratch_path(spark, "current-risk")
-    loads = divide(_score_log(spark, data_dir), 3)
-    for load in loads:
+    oldest, middle, newest = divide(_score_log(spark, data_dir), "processed_at", 3)
+    for load in middle, newest, oldest:
         merge_current_risk(load, path)
-    return merge_current_risk(loads[0], path)
+    return merge_current_risk(middle, path)
 
 
 def scored_folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

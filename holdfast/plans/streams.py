@@ -80,7 +80,7 @@ def stream_scoring_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed scored in three runs on one checkpoint: half of it, the rest, and nothing new."""
     run = _Backfill(spark, data_dir)
     options = {"output_format": "parquet", "extra_columns": DELIVERY_COLUMNS}
-    for portion in replay.divide(read_table(spark, data_dir, "subscriber_feed"), 2):
+    for portion in replay.divide(read_table(spark, data_dir, "subscriber_feed"), "exported_at", 2):
         replay.deliver(portion, run.inbox)
         run.score(run.stored_forest, run.inbox, **options)
     run.score(run.stored_forest, run.inbox, **options)

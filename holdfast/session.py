@@ -3,11 +3,12 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_JOB_DEFAULTS = {
+_JOB_SETTINGS = {
     "spark.ui.enabled": "false",
+    # The progress bar would run into the tables that the jobs print.
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Remove what ``materialize`` wrote once no frame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -18,10 +19,8 @@ _JOB_DEFAULTS = {
 
 def job_session(name: str) -> SparkSession:
     """The running session, or a new one. Master and resources are left to ``spark-submit``."""
-    conf = SparkConf().setAppName(name)
-    for key, value in _JOB_DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.getActiveSession() or SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=_JOB_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager

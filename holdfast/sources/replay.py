@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import PurePosixPath
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.quantiles import approx_quantiles
 from holdfast.sources.storage import Location
 
 _MIN_FILE_ROWS = 10_000
@@ -20,10 +22,21 @@ _PLAIN_PATH = rf"\A(?:{_PLAIN_NAME}/){{0,10}}(?:{_PLAIN_NAME}\.csv|_SUCCESS)\z"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def divide(table: DataFrame, n_portions: int) -> list[DataFrame]:
-    """Portions of about equal size that together hold every row exactly once."""
-    portion_no = F.pmod(F.xxhash64(*table.columns), F.lit(n_portions))
-    return [table.where(portion_no == number) for number in range(n_portions)]
+def divide(table: DataFrame, time_column: str, n_portions: int) -> list[DataFrame]:
+    """Successive periods of about equal size that together hold every row exactly once.
+
+    Rows without a time belong to the first.
+    """
+    time = F.col(time_column)
+    fractions = [number / n_portions for number in range(1, n_portions)]
+    quantiles = table.agg(approx_quantiles(F.unix_micros(time), fractions)).first()[0]
+    limits = [F.timestamp_micros(F.lit(micros)) for micros in quantiles or [0] * len(fractions)]
+    periods = [
+        time.isNull() | (time <= limits[0]),
+        *[(time > start) & (time <= end) for start, end in pairwise(limits)],
+        time > limits[-1],
+    ]
+    return [table.where(period) for period in periods]
 
 
 def deliver(table: DataFrame, folder: str, n_batches: int = 1) -> int:

@@ -1,5 +1,7 @@
 """Starting named, checkpointed and monitored queries, and waiting for them."""
 
+import signal
+import threading
 from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -26,7 +28,7 @@ _QUERY_DEFAULTS = {
 
 class RunUntil(StrEnum):
     STOPPED = "stopped"
-    """Keep to the trigger interval until the process is interrupted."""
+    """Keep to the trigger interval until Ctrl-C or a termination signal."""
     IDLE = "idle"
     """Keep to the trigger interval until a trigger finds no new file."""
     CAUGHT_UP = "caught-up"
@@ -71,11 +73,20 @@ def run_queries(
     else:
         trigger = {"processingTime": pace.trigger_interval}
 
-    monitor = StreamMonitor(spark, writers, event_path)
+    monitor, stop_request = StreamMonitor(spark, writers, event_path), threading.Event()
+
+    def is_over() -> bool:
+        return stop_request.is_set() or (pace.until == RunUntil.IDLE and monitor.all_idle)
+
     with ExitStack() as on_exit:
+        if pace.until == RunUntil.STOPPED and threading.current_thread() is threading.main_thread():
+            for number in signal.SIGINT, signal.SIGTERM:
+                earlier_handler = signal.signal(number, lambda *_: stop_request.set())
+                on_exit.callback(signal.signal, number, earlier_handler)
         spark.streams.addListener(monitor)
         on_exit.callback(spark.streams.removeListener, monitor)
         on_exit.enter_context(batched_listing(spark))
+
         running = []
         for name, writer in writers.items():
             # A query copies the session's settings as it starts.
@@ -87,5 +98,5 @@ def run_queries(
             on_exit.callback(query.stop)
             running.append(query)
 
-        while running and not (pace.until == RunUntil.IDLE and monitor.all_idle):
+        while running and not is_over():
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

@@ -46,7 +46,8 @@ def to_batch_folders(stream: DataFrame, formats_by_path: Mapping[str, str]) -> D
 def to_console(stream: DataFrame, prepare: Transform) -> DataStreamWriter:
     """Print the first rows of each micro-batch, running ``prepare`` on those rows only.
 
-    Spark's console sink would gather the whole micro-batch in one process to print 20 rows.
+    Spark's console sink would gather the whole micro-batch in one process to print 20 rows. This
+    one stops reading early, so its progress events count only the rows that it looked at.
     """
 
     def preview(batch: DataFrame, batch_no: int) -> None:

@@ -108,6 +108,14 @@ def test_no_category_of_a_free_text_column_is_lost(spark, free_text_dir, query,
         assert_same_table(query(spark, free_text_dir), run_sql(sql, free_text_dir))
 
 
+def test_a_very_long_category_is_looked_up_whole(spark):
+    note = "n" * (lookup.MAX_INLINE_BYTES // 3)
+    entries = [("plan", f"{note}a", 1), ("plan", f"{note}b", 2)]
+    table = small_frame(spark, entries, "feature string, category string, value int")
+    rows = small_frame(spark, [(f"{note}b",), (note,)], "plan string")
+    assert column(lookup.FeatureLookup(table).attach(rows, {"plan": "no"}), "no") == [2, None]
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (10, False)])
 def test_a_side_table_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
