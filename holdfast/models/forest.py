@@ -19,8 +19,9 @@ from holdfast.sources.tables import require_columns, small_frame
 
 cloudpickle.register_pickle_by_value(tree_walk)
 
-# The most nodes in one broadcast: 128 MB when packed.
-MAX_SHARD_NODES = 4_000_000
+# The most that is collected and broadcast at a time, and what a node takes besides its category.
+MAX_SHARD_BYTES = 2**28
+_NODE_BYTES = 80
 
 _SUMS = "_sums"
 
@@ -223,16 +224,17 @@ class Forest:
         return shards
 
     def _tree_id_ranges(self) -> list[tuple[int, int]]:
-        """Consecutive runs of trees with at most ``MAX_SHARD_NODES`` nodes each."""
+        """Consecutive runs of trees that measure at most ``MAX_SHARD_BYTES`` each."""
+        size = F.sum(F.zeroifnull(F.octet_length("category")) + _NODE_BYTES)
         ranges, room = [], 0
-        for tree_id, n_nodes in sorted(self.nodes.groupBy("tree_id").count().collect()):
-            if n_nodes > MAX_SHARD_NODES:
-                raise ValueError(f"tree {tree_id} has more than {MAX_SHARD_NODES} nodes")
-            if n_nodes > room:
+        for tree_id, n_bytes in sorted(self.nodes.groupBy("tree_id").agg(size).collect()):
+            if n_bytes > MAX_SHARD_BYTES:
+                raise ValueError(f"tree {tree_id} is too large to broadcast: {n_bytes:,} bytes")
+            if n_bytes > room:
                 ranges.append((tree_id, tree_id))
-                room = MAX_SHARD_NODES
+                room = MAX_SHARD_BYTES
             ranges[-1] = (ranges[-1][0], tree_id)
-            room -= n_nodes
+            room -= n_bytes
         if not ranges:
             raise ValueError("the forest has no trees")
         return ranges

@@ -18,12 +18,19 @@ MAX_BROADCAST_BYTES = 2**25
 _SALTS = 32
 
 
-def salted_left_join(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
-    """Left-join a table with unique keys, dealing the rows of a hot key over several tasks.
+def _json_bytes(*columns: str) -> Column:
+    """An aggregate that measures columns of any type by the length of their JSON."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns)))))
+
+
+def _left_join(rows: DataFrame, side: DataFrame, key: str, side_bytes: int) -> DataFrame:
+    """Broadcast a side of measured size, or else deal the rows of a hot key over several tasks.
 
     The salt comes from the source partition, so it parts identical rows and is the same when a
     task is retried. Adaptive execution splits whatever is still too large.
     """
+    if side_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(side), key, "left")
     copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
@@ -32,37 +39,31 @@ def salted_left_join(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
 def join_side_table(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
     """Left-join a table with unique keys: broadcast if it measures small enough, else salted."""
     side = materialize(side)
-    n_bytes = side.agg(F.sum(F.octet_length(F.to_json(F.struct(*side.columns))))).first()[0]
-    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(side), key, "left")
-    return salted_left_join(rows, side, key)
+    return _left_join(rows, side, key, side.agg(_json_bytes(*side.columns)).first()[0])
 
 
 class FeatureLookup:
     """Values by feature and category, from a stored table of ``feature, category, value``.
 
-    A feature with few categories is looked up in a literal map, which needs no shuffle. One with
-    many, such as a column filled with free text, stays distributed and is joined. An entry with
-    a null category is a constant of its feature.
+    A feature with few categories is looked up in a literal map. One with many, such as a column
+    filled with free text, stays distributed and is joined. An entry with a null category is a
+    constant of its feature.
     """
 
     def __init__(self, entries: DataFrame) -> None:
         self._entries = entries
         value_type = entries.schema["value"].dataType.simpleString()
         self._pairs_type = f"array<struct<key:string,value:{value_type}>>"
-        sizes = (
-            entries.groupBy("feature")
-            .agg(F.count("category"), F.coalesce(F.sum(F.octet_length("category")), F.lit(0)))
-            .collect()
-        )
+        measures = F.count("category"), _json_bytes("category", "value")
+        sizes = entries.groupBy("feature").agg(*measures).collect()
         self._n_categories = {feature: n_categories for feature, n_categories, _ in sizes}
-        self._joined = [
-            feature
+        self._joined_bytes = {
+            feature: n_bytes
             for feature, n_categories, n_bytes in sizes
             if n_categories > MAX_INLINE_CATEGORIES or n_bytes > MAX_INLINE_BYTES
-        ]
+        }
         self._inlined = defaultdict(list)
-        for entry in entries.where(~F.col("feature").isin(self._joined)).collect():
+        for entry in entries.where(~F.col("feature").isin(list(self._joined_bytes))).collect():
             pair = {"key": entry.category or "", "value": entry.asDict(True)["value"]}
             self._inlined[entry.feature].append(pair)
 
@@ -76,10 +77,10 @@ class FeatureLookup:
         """For each ``feature: output``, add the value of the row's category, null if unknown."""
         attached, looked_up = rows, {}
         for feature, output in outputs.items():
-            if feature in self._joined:
+            if feature in self._joined_bytes:
                 entries = self._entries.where(F.col("feature") == feature)
                 side = entries.select("category", "value").toDF(feature, output)
-                attached = salted_left_join(attached, side, feature)
+                attached = _left_join(attached, side, feature, self._joined_bytes[feature])
             else:
                 looked_up[output] = F.try_element_at(self._literal_map(feature), feature)
         return attached.withColumns(looked_up).select(*rows.columns, *outputs.values())

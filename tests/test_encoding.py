@@ -103,7 +103,9 @@ def test_naive_bayes_scores_as_mllib_does(sample_data, mllib_encoder):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_no_category_of_a_free_text_column_is_lost(spark, free_text_dir, query, sql):
+@pytest.mark.parametrize("limit", [lookup.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_no_category_of_free_text_is_lost(spark, free_text_dir, monkeypatch, limit, query, sql):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_table(query(spark, free_text_dir), run_sql(sql, free_text_dir))
 

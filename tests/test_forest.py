@@ -17,6 +17,15 @@ def nodes(spark, awkward_dir):
     return read_table(spark, awkward_dir, "model_nodes")
 
 
+@pytest.fixture(params=["whole", "in shards"])
+def forest(request, nodes, monkeypatch):
+    if request.param == "in shards":
+        monkeypatch.setattr(forest_module, "MAX_SHARD_BYTES", 12_000)
+    forest = Forest(nodes)
+    assert (len(forest._shards) > 1) == (request.param == "in shards")
+    return forest
+
+
 def probabilities_by_hand(nodes, rows, cuts):
     by_id = {node.node_id: node for node in nodes.orderBy("tree_id").collect()}
     roots = [node for node in by_id.values() if node.node_depth == 0]
@@ -33,13 +42,8 @@ def probabilities_by_hand(nodes, rows, cuts):
     ]
 
 
-@pytest.mark.parametrize("shard_nodes", [forest_module.MAX_SHARD_NODES, 150])
-def test_a_forest_and_its_cuts_score_alike_whole_or_in_shards(
-    nodes, awkward_data, monkeypatch, shard_nodes
-):
-    assert nodes.count() > 150
-    monkeypatch.setattr(forest_module, "MAX_SHARD_NODES", shard_nodes)
-    forest, rows = Forest(nodes), awkward_data.rows
+def test_a_forest_and_its_cuts_score_alike_whole_or_in_shards(nodes, forest, awkward_data):
+    rows = awkward_data.rows
     cuts = [Cut(1, 0), Cut(3, 2), Cut(9, 5), Cut(99, 99)]
 
     whole = column(forest.score(rows), "churn_probability")
@@ -48,12 +52,7 @@ def test_a_forest_and_its_cuts_score_alike_whole_or_in_shards(
     assert by_cut == pytest.approx(probabilities_by_hand(nodes, rows, cuts), abs=1e-14)
 
 
-@pytest.mark.parametrize("shard_nodes", [forest_module.MAX_SHARD_NODES, 150])
-def test_the_effects_lead_from_the_roots_to_the_probability(
-    nodes, awkward_data, monkeypatch, shard_nodes
-):
-    monkeypatch.setattr(forest_module, "MAX_SHARD_NODES", shard_nodes)
-    forest = Forest(nodes)
+def test_the_effects_lead_from_the_roots_to_the_probability(nodes, forest, awkward_data):
     [at_roots] = probabilities_by_hand(nodes, awkward_data.rows.limit(1), [Cut(99, 0)])
     for row in forest.explain(forest.score(awkward_data.rows)).collect():
         assert at_roots + sum(row.effects.values()) == pytest.approx(row.churn_probability)
@@ -83,6 +82,13 @@ def test_trees_without_splits_score_everyone_alike_and_credit_no_feature(spark):
     assert set(column(forest.importance(), "importance")) == {0.0}
 
 
+def test_long_categories_count_towards_the_size_of_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(forest_module, "MAX_SHARD_BYTES", 1000)
+    forest = Forest(frame(spark, stump(0, "contract", "x" * 1000, 0.0, 1.0), NODE_SCHEMA))
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        forest.score(frame(spark, [record()], RECORD_SCHEMA))
+
+
 def test_a_forest_needs_a_tree(spark):
     with pytest.raises(ValueError, match="no trees"):
         Forest(frame(spark, [], NODE_SCHEMA)).score(spark.range(1))
