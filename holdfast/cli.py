@@ -85,7 +85,7 @@ _HELP = {
     "high": "the lowest probability that is high risk",
     "medium": "the lowest probability that is medium risk",
     "fill_with_medians": "fill missing total charges as in training instead of with 0",
-    "extra_columns": "input columns, or model_name, to put before the scored ones",
+    "extra_columns": "input columns, or model_name, to add after the scored ones",
     "console": "show the first rows of each micro-batch",
     "input_format": "the format of the arriving files",
     "output_format": "the format of the written files",

@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MINUTE = 60
-_HOUR = 60 * _MINUTE
+_HOUR = 3600
 _DAY = 24 * _HOUR
 
 
@@ -18,7 +17,3 @@ def utc_date(instant: Column | str) -> Column:
 
 def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(_periods_since_epoch(instant, _HOUR) * _HOUR)
-
-
-def utc_minute(instant: Column | str) -> Column:
-    return F.timestamp_seconds(_periods_since_epoch(instant, _MINUTE) * _MINUTE)

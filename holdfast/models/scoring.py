@@ -47,18 +47,25 @@ def score_records(
 ) -> DataFrame:
     """Fill, score and tier records, one output row each and without a shuffle.
 
-    The output holds ``extra_columns`` (input columns or ``model_name``), then ``SCORED_SCHEMA``.
-    Missing numbers become 0, or with ``fill_with_medians`` what they became in training.
+    ``extra_columns`` (input columns or ``model_name``) come after those of ``SCORED_SCHEMA``, where
+    they don't disturb readers that go by position. Missing numbers become 0, or with
+    ``fill_with_medians`` what they became in training.
     """
     model = deployment.model
     cleaned = clean_records(records, deployment.medians if fill_with_medians else None, model.spec)
     return (
         assign_risk(model.score(cleaned), tiers)
         .withColumns({"model_name": F.lit(deployment.name), "processed_at": F.current_timestamp()})
-        .select(*extra_columns, *SCORED_SCHEMA.names)
+        .select(*SCORED_SCHEMA.names, *extra_columns)
     )
 
 
+def repeatable_columns(scored: DataFrame) -> DataFrame:
+    """Scored output with its extra columns first, and without the time that differs every run."""
+    extra_columns = [name for name in scored.columns if name not in SCORED_SCHEMA.names]
+    return scored.select(*extra_columns, *SCORED_SCHEMA.names).drop("processed_at")
+
+
 def explain_high_risk(
     records: DataFrame,
     forest: Forest,

@@ -1,10 +1,10 @@
 """Following customers through scored output: their current risk, their moves, their outcome."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import utc_minute
 from holdfast.operators.cleaning import label
+from holdfast.operators.ordering import with_previous
 from holdfast.schema import SUBSCRIBER_SPEC
 
 
@@ -64,22 +64,15 @@ def current_risk(scored: DataFrame, earlier: DataFrame | None = None) -> DataFra
 def tier_moves(scored: DataFrame) -> DataFrame:
     """How often, and for how many customers, one tier follows another at the next scoring.
 
-    A customer's history is never sorted as a whole. Observations find their predecessor within
-    their own minute; only the first and last of each minute meet those of other minutes.
+    A customer's rows of one instant are one observation. A long history is shared between tasks.
     """
     observations = (
         attributable(scored)
         .groupBy("customer_id", "processed_at")
         .agg(_leading_row()["risk_tier"].alias("to_tier"))
-        .withColumn("minute", utc_minute("processed_at"))
     )
-    in_minute = Window.partitionBy("customer_id", "minute").orderBy("processed_at")
-    previous, following = F.lag("to_tier").over(in_minute), F.lead("to_tier").over(in_minute)
-    inner_minute = F.when(previous.isNotNull() & following.isNotNull(), F.col("minute"))
     return (
-        observations.withColumns({"from_tier": previous, "minute": inner_minute})
-        # The edges of all minutes now share the null minute, and so one window.
-        .withColumn("from_tier", F.coalesce("from_tier", previous))
+        with_previous(observations, "customer_id", "processed_at", "to_tier", "from_tier")
         .where(F.col("from_tier").isNotNull())
         .groupBy("from_tier", "to_tier")
         .agg(F.count("*").alias("n_moves"), F.count_distinct("customer_id").alias("n_customers"))

@@ -1,4 +1,4 @@
-"""Row numbers and running totals that never gather a whole table or group in one task.
+"""Row numbers, predecessors and running totals that never gather a whole group in one task.
 
 Rows are dealt into sorted ranges whose limits Spark samples from the data, so a hot group simply
 spans many ranges. Each range is processed alone, and only a summary per range is passed on to
@@ -67,6 +67,25 @@ def rank_stored_rows(
     return stored.select(rank.alias(name), *stored.columns)
 
 
+def with_previous(frame: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+    """Add under ``name`` the ``value`` of the key's preceding row, null for its first.
+
+    ``order`` must tell the rows of one key apart, and neither key nor value may be null.
+    """
+    ranged = materialize(into_ranges(frame, [key, order]))
+    last_row = F.max(F.struct(key, order, value))
+    one_row_per_range = ranged.groupBy(RANGE).agg(
+        F.lag(last_row).over(Window.orderBy(RANGE)).alias("_before")
+    )
+    in_range = F.lag(value).over(Window.partitionBy(RANGE, key).orderBy(order))
+    carried = F.when(F.col("_before")[key] == F.col(key), F.col("_before")[value])
+    return (
+        ranged.withColumn(name, in_range)
+        .join(F.broadcast(one_row_per_range), RANGE)
+        .select(*frame.columns, F.coalesce(name, carried).alias(name))
+    )
+
+
 def running_totals(
     frame: DataFrame, key: str, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:

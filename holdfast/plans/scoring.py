@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs.monitoring import evaluate_model
 from holdfast.jobs.scoring import score_table
 from holdfast.models.forest import Cut, Forest
-from holdfast.models.scoring import compare_fill_rules, explain_high_risk
+from holdfast.models.scoring import compare_fill_rules, explain_high_risk, repeatable_columns
 from holdfast.operators.cleaning import clean_extract, fit_medians
 from holdfast.operators.metrics import evaluate_as_published
 from holdfast.sources.storage import scratch_path
@@ -28,7 +28,7 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "subscriber_feed"),
         scratch_path(spark, "scored"),
     )
-    return scored.drop("processed_at")
+    return repeatable_columns(scored)
 
 
 def high_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

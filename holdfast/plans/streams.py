@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.jobs.end_to_end import train_score_report
 from holdfast.jobs.training import copy_model, train_forest, train_naive_bayes
+from holdfast.models.scoring import repeatable_columns
 from holdfast.operators.reports import tier_totals
 from holdfast.schema import ALERT_SCHEMA, DELIVERY_COLUMNS, FEED_SCHEMA
 from holdfast.sources import replay
@@ -46,7 +47,7 @@ class _Backfill:
         )
 
     def scored(self, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-        return read_scored(self.spark, self.output, extra_columns).drop("processed_at")
+        return repeatable_columns(read_scored(self.spark, self.output, extra_columns))
 
 
 def stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def train_stream_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, score the feed and report in turn; returns the rows that the report read."""
     run = _Backfill(spark, data_dir)
     scored = train_score_report(spark, run.extract, run.feed, run.output, input_format="parquet")
-    return scored.drop("processed_at")
+    return repeatable_columns(scored)
 
 
 def stream_dual_sink(spark: SparkSession, data_dir: str) -> DataFrame:

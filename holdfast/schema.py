@@ -137,6 +137,6 @@ CONTINUOUS_FEATURES = ("tenure", "monthly_charges", "total_charges")
 
 
 def scored_schema(extra_columns: tuple[str, ...] = ()) -> StructType:
-    """The schema of scored output that starts with ``model_name`` or further feed columns."""
+    """The schema of scored output that goes on with ``model_name`` or further feed columns."""
     known = _RECORD | _DELIVERY | {"model_name": _TEXT}
-    return _struct({name: known[name] for name in extra_columns} | _SCORED)
+    return _struct(_SCORED | {name: known[name] for name in extra_columns})

@@ -32,8 +32,12 @@ def _watch(
     files_per_trigger: int,
     options: Mapping[str, str],
 ) -> DataFrame:
-    """Producers write each delivery to a subfolder, which a file stream skips by default."""
-    watching = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_trigger}
+    """By default a file stream would skip subfolders, and files a week older than the newest."""
+    watching = {
+        "recursiveFileLookup": True,
+        "maxFileAge": "36500d",
+        "maxFilesPerTrigger": files_per_trigger,
+    }
     with batched_listing(spark):
         return spark.readStream.load(path, file_format, schema, **watching, **options)
 
@@ -51,7 +55,9 @@ def stream_csv_lines(spark: SparkSession, path: str, files_per_trigger: int) ->
 
     The CSV source drops blank lines and each file's header, and splits large files between tasks.
     With the line end as its separator it leaves the fields alone, so no content can make it fail.
+    A file that cannot be read at all, such as a torn archive, is passed over with a warning.
     """
     options = {"header": "true", "sep": "\n", "lineSep": "\n", "quote": ""}
+    options["ignoreCorruptFiles"] = "true"
     lines = _watch(spark, path, "line string", "csv", files_per_trigger, options)
     return lines.select(F.regexp_replace("line", r"\r\z", "").alias("line"))

@@ -13,6 +13,7 @@ from holdfast.operators.ordering import (
     rank_rows,
     rank_stored_rows,
     running_totals,
+    with_previous,
 )
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import small_frame
@@ -65,6 +66,16 @@ def test_running_totals_equal_a_plain_loop(table, rows):
     ]
 
 
+def test_each_row_finds_its_predecessor_in_its_own_range_or_the_one_before(table, rows):
+    latest, expected = {}, []
+    for key, _, amount in rows:
+        expected.append(latest.get(key))
+        latest[key] = amount
+
+    linked = with_previous(table, "key", "position", "amount", "previous")
+    assert column(linked.orderBy("position"), "previous") == expected
+
+
 def test_a_hot_key_spans_several_ranges(table, rows):
     sizes = into_ranges(table, ["key", "position"]).groupBy(RANGE).count()
     assert max(column(sizes, "count")) < len(rows) / 4

@@ -8,6 +8,7 @@ from holdfast.functions.risk import is_high_risk
 from holdfast.models.naive_bayes import NaiveBayes
 from holdfast.models.scoring import assign_risk, score_records
 from holdfast.models.store import load_model
+from holdfast.operators import ordering
 from holdfast.plans import evaluation, preparation, profiling, reports, scoring, training
 from holdfast.sources.tables import read_table
 from tests.support import physical_plan
@@ -96,6 +97,8 @@ def test_scans_read_only_the_columns_in_use(plan_of, query, columns):
 @pytest.mark.parametrize(
     "query", [reports.tier_transitions, reports.tier_backtest, evaluation.holdout_leaderboard]
 )
-def test_hot_keys_are_merged_before_the_first_shuffle(plan_of, query):
+def test_hot_keys_are_merged_before_the_first_shuffle(plan_of, monkeypatch, query):
+    # A checkpoint would hide the steps before it from the plan.
+    monkeypatch.setattr(ordering, "materialize", lambda frame: frame)
     steps = operators(plan_of(query))
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")

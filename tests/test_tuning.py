@@ -9,6 +9,7 @@ import pytest
 
 from holdfast.models.trees import ForestSetting, TreeTrainer
 from holdfast.models.tuning import DEFAULT_SEARCH, SearchPlan, best_setting, search_grid
+from holdfast.operators.metrics import METRICS
 from holdfast.operators.splitting import TrainingData, fold_number
 from holdfast.plans import preparation, training
 from holdfast.sources.tables import read_table
@@ -18,8 +19,8 @@ PLAN = SearchPlan(num_trees=(2, 12), max_depth=(1, 5), folds=2)
 
 
 @pytest.fixture(scope="module")
-def search(sample_data):
-    return search_grid(sample_data.train, PLAN)
+def search(spark, data_dir):
+    return training.forest_grid_search(spark, data_dir, PLAN)
 
 
 def test_the_random_split_is_repeatable_and_near_80_percent_of_each_class(spark, data_dir):
@@ -80,6 +81,17 @@ def test_a_faulty_plan_is_refused_before_any_work(fault):
         SearchPlan(**fault)
 
 
+def test_the_training_job_copes_with_awkward_rows(spark, awkward_dir, awkward_data):
+    plan = SearchPlan(num_trees=(3,), max_depth=(2, 3), impurity=("entropy",), folds=2)
+    results = training.batch_training_job(spark, awkward_dir, plan).collect()
+    sizes = (awkward_data.train.count(), awkward_data.test.count())
+    assert len(results) == 3
+    for result in results:
+        assert (result.n_train, result.n_test) == sizes
+        assert all(0 <= result[metric] <= 1 for metric in METRICS)
+        assert result.weighted_recall == result.accuracy
+
+
 def test_class_weights_raise_the_recall_of_churners(spark, data_dir, sample_data):
     balanced, plain = training.class_weight_effect(spark, data_dir).orderBy("weighting").collect()
     assert (balanced.weighting, plain.weighting) == ("balanced", "none")
