@@ -11,6 +11,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,15 +162,25 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
+def _require_separate_output(options: argparse.Namespace) -> None:
+    """Replacing the output must not take the job's input, model or checkpoint with it."""
+    given = {name: value for name, value in vars(options).items() if name.endswith("_path")}
+    if output := given.pop("output_path", None):
+        for path in filter(None, given.values()):
+            if PurePosixPath(path).is_relative_to(output):
+                raise ValueError(f"the output path must not contain {path}")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
+        _require_separate_output(options)
         arguments = job_arguments(options)
         JOBS[options.command](job_session(f"holdfast {options.command}"), **arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"holdfast {options.command}: {error}", file=sys.stderr)
         return 1
     except KeyboardInterrupt:

@@ -49,20 +49,18 @@ class NodeExport:
         self._paths.append(f"{path}/data")
 
     def table(self) -> DataFrame:
-        """The nodes under ``NODE_SCHEMA``, and ``node_path``: 'T', then 'L' or 'R' per turn."""
+        """The nodes under ``NODE_SCHEMA``, and ``heap_no``, whose bits are the turns to a node."""
         nodes = self._saved_nodes()
         # A group is one tree, whose size is bounded by its depth.
         numbered = nodes.groupBy("tree_id").applyInArrow(
             with_heap_numbers, nodes.schema.toNullable().add("heap_no", "long")
         )
         named = join_side_table(numbered, self._slots.drop("n_rows"), "slot_no")
-        turns = F.expr("translate(substr(bin(heap_no), 2), '01', 'LR')")
         derived = {
             "threshold": F.when(F.isnull("category"), F.col("threshold")),
-            "node_depth": F.length(turns),
-            "node_path": F.concat(F.lit("T"), turns),
+            "node_depth": F.length(F.bin("heap_no")) - 1,
         }
-        return materialize(named.withColumns(derived).drop("heap_no", "slot_no"))
+        return materialize(named.withColumns(derived).drop("slot_no"))
 
     def _saved_nodes(self) -> DataFrame:
         """The nodes with ids that are unique across trees, and with a slot's ones going right."""

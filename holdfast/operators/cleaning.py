@@ -34,6 +34,7 @@ def _fill(rows: DataFrame, defaults: Mapping[str, str | float]) -> DataFrame:
 
 
 def fill_categoricals(rows: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC) -> DataFrame:
+    """Replace null categoricals. Empty, padded and oddly cased text stays as it is."""
     return _fill(rows, dict.fromkeys(spec.categoricals, spec.missing_text))
 
 
@@ -85,6 +86,5 @@ def with_class_weights(rows: DataFrame, sizes: tuple[int, int] | None = None) ->
     """
     n_stayers, n_churners = sizes or class_sizes(rows)
     class_rows = F.when(F.col("label") == 1, n_churners).otherwise(n_stayers).cast("long")
-    return rows.withColumns(
-        {"class_rows": class_rows, "class_weight": (n_stayers + n_churners) / (class_rows * 2)}
-    )
+    weight = F.try_divide(F.lit(n_stayers + n_churners), class_rows * 2)
+    return rows.withColumns({"class_rows": class_rows, "class_weight": weight})

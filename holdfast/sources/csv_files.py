@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.session import batched_listing
+from holdfast.sources.storage import replace_output
 
 _DIALECT = {"header": "true", "escape": '"'}
 
@@ -28,9 +29,7 @@ LOSSLESS_READ_OPTIONS = _DIALECT | _KEEP_EMPTY_TEXT | {"multiLine": "true"}
 
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a folder of CSV files with headers in place of an earlier one."""
-    frame.write.options(**WRITE_OPTIONS).save(
-        path, "csv", mode="overwrite", partitionBy=partition_by, partitionOverwriteMode="static"
-    )
+    replace_output(frame, path, "csv", partition_by, **WRITE_OPTIONS)
 
 
 def read_csv(

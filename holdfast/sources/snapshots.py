@@ -18,6 +18,8 @@ _MANIFEST = "_manifest.json"
 
 @dataclass(frozen=True)
 class Snapshot:
+    """One complete version: its tables, and the properties it was published with."""
+
     tables: dict[str, DataFrame]
     properties: dict[str, Any]
 

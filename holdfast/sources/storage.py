@@ -1,5 +1,6 @@
 """Working storage that every executor can reach, and small file operations on any Hadoop path."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 HIDDEN_PREFIXES = ("_", ".")
 
+# How the names begin that a Spark write leaves in its folder, even one that broke off.
+_OUTPUT_NAME = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-)|\w+=")
+
 
 def working_folder(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
@@ -47,6 +51,19 @@ def count_partitions(stored: DataFrame) -> int:
     return stored.rdd.getNumPartitions()
 
 
+def replace_output(
+    frame: DataFrame, path: str, file_format: str, partition_by: str | None, **options: str
+) -> None:
+    """Write a frame in place of earlier Spark output. A path that holds other things is refused."""
+    target = Location(frame.sparkSession, path)
+    if target.is_file() or not (
+        (target / "_SUCCESS").exists() or all(map(_OUTPUT_NAME.match, target.child_names()))
+    ):
+        raise FileExistsError(f"{path} holds files that no job wrote; choose another output path")
+    writer = frame.write.options(**options, partitionOverwriteMode="static")
+    writer.save(path, file_format, mode="overwrite", partitionBy=partition_by)
+
+
 class Location:
     """A file or folder, reached through the same Hadoop file systems that Spark reads with."""
 

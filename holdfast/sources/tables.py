@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from holdfast import schema
 from holdfast.session import batched_listing
 from holdfast.sources.csv_files import has_line_breaks, read_csv
-from holdfast.sources.storage import Location, count_partitions
+from holdfast.sources.storage import Location, count_partitions, replace_output
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], owner: str) -> None:
+    """Raise a ``ValueError`` that names the ``owner`` and every column that the frame lacks."""
     missing = [name for name in columns if name not in frame.columns]
     if missing:
         raise ValueError(f"{owner} lacks the column(s) {', '.join(missing)}")
@@ -103,9 +104,7 @@ def read_scored(spark: SparkSession, path: str, extra_columns: tuple[str, ...] =
 
 def replace_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored."""
-    frame.write.save(
-        path, "parquet", mode="overwrite", partitionBy=partition_by, partitionOverwriteMode="static"
-    )
+    replace_output(frame, path, "parquet", partition_by)
     with batched_listing(frame.sparkSession):
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

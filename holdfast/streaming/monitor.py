@@ -98,6 +98,7 @@ class StreamMonitor(StreamingQueryListener):
 
 
 def read_events(spark: SparkSession, event_path: str) -> DataFrame:
+    """The events that monitors have recorded at a path."""
     return spark.read.schema(EVENT_SCHEMA).json(event_path)
 
 

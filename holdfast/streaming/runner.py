@@ -27,6 +27,8 @@ _QUERY_DEFAULTS = {
 
 
 class RunUntil(StrEnum):
+    """When a streaming job ends."""
+
     STOPPED = "stopped"
     """Keep to the trigger interval until Ctrl-C or a termination signal."""
     IDLE = "idle"

@@ -37,11 +37,12 @@ PROBABILITIES = [0.0, 1.0, 0.5, 0.49995, 0.50004, 0.74995, 0.75, 0.07, 0.29, 0.5
 
 def write_awkward_warehouse(folder: Path) -> str:
     rng = random.Random(7)
+    all_null, only_delivered = {}, {"batch_id": 0, "exported_at": instant()}
     return write_warehouse(
         folder,
-        subscribers=_with_copies([_subscriber(rng) for _ in range(300)]),
-        subscriber_feed=_with_copies([_feed_row(rng) for _ in range(300)]),
-        score_log=_with_copies([_scored_row(rng) for _ in range(600)]),
+        subscribers=_with_copies([_subscriber(rng) for _ in range(299)] + [all_null]),
+        subscriber_feed=_with_copies([_feed_row(rng) for _ in range(299)] + [only_delivered]),
+        score_log=_with_copies([_scored_row(rng) for _ in range(599)] + [all_null]),
         holdout_scores=_holdout_scores(rng),
         model_nodes=_forest(rng),
         landing_files=_landing_files(rng),

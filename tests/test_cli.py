@@ -41,10 +41,15 @@ def test_the_pace_and_tiers_of_a_stream_can_be_set():
 
 
 def test_a_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
-    assert cli.main(["explore", "--input", f"{tmp_path}/absent", "--output", str(tmp_path)]) == 1
+    assert cli.main(f"explore --input {tmp_path}/absent --output {tmp_path}/out".split()) == 1
     assert "no data files" in capsys.readouterr().err
 
 
+def test_a_job_is_not_allowed_to_replace_its_own_input(capsys):
+    assert cli.main("compact --input work/scored/day=1 --output work/scored/".split()) == 1
+    assert "must not contain" in capsys.readouterr().err
+
+
 def test_a_ready_made_query_can_be_saved(spark, tiny_data_dir, tmp_path, capsys):
     line = f"query --name high_risk_summary --warehouse {tiny_data_dir} --output {tmp_path}/out"
     assert cli.main(line.split()) == 0

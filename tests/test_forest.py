@@ -20,7 +20,8 @@ def nodes(spark, awkward_dir):
 @pytest.fixture(params=["whole", "in shards"])
 def forest(request, nodes, monkeypatch):
     if request.param == "in shards":
-        monkeypatch.setattr(forest_module, "MAX_SHARD_BYTES", 12_000)
+        largest_tree = max(column(nodes.groupBy("tree_id").count(), "count"))
+        monkeypatch.setattr(forest_module, "MAX_SHARD_BYTES", largest_tree * 90)
     forest = Forest(nodes)
     assert (len(forest._shards) > 1) == (request.param == "in shards")
     return forest

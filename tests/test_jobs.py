@@ -10,6 +10,7 @@ from holdfast.jobs import exchange, monitoring, reports, scoring, training
 from holdfast.models.store import load_model
 from holdfast.models.trees import ForestSetting
 from holdfast.models.tuning import SearchPlan
+from holdfast.operators.splitting import is_train
 from holdfast.plans import profiling_sql, training_sql
 from holdfast.schema import EXTRACT_SCHEMA, RECORD_SCHEMA, SCORED_SCHEMA
 from holdfast.sources.csv_files import write_csv
@@ -76,6 +77,14 @@ def test_only_a_better_forest_is_promoted(
     assert ranking[0].model_name == load_model(spark, str(tmp_path)).name == winner
 
 
+def test_without_test_rows_nothing_is_promoted(spark, awkward_dir, tenure_model, tmp_path):
+    extract, model = str(tmp_path / "extract"), str(tmp_path / "model")
+    read_table(spark, awkward_dir, "subscribers").where(is_train()).write.parquet(extract)
+    training.copy_model(spark, tenure_model, model)
+    contest = training.promote_if_better(spark, extract, model, ForestSetting(2, 2))
+    assert tuples(contest) == [("retrained", 0, None, False), ("stored", 0, None, True)]
+
+
 def test_a_failed_retraining_leaves_the_deployed_model(spark, tenure_model, tmp_path):
     model = str(tmp_path / "model")
     training.copy_model(spark, tenure_model, model)

@@ -95,6 +95,22 @@ def test_a_cluster_must_name_its_shared_folder():
         working_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize("name", ["notes.txt", ".profile"])
+def test_output_never_replaces_files_that_spark_did_not_write(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    for target in tmp_path, tmp_path / name:
+        with pytest.raises(FileExistsError, match="another output path"):
+            write_csv(spark.range(1), str(target))
+    assert (tmp_path / name).read_text() == "keep"
+
+
+def test_output_replaces_the_remains_of_a_write_that_broke_off(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "part-00007.csv").write_text("id\n7\n")
+    write_csv(spark.range(1), str(tmp_path))
+    assert column(spark.read.csv(str(tmp_path), header=True), "id") == ["0"]
+
+
 def test_a_folder_that_exists_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Location(spark, str(tmp_path)).create_folder()

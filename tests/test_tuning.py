@@ -9,11 +9,12 @@ import pytest
 
 from holdfast.models.trees import ForestSetting, TreeTrainer
 from holdfast.models.tuning import DEFAULT_SEARCH, SearchPlan, best_setting, search_grid
+from holdfast.operators.cleaning import with_class_weights
 from holdfast.operators.metrics import METRICS
 from holdfast.operators.splitting import TrainingData, fold_number
 from holdfast.plans import preparation, training
 from holdfast.sources.tables import read_table
-from tests.support import pairwise_auc, tuples
+from tests.support import column, pairwise_auc, tuples
 
 PLAN = SearchPlan(num_trees=(2, 12), max_depth=(1, 5), folds=2)
 
@@ -92,6 +93,11 @@ def test_the_training_job_copes_with_awkward_rows(spark, awkward_dir, awkward_da
         assert result.weighted_recall == result.accuracy
 
 
+def test_the_only_class_of_a_table_weighs_half_of_it(awkward_data):
+    weighted = with_class_weights(awkward_data.rows.where("label = 1"))
+    assert set(column(weighted, "class_weight")) == {0.5}
+
+
 def test_class_weights_raise_the_recall_of_churners(spark, data_dir, sample_data):
     balanced, plain = training.class_weight_effect(spark, data_dir).orderBy("weighting").collect()
     assert (balanced.weighting, plain.weighting) == ("balanced", "none")
