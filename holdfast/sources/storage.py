@@ -87,6 +87,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def file_size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def child_names(self) -> Iterator[str]:
         """The names in this folder, listed lazily; none if it is no folder."""
         if self._fs.isDirectory(self._path):
@@ -115,10 +118,13 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        self.create_file(text.encode())
+
+    def create_file(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = Location(self._spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
         with closing(self._fs.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self.path)
 
