@@ -79,13 +79,13 @@ def slices(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by a numeric key anew, so that no key is spread over two."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        last_group = run_bounds(batch[key].to_numpy())[-2] if len(batch) else 0
-        if last_group:
+    for batch in filter(len, batches):
+        last_group = run_bounds(batch[key].to_numpy())[-2]
+        if last_group or (held and held[0][key][0] != batch[key][0]):
             yield pa.concat_batches([*held, batch[:last_group]])
             held = []
         held.append(batch[last_group:])
-    if any(map(len, held)):
+    if held:
         yield pa.concat_batches(held)
 
 

@@ -51,7 +51,7 @@ RULES = (
         "n_small_words >= 0.15 * n_words",
         "n_words >= 20 AND n_small_words < 0.08 * n_words",
     ),
-    Rule("plain_words", "n_plain_words >= 0.9 * n_words", "n_plain_words < 0.7 * n_words"),
+    Rule("stray_marks", "n_stray_marks <= 0.05 * n_words", "n_stray_marks > 0.25 * n_words"),
     Rule(
         "variety",
         "n_distinct_words >= 0.4 * n_words",
@@ -65,8 +65,8 @@ RULES = (
     Rule("repeated_passages", "n_repeat_words <= 0.05 * n_words", "n_repeat_words > 0.2 * n_words"),
 )
 
-# Letters, with inner apostrophes or hyphens, and with the punctuation that prose puts around them.
-_PLAIN_WORD = r"""^[("'¿¡«“‘]?\p{L}[\p{L}\p{M}'’-]*[)"»”]?[.,;:!?]?[)"»”]?$"""
+# ASCII punctuation in a run, or standing alone between words.
+_STRAY_MARKS = r"\p{Punct}(?:\p{Punct}+|(?<=\s.)(?=\s))"
 
 
 def _pair_up(items: Column, distance: int, join: Callable[[Column, Column], Column]) -> Column:
@@ -98,9 +98,8 @@ def _words_covered(starts: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Windows are spelt out and sorted only for texts in which two of them have the same hash."""
-    hashes = _windows(
-        F.transform(words, lambda word: F.xxhash64(word)), lambda left, right: F.xxhash64(left, right)
-    )
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    hashes = _windows(word_hashes, lambda left, right: F.xxhash64(left, right))
     all_differ = F.size(F.array_distinct(hashes)) == F.size(words) - (REPEAT_WINDOW - 1)
     windows = F.transform(
         _windows(words, lambda left, right: F.concat(left, F.lit(" "), right)),
@@ -119,16 +118,17 @@ def measure(docs: DataFrame) -> DataFrame:
     than once in the text. Small words are those of up to three characters that begin with a
     lower-case letter: the function words of prose in any language written in Latin letters.
     """
-    lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]"))
-    parts = docs.select(doc_id(), words_of(text_or_empty()).alias("words"), lines.alias("lines"))
-    parts = parts.withColumn("characters", F.concat_ws("", "words"))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]"))
+    parts = (
+        docs.select(doc_id(), text_or_empty())
+        .withColumns({"words": words_of("text"), "lines": lines})
+        .withColumn("characters", F.concat_ws("", "words"))
+    )
+    small_words = F.filter("words", lambda word: (F.length(word) <= 3) & word.between("a", "zzz"))
 
     def characters(pattern: str) -> Column:
         return F.regexp_count("characters", F.lit(pattern))
 
-    def words(condition: Callable[[Column], Column]) -> Column:
-        return F.size(F.filter("words", condition))
-
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length("characters"),
@@ -139,8 +139,8 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_letters": F.length("characters") - characters(r"[^\p{L}\p{M}]"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_small_words": words(lambda word: (F.length(word) <= 3) & word.between("a", "zzz")),
-        "n_plain_words": words(lambda word: word.rlike(_PLAIN_WORD)),
+        "n_small_words": F.size(small_words),
+        "n_stray_marks": F.regexp_count("text", F.lit(_STRAY_MARKS)),
     }
     return parts.select("doc_id", *[n.cast("long").alias(name) for name, n in counts.items()])
 

@@ -134,8 +134,8 @@ def fit_toxicity_model(
     if it holds more of the terms than the median toxic example does.
 
     Labels with a null id or a null or negative grade are ignored. An id with several labels takes
-    the highest, and one with several texts is an example for each. Unless there are both clean and
-    toxic examples, the model finds everything clean.
+    the highest, and one with several texts is an example for each. If no term tells the toxic
+    examples from the clean, or there are none of either, the model finds everything clean.
     """
     with interim_tables(docs.sparkSession) as store:
         drawn = broadcast_if_small(store(_draw(labels, grade, max_examples)))
@@ -147,7 +147,7 @@ def fit_toxicity_model(
         sample = held.orderBy(F.xxhash64("doc_id"), "terms").limit(max_examples).toArrow()
 
     given, held_terms = sample["grade"].to_numpy(), sample["terms"].combine_chunks()
-    if given.all() or not given.any():
+    if not markers or given.all() or not given.any():
         return ToxicityModel({}, (), (0,))
     rows = pc.list_parent_indices(held_terms).to_numpy()
     features = pc.index_in(held_terms.flatten(), pa.array(markers, pa.string())).to_numpy()
