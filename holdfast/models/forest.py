@@ -19,8 +19,9 @@ from holdfast.sources.tables import require_columns, small_frame
 
 cloudpickle.register_pickle_by_value(tree_walk)
 
-# The most that is collected and broadcast at a time, and what a node takes besides its category.
+# The most that is broadcast at a time and in all, and what a node takes besides its category.
 MAX_SHARD_BYTES = 2**28
+MAX_FOREST_BYTES = 2**31
 _NODE_BYTES = 80
 
 _SUMS = "_sums"
@@ -226,8 +227,11 @@ class Forest:
     def _tree_id_ranges(self) -> list[tuple[int, int]]:
         """Consecutive runs of trees that measure at most ``MAX_SHARD_BYTES`` each."""
         size = F.sum(F.zeroifnull(F.octet_length("category")) + _NODE_BYTES)
+        sizes = dict(self.nodes.groupBy("tree_id").agg(size).collect())
+        if (total := sum(sizes.values())) > MAX_FOREST_BYTES:
+            raise ValueError(f"the forest is too large to broadcast: {total:,} bytes")
         ranges, room = [], 0
-        for tree_id, n_bytes in sorted(self.nodes.groupBy("tree_id").agg(size).collect()):
+        for tree_id, n_bytes in sorted(sizes.items()):
             if n_bytes > MAX_SHARD_BYTES:
                 raise ValueError(f"tree {tree_id} is too large to broadcast: {n_bytes:,} bytes")
             if n_bytes > room:

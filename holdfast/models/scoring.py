@@ -74,25 +74,27 @@ def explain_high_risk(
     extra_columns: Sequence[str] = (),
     top_reasons: int = TOP_REASONS,
 ) -> DataFrame:
-    """For every high-risk record, one row for each of the features that raise its risk most.
+    """Every high-risk record as scored, with the features that raise its risk most.
 
-    ``effect`` is what the feature adds to the churn probability, rounded as the probability is.
+    ``reason_1`` names the strongest, and ``effect_1`` is what it adds to the churn probability,
+    rounded as the probability is; and so on. Both are null where no further feature adds anything.
     """
     scored = assign_risk(forest.score(clean_records(records, spec=forest.spec)), tiers)
-    reasons = F.transform(
+    entries = F.transform(
         F.map_entries("effects"),
         lambda entry: F.struct(
             (-F.round(entry["value"], PROBABILITY_PLACES)).alias("minus_effect"),
             entry["key"].alias("feature"),
         ),
     )
-    kept = [*extra_columns, forest.spec.id_column, "churn_probability"]
-    return (
-        forest.explain(scored.where(is_high_risk()))
-        .select(*kept, F.posexplode_outer(F.slice(F.sort_array(reasons), 1, top_reasons)))
-        .selectExpr(*kept, "pos + 1 AS reason_rank", "col.feature", "-col.minus_effect AS effect")
-        .where("effect > 0")
-    )
+    reasons = F.filter(F.sort_array(entries), lambda entry: entry["minus_effect"] < 0)
+    columns = [*extra_columns, *(name for name in SCORED_SCHEMA.names if name in scored.columns)]
+    for rank in range(1, top_reasons + 1):
+        reason = F.get("_reasons", rank - 1)
+        columns.append(reason["feature"].alias(f"reason_{rank}"))
+        columns.append((-reason["minus_effect"]).alias(f"effect_{rank}"))
+    explained = forest.explain(scored.where(is_high_risk()))
+    return explained.withColumn("_reasons", reasons).select(columns)
 
 
 def compare_fill_rules(records: DataFrame, model: Model, column: str, median: float) -> DataFrame:

@@ -64,3 +64,10 @@ def load_model(spark: SparkSession, path: str) -> Deployment:
         return Deployment(STORED, Forest(read_files(spark, path, NODE_SCHEMA)))
     except FileNotFoundError:
         raise missing from None
+
+
+def load_forest(spark: SparkSession, path: str) -> Forest:
+    model = load_model(spark, path).model
+    if not isinstance(model, Forest):
+        raise ValueError(f"the model at {path} is no forest")
+    return model

@@ -79,15 +79,21 @@ class TrainingData:
 
     @classmethod
     def from_extract(
-        cls, extract: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC, random_split: bool = False
+        cls,
+        extract: DataFrame,
+        spec: FeatureSpec = SUBSCRIBER_SPEC,
+        random_split: bool = False,
+        stored: bool = False,
     ) -> "TrainingData":
-        """Clean an extract and split it by customer, or with ``random_split`` by row."""
+        """Clean an extract and split it by customer, or with ``random_split`` by row.
+
+        ``stored`` does that work once, for a job that makes many passes. A random split is always
+        stored, so that every pass finds each row on the same side.
+        """
         medians = fit_medians(extract, spec)
-        rows = clean_extract(extract, medians, spec)
-        if random_split:
-            # Stored, so that every later pass finds each row on the same side.
-            marked = materialize(rows.withColumn("_in_train", is_random_train()))
-        else:
-            marked = rows.withColumn("_in_train", is_train(spec))
-        train, test = marked.where("_in_train"), marked.where("NOT _in_train")
-        return cls(rows, train.drop("_in_train"), test.drop("_in_train"), medians)
+        in_train = is_random_train() if random_split else is_train(spec)
+        marked = clean_extract(extract, medians, spec).withColumn("_in_train", in_train)
+        if stored or random_split:
+            marked = materialize(marked)
+        parts = marked, marked.where("_in_train"), marked.where("NOT _in_train")
+        return cls(*(part.drop("_in_train") for part in parts), medians)

@@ -5,6 +5,7 @@ from holdfast.plans.shared_sql import (
     FEATURES,
     FOREST_WALK,
     LOWER_MEDIAN,
+    RECORD_COLUMNS,
     RISK_COLUMNS,
     SCORED_COLUMNS,
     filled_records,
@@ -22,10 +23,14 @@ WITH RECURSIVE records AS MATERIALIZED ({filled_records("subscriber_feed")}),
 SELECT batch_id, exported_at, {SCORED_COLUMNS} FROM forest_scored
 """
 
+_REASON_COLUMNS = ", ".join(
+    f"features[{rank}] AS reason_{rank}, effects[{rank}] AS effect_{rank}" for rank in (1, 2, 3)
+)
+
 RISK_REASONS_SQL = f"""
 WITH RECURSIVE records AS MATERIALIZED ({filled_records("subscriber_feed")}),
 {FOREST_WALK},
-tiered AS (SELECT row_no, batch_id, customer_id, {RISK_COLUMNS} FROM forest_scored),
+tiered AS (SELECT row_no, batch_id, exported_at, {SCORED_COLUMNS} FROM forest_scored),
 shares AS (SELECT *, churn_weight / (retain_weight + churn_weight) AS share FROM model_nodes),
 steps AS (
     SELECT child.node_id, parent.feature, child.share - parent.share AS change
@@ -35,13 +40,47 @@ means AS (
     SELECT row_no, feature, sum(change) / (SELECT count(DISTINCT tree_id) FROM model_nodes) AS mean
     FROM walk JOIN steps USING (node_id)
     GROUP BY row_no, feature),
-effects AS (SELECT row_no, feature, {half_up("mean")}::DOUBLE AS effect FROM means)
-SELECT batch_id, customer_id, churn_probability,
-       (row_number() OVER (PARTITION BY row_no ORDER BY effect DESC, feature))::INT AS reason_rank,
-       feature, effect
-FROM tiered JOIN effects USING (row_no)
-WHERE risk_tier = 'HIGH RISK' AND effect > 0
-QUALIFY reason_rank <= 3
+reasons AS (
+    SELECT row_no, list(feature ORDER BY effect DESC, feature) AS features,
+           list(effect ORDER BY effect DESC) AS effects
+    FROM (SELECT row_no, feature, {half_up("mean")}::DOUBLE AS effect FROM means)
+    WHERE effect > 0 GROUP BY row_no)
+SELECT tiered.* EXCLUDE (row_no), {_REASON_COLUMNS}
+FROM tiered LEFT JOIN reasons USING (row_no)
+WHERE risk_tier = 'HIGH RISK'
+"""
+
+RAW_SCORES_SQL = f"""
+WITH RECURSIVE records AS MATERIALIZED ({filled_records("subscriber_feed")}),
+{FOREST_WALK}
+SELECT batch_id, customer_id, (1 - p) * n_trees AS raw_retain, p * n_trees AS raw_churn,
+       p AS churn_probability, (p > 0.5)::DOUBLE AS prediction
+FROM forest_scored, (SELECT count(DISTINCT tree_id) AS n_trees FROM model_nodes)
+"""
+
+_ROW_ORDER = ", ".join(["md5(coalesce(customer_id, ''))", *RECORD_COLUMNS[1:], "label"])
+_SHUFFLED_FEATURES = ", ".join(
+    f"IF(shuffled = '{name}', donor.{name}, own.{name}) AS {name}" for name in FEATURES
+)
+
+PERMUTATION_IMPORTANCE_SQL = f"""
+WITH RECURSIVE {CLEANED},
+numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY {_ROW_ORDER}) - 1 AS i, count(*) OVER () AS n
+    FROM cleaned),
+records AS MATERIALIZED (
+    SELECT shuffled, own.label, {_SHUFFLED_FEATURES}, row_number() OVER () AS row_no
+    FROM (SELECT *, unnest({["", *FEATURES]}) AS shuffled FROM numbered) AS own
+    JOIN numbered AS donor ON donor.i = (own.i + own.n // 2) % own.n),
+{FOREST_WALK},
+areas AS {roc_areas("forest_scored", "shuffled", half_up("p"))},
+losses AS (
+    SELECT feature, (SELECT count(*) FROM cleaned) AS n_rows,
+           (SELECT auc FROM areas WHERE shuffled = '') AS baseline_auc, auc AS shuffled_auc
+    FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN areas ON shuffled = feature)
+SELECT feature, (row_number() OVER (ORDER BY shuffled_auc, feature))::INT AS importance_rank,
+       n_rows, baseline_auc, shuffled_auc, baseline_auc - shuffled_auc AS importance
+FROM losses
 """
 
 FEATURE_IMPORTANCE_SQL = f"""

@@ -90,6 +90,12 @@ def test_long_categories_count_towards_the_size_of_a_broadcast(spark, monkeypatc
         forest.score(frame(spark, [record()], RECORD_SCHEMA))
 
 
+def test_the_shards_together_are_bounded_too(nodes, monkeypatch):
+    monkeypatch.setattr(forest_module, "MAX_FOREST_BYTES", 1000)
+    with pytest.raises(ValueError, match="forest is too large"):
+        Forest(nodes).score(nodes)
+
+
 def test_a_forest_needs_a_tree(spark):
     with pytest.raises(ValueError, match="no trees"):
         Forest(frame(spark, [], NODE_SCHEMA)).score(spark.range(1))

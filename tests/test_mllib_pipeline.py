@@ -1,11 +1,11 @@
 """A forest that was saved as a plain MLlib pipeline is loaded like any other model."""
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-from holdfast.jobs.training import copy_model
+from holdfast.jobs.training import copy_model, export_model
 from holdfast.models.store import load_model
 from tests.support import column
 
@@ -46,3 +46,14 @@ def test_a_pipeline_of_another_make_is_refused(spark, tmp_path, feature, learner
     Pipeline(stages=stages).fit(rows).save(f"{tmp_path}/pipeline")
     with pytest.raises(ValueError, match=complaint):
         load_model(spark, f"{tmp_path}/pipeline")
+
+
+def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tenure_model, tmp_path):
+    model, export = str(tmp_path / "model"), tmp_path / "export"
+    copy_model(spark, tenure_model, model)
+    for _ in range(2):
+        export_model(spark, model, str(export))
+    assert len(PipelineModel.load(str(export)).stages[-1].trees) == 1
+    (export / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        export_model(spark, model, str(export))

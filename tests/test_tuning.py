@@ -7,8 +7,14 @@ from itertools import product
 
 import pytest
 
-from holdfast.models.trees import ForestSetting, TreeTrainer
-from holdfast.models.tuning import DEFAULT_SEARCH, SearchPlan, best_setting, search_grid
+from holdfast.models.trees import GROVE_TREES, ForestSetting, TreeTrainer
+from holdfast.models.tuning import (
+    DEFAULT_SEARCH,
+    SearchPlan,
+    _sizes_by_fit,
+    best_setting,
+    search_grid,
+)
 from holdfast.operators.cleaning import with_class_weights
 from holdfast.operators.metrics import METRICS
 from holdfast.operators.splitting import TrainingData, fold_number
@@ -16,7 +22,7 @@ from holdfast.plans import preparation, training
 from holdfast.sources.tables import read_table
 from tests.support import column, pairwise_auc, tuples
 
-PLAN = SearchPlan(num_trees=(2, 12), max_depth=(1, 5), folds=2)
+PLAN = SearchPlan(num_trees=(GROVE_TREES, GROVE_TREES + 9), max_depth=(1, 5), folds=2)
 
 
 @pytest.fixture(scope="module")
@@ -54,18 +60,25 @@ def test_every_setting_is_judged_on_every_training_row(search, sample_data):
 def test_the_highest_mean_wins(search):
     [best] = search.where("is_best").collect()
     assert best.mean_auc == max(row.mean_auc for row in search.collect()) >= 0.78
-    assert best_setting(search) == ForestSetting(12, 5, best.impurity)
+    assert best_setting(search) == ForestSetting(best.num_trees, 5, best.impurity)
 
 
-def test_the_search_equals_fitting_and_judging_fold_by_fold(search, sample_data):
-    areas = []
+def test_every_setting_equals_its_own_fit_fold_by_fold(search, sample_data):
+    areas = {setting: [] for setting in product(PLAN.num_trees, PLAN.max_depth, PLAN.impurity)}
     for fold_no in range(PLAN.folds):
         in_fold = fold_number(PLAN.folds) == fold_no
-        forest = TreeTrainer(sample_data.train.where(~in_fold)).random_forest(ForestSetting(12, 5))
-        scored = forest.score(sample_data.train.where(in_fold))
-        areas.append(pairwise_auc(*zip(*scored.select("label", "churn_probability").collect())))
-    found = search.where("num_trees = 12 AND max_depth = 5 AND impurity = 'gini'").first()
-    assert found.mean_auc == pytest.approx(statistics.fmean(areas), abs=1e-12)
+        with TreeTrainer(sample_data.train.where(~in_fold)) as trainer:
+            for setting, own_areas in areas.items():
+                forest = trainer.random_forest(ForestSetting(*setting))
+                scored = forest.score(sample_data.train.where(in_fold))
+                outcomes = zip(*scored.select("label", "churn_probability").collect())
+                own_areas.append(pairwise_auc(*outcomes))
+    expected = {setting: statistics.fmean(own_areas) for setting, own_areas in areas.items()}
+    assert {row[:3]: row.mean_auc for row in search.collect()} == pytest.approx(expected, abs=1e-12)
+
+
+def test_only_sizes_of_whole_groves_share_a_fit():
+    assert _sizes_by_fit((200, 100, 10, 110)) == {10: [10], 110: [110], 200: [100, 200]}
 
 
 def test_among_equally_good_settings_the_cheapest_wins(awkward_data):
