@@ -15,7 +15,9 @@ MAX_INLINE_BYTES = 2**18
 
 MAX_BROADCAST_BYTES = 2**25
 
-_SALTS = 32
+# A key with this share of the rows is dealt over as many tasks as a shuffle has.
+_HOT_SHARE = 0.001
+_STREAM_SALTS = 8
 
 
 def _json_bytes(*columns: str) -> Column:
@@ -23,6 +25,13 @@ def _json_bytes(*columns: str) -> Column:
     return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns)))))
 
 
+def _is_hot(rows: DataFrame, key: str) -> Column:
+    """True of every hot key and of at most ``1 / _HOT_SHARE`` in all, after one pass."""
+    key_hash = F.xxhash64(F.col(key).cast("string"))
+    frequent = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE)
+    return key_hash.isin(frequent.first()[0])
+
+
 def _left_join(rows: DataFrame, side: DataFrame, key: str, side_bytes: int) -> DataFrame:
     """Broadcast a side of measured size, or else deal the rows of a hot key over several tasks.
 
@@ -31,8 +40,14 @@ def _left_join(rows: DataFrame, side: DataFrame, key: str, side_bytes: int) -> D
     """
     if side_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(side), key, "left")
-    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    if rows.isStreaming:
+        # The keys to come are unknown, so every entry is copied to a few salts.
+        n_salts = F.lit(_STREAM_SALTS)
+    else:
+        width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_salts = F.when(_is_hot(rows, key), width).otherwise(1)
+    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
