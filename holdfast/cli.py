@@ -44,10 +44,12 @@ JOBS: dict[str, Job] = {
     "train-bayes": training.train_naive_bayes,
     "promote": training.promote_if_better,
     "deploy": training.copy_model,
+    "export-model": training.export_model,
     "evaluate": monitoring.report_model_quality,
     "check-feed": monitoring.check_feed,
     "score": scoring.score_table,
     "explain": scoring.explain_table,
+    "calibrate": scoring.calibrate_and_score,
     "stream": stream_scoring.score_stream,
     "stream-clean": stream_scoring.clean_stream,
     "stream-archive": stream_scoring.score_to_archive_and_table,
@@ -72,6 +74,8 @@ _HELP = {
     "extract_path": "the labelled extract, as Parquet or CSV with header",
     "checkpoint_path": "the folder in which the stream keeps its progress and state",
     "event_path": "a folder for the monitor's events, as JSON files",
+    "finished_path": "a folder outside the input to which scored files are moved",
+    "map_path": "the folder for the map from probabilities to observed churn rates",
     "archive_path": "the folder of the CSV archive",
     "table_path": "the folder of the Parquet table",
     "warehouse_path": "the folder with one <table>.parquet per table",

@@ -1,5 +1,7 @@
 """What the jobs print for the person who runs them."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
 PREVIEW_ROWS = 20
@@ -11,5 +13,12 @@ def show(title: str, table: DataFrame, rows: int = PREVIEW_ROWS) -> None:
     table.show(rows, truncate=False)
 
 
+def show_rows(title: str, rows: Sequence[Mapping[str, object]]) -> None:
+    """``show`` for some rows that are at hand."""
+    lines = [list(rows[0]), *([str(value) for value in row.values()] for row in rows)]
+    widths = [max(map(len, column)) for column in zip(*lines)]
+    print(title, *(f"|{'|'.join(map(str.ljust, line, widths))}|" for line in lines), sep="\n")
+
+
 def show_shape(title: str, table: DataFrame) -> None:
     print(f"{title}: {table.count():,} rows, {len(table.columns)} columns")

@@ -1,11 +1,14 @@
 """Exchanging CSV files with other systems: exports going out, and checks on what comes in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast import console
 from holdfast.operators.deliveries import (
     DELIVERY_ROWS,
     audit_files,
+    batch_name,
     inferred_types,
     into_deliveries,
     parse_files,
@@ -13,10 +16,12 @@ from holdfast.operators.deliveries import (
 )
 from holdfast.schema import EXTRACT_SCHEMA, SUBSCRIBER_SPEC
 from holdfast.sources.csv_files import read_csv, write_csv
-from holdfast.sources.landing import read_landing_folder
+from holdfast.sources.landing import list_tree, read_landing_folder
 from holdfast.sources.storage import count_partitions
 from holdfast.sources.tables import read_extract, replace_table
 
+DELIVERIES_PER_FOLDER = 200
+
 
 def export_extract(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Export the labelled extract as CSV with headers, in place of an earlier export.
@@ -29,18 +34,31 @@ def export_extract(spark: SparkSession, input_path: str, output_path: str) -> Da
 
 def export_deliveries(
     spark: SparkSession, input_path: str, output_path: str, rows_per_delivery: int = DELIVERY_ROWS
-) -> DataFrame:
+) -> None:
     """Write the extract without its label as CSV deliveries that the scoring stream can read.
 
-    Each delivery is one file in the subfolder ``batch_name=batch_NNNN``. Returns the records as
-    read back, with their ``batch_name``.
+    Each delivery is one file. Its number is that of its folder, ``first_batch=N``, plus the counter
+    at the end of its name.
     """
     records = read_extract(spark, input_path).drop(SUBSCRIBER_SPEC.label_column)
-    deliveries = into_deliveries(records, rows_per_delivery)
+    first_batch = F.col("delivery_no") - F.col("delivery_no") % DELIVERIES_PER_FOLDER
     # Creating files, not moving bytes, is the cost here, so the tasks must not be coalesced.
     n_tasks = max(spark.sparkContext.defaultParallelism, count_partitions(records))
-    write_csv(deliveries.repartition(n_tasks, "batch_name"), output_path, partition_by="batch_name")
-    return read_csv(spark, output_path, deliveries.schema).select(*deliveries.columns)
+    folders = (
+        into_deliveries(records, rows_per_delivery)
+        .select(first_batch.alias("first_batch"), *records.columns)
+        .repartition(n_tasks, "first_batch")
+    )
+    write_csv(folders, output_path, "first_batch", maxRecordsPerFile=str(rows_per_delivery))
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The records that ``export_deliveries`` wrote, each with the ``batch_name`` of its file."""
+    columns = [field for field in EXTRACT_SCHEMA if field.name != SUBSCRIBER_SPEC.label_column]
+    place = r"/first_batch=(\d+)/[^/]*c(\d+)\.csv$"
+    folder, counter = (F.regexp_extract("_metadata.file_path", place, n) for n in (1, 2))
+    records = read_csv(spark, path, StructType(columns))
+    return records.select(batch_name(folder.cast("long") + counter.cast("long")), *records.columns)
 
 
 def audit_and_quarantine(files: DataFrame, quarantine_path: str) -> DataFrame:
@@ -52,16 +70,31 @@ def audit_and_quarantine(files: DataFrame, quarantine_path: str) -> DataFrame:
 def audit_landing_folder(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Check every file of a landing folder against the declared schema.
 
-    Writes the tables ``audit``, which it returns, ``quarantine`` and ``inferred_types``.
+    Writes the tables ``audit``, which it returns, ``quarantine`` and ``inferred_types``. Hidden
+    files and those in hidden folders are 'ignored', and an archive that is torn is 'unreadable'.
     """
     files = read_landing_folder(spark, input_path)
     replace_table(inferred_types(files), f"{output_path}/inferred_types")
-    audit = audit_and_quarantine(files, f"{output_path}/quarantine")
-    stored = replace_table(audit, f"{output_path}/audit")
+    readable = files.where(F.col("fault").isNull())
+    audit = audit_and_quarantine(readable, f"{output_path}/quarantine")
+    unread = F.when(F.col("hidden"), "ignored").when(F.col("size") == 0, "empty")
+    every_file = (
+        list_tree(spark, input_path)
+        .where(~F.col("is_folder"))
+        .join(audit, "file_path", "full")
+        .withColumn("file_status", F.coalesce("file_status", unread.otherwise("unreadable")))
+    )
+    stored = replace_table(every_file.select(audit.columns).fillna(0), f"{output_path}/audit")
     console.show("Files by status", stored.groupBy("file_status").count())
     return stored
 
 
 def load_landing_folder(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Parse every file of a landing folder into one typed table, with malformed lines flagged."""
-    return replace_table(parse_files(read_landing_folder(spark, input_path)), output_path)
+    """Parse every file of a landing folder into one typed table, with malformed lines flagged.
+
+    An archive that cannot be unpacked is an error.
+    """
+    problem = F.concat("file_path", F.lit(" cannot be unpacked: "), "fault")
+    text = F.when(F.col("fault").isNull(), F.col("file_text")).otherwise(F.raise_error(problem))
+    files = read_landing_folder(spark, input_path).withColumn("file_text", text)
+    return replace_table(parse_files(files), output_path)

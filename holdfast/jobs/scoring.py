@@ -2,17 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import console
 from holdfast.functions.risk import DEFAULT_TIERS, TierLimits
-from holdfast.models.forest import Forest
-from holdfast.models.scoring import TOP_REASONS, explain_high_risk, score_records
-from holdfast.models.store import load_model
+from holdfast.models.calibration import apply_calibration, learn_calibration, squared_errors
+from holdfast.models.scoring import TOP_REASONS, assign_risk, explain_high_risk, score_records
+from holdfast.models.store import load_forest, load_model
+from holdfast.operators.deliveries import parse_lines
 from holdfast.operators.history import current_risk
 from holdfast.operators.reports import daily_inventory, with_score_date
-from holdfast.schema import DELIVERY_COLUMNS
+from holdfast.operators.risk_table import RiskTable
+from holdfast.operators.splitting import TrainingData
+from holdfast.schema import DELIVERY_COLUMNS, RECORD_SCHEMA
+from holdfast.sources.csv_files import read_record_lines
 from holdfast.sources.snapshots import SnapshotFolder
-from holdfast.sources.tables import read_records, read_scored, replace_table, spread
+from holdfast.sources.storage import materialize
+from holdfast.sources.tables import (
+    file_format,
+    read_extract,
+    read_parquet,
+    read_scored,
+    replace_table,
+    spread,
+)
 
-_CUSTOMERS = "customers"
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records to score: CSV deliveries, parsed as the stream parses them, or any table."""
+    if file_format(spark, path) == "csv":
+        return parse_lines(read_record_lines(spark, path)).select(RECORD_SCHEMA.names)
+    return read_parquet(spark, path)
 
 
 def _delivery_columns(records: DataFrame) -> list[str]:
@@ -54,9 +72,7 @@ def explain_table(
     top_reasons: int = TOP_REASONS,
 ) -> DataFrame:
     """Write why a forest holds each high-risk record to be one, for the call to the customer."""
-    forest = load_model(spark, model_path).model
-    if not isinstance(forest, Forest):
-        raise ValueError(f"the model at {model_path} is no forest")
+    forest = load_forest(spark, model_path)
     records = read_records(spark, input_path)
     reasons = explain_high_risk(
         spread(records),
@@ -68,6 +84,32 @@ def explain_table(
     return replace_table(reasons, output_path)
 
 
+def calibrate_and_score(
+    spark: SparkSession,
+    model_path: str,
+    extract_path: str,
+    input_path: str,
+    map_path: str,
+    output_path: str,
+) -> DataFrame:
+    """Learn how a model's probabilities map to observed churn rates, and score with that map.
+
+    Class weights inflate a forest's probabilities. The map is learned from the extract's training
+    rows, judged on its test rows and saved. Returns the written table of scored records, which has
+    the further column ``calibrated_probability``.
+    """
+    deployment, folder = load_model(spark, model_path), SnapshotFolder(spark, map_path)
+    data = TrainingData.from_extract(read_extract(spark, extract_path))
+    train, test = (assign_risk(deployment.model.score(rows)) for rows in (data.train, data.test))
+    folder.publish({"map": learn_calibration(train)})
+    saved = folder.latest().tables["map"]
+    console.show("Held-out mean squared error", squared_errors(apply_calibration(test, saved)))
+
+    records = read_records(spark, input_path)
+    scored = score_records(spread(records), deployment, extra_columns=_delivery_columns(records))
+    return replace_table(apply_calibration(scored, saved), output_path)
+
+
 def compact_scored(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Gather the scoring stream's many small files into one table partitioned by day.
 
@@ -87,10 +129,9 @@ def merge_current_risk(scored: DataFrame, table_path: str) -> DataFrame:
 
     Loads may come in any order and more than once. One that fails leaves the table as it was.
     """
-    table = SnapshotFolder(scored.sparkSession, table_path)
-    earlier = table.latest()
-    table.publish({_CUSTOMERS: current_risk(scored, earlier and earlier.tables[_CUSTOMERS])})
-    return table.latest().tables[_CUSTOMERS]
+    table = RiskTable(scored.sparkSession, table_path)
+    table.merge(materialize(current_risk(scored)))
+    return table.read()
 
 
 def load_current_risk(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

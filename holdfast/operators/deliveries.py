@@ -153,10 +153,13 @@ def inferred_types(files: DataFrame, schema: StructType = RECORD_SCHEMA) -> Data
 
 
 def into_deliveries(records: DataFrame, rows_per_delivery: int = DELIVERY_ROWS) -> DataFrame:
-    """Add ``batch_name``, numbering full deliveries without gaps; only the last may be short."""
+    """Add ``delivery_no``, numbering full deliveries without gaps; only the last may be short."""
     if rows_per_delivery < 1:
         raise ValueError(f"a delivery must hold at least one row, got {rows_per_delivery}")
     delivery_no = F.call_function("div", F.col("_row_no"), F.lit(rows_per_delivery))
-    return number_rows(records, "_row_no").select(
-        F.format_string("batch_%04d", delivery_no).alias("batch_name"), *records.columns
-    )
+    numbered = number_rows(records, "_row_no")
+    return numbered.select(delivery_no.alias("delivery_no"), *records.columns)
+
+
+def batch_name(delivery_no: Column) -> Column:
+    return F.format_string("batch_%04d", delivery_no).alias("batch_name")

@@ -34,23 +34,21 @@ def _leading_row() -> Column:
     )
 
 
-def current_risk(scored: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Each customer's latest score, first scoring time and peak probability.
+def current_risk(scored: DataFrame) -> DataFrame:
+    """Each customer's latest score, first scoring time and peak probability, in streams too."""
+    first_and_peak = {
+        "first_scored_at": F.col("processed_at"),
+        "peak_probability": F.col("churn_probability"),
+    }
+    return combine_risks(attributable(scored).withColumns(first_and_peak))
 
-    ``earlier`` is a previous result to merge the rows into. Only minima and maxima are taken, so
-    neither order nor repetition matters, and a busy customer's rows shrink before the shuffle.
-    Works on a stream too.
+
+def combine_risks(rows: DataFrame) -> DataFrame:
+    """Reduce rows of ``current_risk`` to one per customer.
+
+    Only minima and maxima are taken, so neither order nor repetition matters, and a busy customer's
+    rows shrink before the shuffle.
     """
-    rows = attributable(scored).select(
-        "customer_id",
-        "processed_at",
-        "churn_probability",
-        "risk_tier",
-        F.col("processed_at").alias("first_scored_at"),
-        F.col("churn_probability").alias("peak_probability"),
-    )
-    if earlier is not None:
-        rows = rows.unionByName(earlier)
     latest = _leading_row()
     return rows.groupBy("customer_id").agg(
         F.timestamp_micros(-latest["minus_micros"]).alias("processed_at"),

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.jobs.exchange import audit_and_quarantine, export_deliveries, export_extract
+from holdfast.jobs.exchange import (
+    audit_and_quarantine,
+    export_deliveries,
+    export_extract,
+    read_deliveries,
+)
 from holdfast.operators import deliveries
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, spread, table_path
@@ -36,4 +41,5 @@ def extract_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlabelled_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer base as it comes back from an export to CSV deliveries of 50 rows."""
     export_path = scratch_path(spark, "deliveries")
-    return export_deliveries(spark, table_path(data_dir, "subscribers"), export_path)
+    export_deliveries(spark, table_path(data_dir, "subscribers"), export_path)
+    return read_deliveries(spark, export_path)

@@ -5,11 +5,15 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.monitoring import evaluate_model
-from holdfast.jobs.scoring import score_table
+from holdfast.jobs.scoring import calibrate_and_score, score_table
+from holdfast.jobs.training import export_model
 from holdfast.models.forest import Cut, Forest
+from holdfast.models.mllib_export import score_with_pipeline
+from holdfast.models.permutation import permutation_importance
 from holdfast.models.scoring import compare_fill_rules, explain_high_risk, repeatable_columns
-from holdfast.operators.cleaning import clean_extract, fit_medians
+from holdfast.operators.cleaning import clean_extract, clean_records, fit_medians
 from holdfast.operators.metrics import evaluate_as_published
+from holdfast.schema import DELIVERY_COLUMNS
 from holdfast.sources.storage import scratch_path
 from holdfast.sources.tables import read_table, spread, table_path
 
@@ -32,9 +36,9 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three features that do most to put each high-risk record of the feed in its tier."""
+    """Each high-risk record of the feed, with the three features that do most to make it one."""
     feed = spread(read_table(spark, data_dir, "subscriber_feed"))
-    return explain_high_risk(feed, _stored_forest(spark, data_dir), extra_columns=["batch_id"])
+    return explain_high_risk(feed, _stored_forest(spark, data_dir), extra_columns=DELIVERY_COLUMNS)
 
 
 def stored_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +46,29 @@ def stored_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_forest(spark, data_dir).importance()
 
 
+def stored_forest_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All features ranked by the ROC area that the stored forest loses when they are shuffled."""
+    rows = clean_extract(read_table(spark, data_dir, "subscribers"))
+    return permutation_importance(rows, _stored_forest(spark, data_dir))
+
+
+def portable_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as scored by a copy of the stored forest that plain Spark can load."""
+    export_path = scratch_path(spark, "pipeline")
+    export_model(spark, table_path(data_dir, "model_nodes"), export_path)
+    records = clean_records(spread(read_table(spark, data_dir, "subscriber_feed")))
+    scores = "raw_retain", "raw_churn", "churn_probability", "prediction"
+    return score_with_pipeline(records, export_path).select("batch_id", "customer_id", *scores)
+
+
+def probability_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's churn probabilities, corrected to the churn rates observed in the extract."""
+    root = scratch_path(spark, "calibration")
+    tables = [table_path(data_dir, n) for n in ("model_nodes", "subscribers", "subscriber_feed")]
+    scored = calibrate_and_score(spark, *tables, f"{root}/map", f"{root}/scored")
+    return scored.select("batch_id", "customer_id", "churn_probability", "calibrated_probability")
+
+
 def stored_forest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forest judged on the extract, overall and by contract and internet service."""
     quality = evaluate_model(

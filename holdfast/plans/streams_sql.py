@@ -18,8 +18,10 @@ FILLED_FEED_SQL = f"SELECT * EXCLUDE (row_no) FROM ({filled_records('subscriber_
 
 SCORED_FEED_SQL = f"SELECT * EXCLUDE (batch_id, exported_at) FROM ({SCORED_DELIVERIES_SQL})"
 
+_VISIBLE_RECORDS = f"(FROM ({PARSED_RECORDS_SQL}) WHERE NOT regexp_matches(file_path, '(^|/)[_.]'))"
+
 SCORED_LANDING_SQL = f"""
-WITH RECURSIVE records AS MATERIALIZED ({filled_records(f"({PARSED_RECORDS_SQL})")}),
+WITH RECURSIVE records AS MATERIALIZED ({filled_records(_VISIBLE_RECORDS)}),
 {FOREST_WALK}
 SELECT {SCORED_COLUMNS} FROM forest_scored
 """

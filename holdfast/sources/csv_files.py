@@ -1,15 +1,18 @@
-"""The CSV dialect of all output: with header, and read back without changing a value.
+"""The CSV dialect of all output, which is read back without changing a value, and CSV input."""
 
-The one exception is Spark's: its reader drops NUL characters from a value that also holds a quote
-or a line break.
-"""
+import csv
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from holdfast.session import batched_listing
-from holdfast.sources.storage import replace_output
+from holdfast.sources.storage import LINE_BREAKS_MARK, Location, replace_output
+
+LINE_BREAKS_SETTING = "spark.holdfast.csv.lineBreaks"
 
 _DIALECT = {"header": "true", "escape": '"'}
 
@@ -24,12 +27,19 @@ WRITE_OPTIONS = _DIALECT | {
 # marker is something else, here text that starts with a Unicode noncharacter.
 _KEEP_EMPTY_TEXT = {"nullValue": f"{chr(0xFFFE)}null"}
 
-LOSSLESS_READ_OPTIONS = _DIALECT | _KEEP_EMPTY_TEXT | {"multiLine": "true"}
+# Left to itself, the reader takes NUL for a further escape character and drops it.
+_READ_OPTIONS = _DIALECT | {"charToEscapeQuoteEscaping": '"'}
+
+# Where values may span lines, a stray quote would otherwise swallow the records after it.
+_REFUSE_STRAY_QUOTES = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
+LOSSLESS_READ_OPTIONS = _READ_OPTIONS | _KEEP_EMPTY_TEXT | {"multiLine": "true"}
 
-def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+
+def write_csv(frame: DataFrame, path: str, partition_by: str | None = None, **options: str) -> None:
     """Write a folder of CSV files with headers in place of an earlier one."""
-    replace_output(frame, path, "csv", partition_by, **WRITE_OPTIONS)
+    replace_output(frame, path, "csv", partition_by, **WRITE_OPTIONS, **options)
+    (Location(frame.sparkSession, path) / LINE_BREAKS_MARK).create_text("")
 
 
 def read_csv(
@@ -39,23 +49,79 @@ def read_csv(
     *,
     keep_empty_text: bool = False,
     line_breaks: bool = True,
-    subfolders: bool = False,
+    **options: str | bool,
 ) -> DataFrame:
-    """Read CSV files with headers under a declared schema, matching columns by position.
+    """Read the CSV files of a tree under a declared schema, matching columns by position.
 
-    With ``line_breaks`` a quoted value may span lines, at the price of one task per file; turn it
-    off to split very large files. ``subfolders`` reads the whole tree instead of treating
-    ``name=value`` folders as columns.
+    With ``line_breaks`` a quoted value may span lines, at the price of one task per file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, recursiveFileLookup=subfolders)
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=line_breaks, recursiveFileLookup=True)
     if keep_empty_text:
         reader = reader.options(**_KEEP_EMPTY_TEXT)
     with batched_listing(spark):
-        return reader.schema(schema).csv(path)
+        return reader.options(**options).schema(schema).csv(path)
 
 
-def has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a value in the CSV files at or below a path may span lines: a quote stays open."""
+def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines that hold more than spaces. In a file's first split, ``opens`` identifies the file."""
     with batched_listing(spark):
-        lines = spark.read.text(path, recursiveFileLookup=True)
-    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+        raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    line = F.make_valid_utf8(F.regexp_replace("value", r"\r\z", ""))
+    opens = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    return raw.select(line.alias("line"), opens.alias("opens")).where(F.trim("line") != "")
+
+
+def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each unparsed ``line`` of a tree but blank ones and headers. Large files are split."""
+
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = pa.nulls(1, pa.int64())
+        for batch in filter(len, batches):
+            opens = batch["opens"]
+            same_file = pc.equal(opens, pa.concat_arrays([last, opens[:-1]])).fill_null(False)
+            yield batch.filter(pc.or_(same_file, opens.is_null())).select(["line"])
+            last = opens[-1:]
+
+    return _filled_lines(spark, path).mapInArrow(drop_headers, "line string")
+
+
+def _position_in_header(name: str, header: list[str], path: str) -> int:
+    for spelling in str.lower, lambda title: title.lower().replace("_", "").strip():
+        positions = [at for at, title in enumerate(header) if spelling(title) == spelling(name)]
+        if len(positions) > 1:
+            raise ValueError(f"the header at {path} repeats the column {name}")
+        if positions:
+            return positions[0]
+    raise ValueError(f"the header at {path} lacks the column {name}")
+
+
+def read_csv_by_header(
+    spark: SparkSession, path: str, declared: StructType, line_breaks: bool | None = None
+) -> DataFrame:
+    """The declared columns, found by name regardless of case or, failing that, of underscores.
+
+    Other columns are dropped, a value that is not of its column's type is null, and all files must
+    have the same header. Every line is one row, so a stray quote harms only its own, unless values
+    are declared to span lines: by ``line_breaks``, by the session's ``LINE_BREAKS_SETTING`` or by
+    the mark that ``write_csv`` leaves in its folder. A record that then breaks off is an error.
+    """
+    if line_breaks is None:
+        marked = (Location(spark, path) / LINE_BREAKS_MARK).exists()
+        line_breaks = marked or spark.conf.get(LINE_BREAKS_SETTING, "false").lower() == "true"
+    first = _filled_lines(spark, path).where(F.col("opens").isNotNull()).first()
+    header = next(csv.reader([first.line])) if first else declared.names
+    positions = [_position_in_header(name, header, path) for name in declared.names]
+
+    # Spark can hold the files' headers only against a schema whose names all differ.
+    numbered = [f"_c{position}" for position in range(len(header))]
+    all_differ = len({title.lower() for title in header if title}) == len(header)
+    names = header if all_differ else numbered
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    checks = {"enforceSchema": not all_differ} | (_REFUSE_STRAY_QUOTES if line_breaks else {})
+    texts = read_csv(spark, path, as_text, line_breaks=line_breaks, **checks)
+    return texts.toDF(*numbered).select(
+        [
+            F.col(numbered[position]).try_cast(column.dataType).alias(column.name)
+            for position, column in zip(positions, declared)
+        ]
+    )

@@ -1,35 +1,147 @@
-"""Reading a landing folder, the tree into which other systems drop their files."""
+"""Reading a landing folder, the tree into which other systems drop their files.
 
-from collections.abc import Mapping
+A file or folder whose name starts with ``_`` or ``.`` is hidden, with all that it holds.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import bz2
+import gzip
+import hashlib
+import json
+import logging
+import zlib
+from collections.abc import Iterator, Mapping
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.errors import PythonException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.session import batched_listing
 from holdfast.sources.csv_files import LOSSLESS_READ_OPTIONS
+from holdfast.sources.storage import Location
+from holdfast.sources.tables import replace_table, small_frame
 
+log = logging.getLogger(__name__)
+
+_RAW_FILES = "path string, modificationTime timestamp, length long, content binary"
+_UNPACKERS = {".gz": gzip.decompress, ".bz2": bz2.decompress, ".deflate": zlib.decompress}
+
+# The checksums that Hadoop keeps beside the files it writes to a local disk.
+_CHECKSUM_NAME = r"(^|/)\.[^/]*\.crc$"
+
+_FOLDERS_NAMED_IN_LOG = 20
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of all subfolders under ``LANDING_SCHEMA``, with their full paths.
 
-    Spark lists neither hidden files and folders nor files of length 0.
+def _is_hidden(relative_path: Column | str) -> Column:
+    return F.regexp_like(relative_path, F.lit(r"(^|/)[_.]"))
+
+
+def list_tree(spark: SparkSession, path: str) -> DataFrame:
+    """Everything below a folder: its relative ``file_path``, ``is_folder``, ``size``, ``hidden``.
+
+    Spark's own listing leaves out what is hidden or empty. Here the folders of the top level are
+    dealt out, and tasks walk them through Arrow's file systems.
     """
-    with batched_listing(spark):
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("file_text"),
+    uri = Location(spark, path).arrow_uri
+    layout = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
+    columns = "file_path string, is_folder boolean, size long"
+
+    def with_content(entries: DataFrame, recursive: bool) -> DataFrame:
+        def add_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                yield batch.cast(layout)
+                for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
+                    below = FileSelector(str(PurePosixPath(root, folder)), True, recursive)
+                    found = file_system.get_file_info(below)
+                    paths = [str(PurePosixPath(entry.path).relative_to(root)) for entry in found]
+                    kinds = [entry.type == FileType.Directory for entry in found]
+                    yield pa.record_batch([paths, kinds, [entry.size for entry in found]], layout)
+
+        return entries.mapInArrow(add_content, columns)
+
+    top = with_content(small_frame(spark, [("", True, None)], columns), recursive=False)
+    dealt = top.where(F.col("file_path") != "").repartition(spark.sparkContext.defaultParallelism)
+    return (
+        with_content(dealt, recursive=True)
+        .where(~F.col("file_path").rlike(_CHECKSUM_NAME))
+        .withColumn("hidden", _is_hidden("file_path"))
     )
 
 
+def report_skipped_folders(spark: SparkSession, path: str, report_path: str) -> None:
+    """Write the outermost hidden folders of a tree to a table, and warn of them."""
+    parent = F.regexp_replace("file_path", "[^/]*$", "")
+    hidden = list_tree(spark, path).where("is_folder AND hidden").where(~_is_hidden(parent))
+    try:
+        report = replace_table(hidden.select(F.col("file_path").alias("folder")), report_path)
+    except PythonException as error:
+        log.warning("hidden folders are skipped, but Arrow cannot list %s: %s", path, error)
+        return
+    if first := [row.folder for row in report.orderBy("folder").head(_FOLDERS_NAMED_IN_LOG)]:
+        log.warning("skipping hidden folders, all listed at %s: %s", report_path, ", ".join(first))
+
+
+def _as_texts(raw_files: DataFrame, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """``file_path`` within the tree, and the ``file_text`` or else the ``fault`` of an archive.
+
+    Spark reads the bytes, so a failed read fails its task and is retried. Only what is wrong with
+    the bytes themselves is a fault, and no part of such a file is used.
+    """
+    spark = raw_files.sparkSession
+    root = unquote(urlsplit(Location(spark, path).uri).path)
+    quarantine = quarantine_path and Location(spark, quarantine_path).arrow_uri
+    layout = pa.schema(dict.fromkeys(("file_path", "file_text", "fault"), pa.string()))
+
+    def put_on_record(entry: dict[str, str]) -> None:
+        """A retried task writes the same note under the same name."""
+        file_system, folder = FileSystem.from_uri(quarantine)
+        file_system.create_dir(folder)
+        name = hashlib.sha256(entry["file_path"].encode()).hexdigest()
+        with file_system.open_output_stream(f"{folder}/{name}.json") as note:
+            note.write(json.dumps(entry).encode())
+
+    def decode(uri: str, content: bytes) -> dict[str, str]:
+        file = PurePosixPath(unquote(urlsplit(uri).path))
+        inside = file.parts[len(PurePosixPath(root).parts) :]
+        entry = {"file_path": "/".join(inside) or file.name}
+        try:
+            unpacked = _UNPACKERS.get(file.suffix, bytes)(content)
+        except (OSError, EOFError, ValueError, zlib.error) as error:
+            entry["fault"] = str(error)
+            if quarantine:
+                put_on_record(entry)
+            return entry
+        return entry | {"file_text": unpacked.decode("utf-8-sig", "replace")}
+
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(map(decode, *batch.to_pydict().values())), layout)
+
+    texts = raw_files.select("_metadata.file_path", "content").mapInArrow(
+        decode_all, "file_path string, file_text string, fault string"
+    )
+    # Spark lets hidden names pass if they look like partitions or Parquet summaries.
+    return texts.where(~_is_hidden("file_path"))
+
+
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path``, ``file_text`` and ``fault`` of all files that are neither hidden nor empty."""
+    with batched_listing(spark):
+        return _as_texts(spark.read.load(path, "binaryFile", recursiveFileLookup=True), path)
+
+
 def _watch(
     spark: SparkSession,
     path: str,
     schema: StructType | str,
     file_format: str,
     files_per_trigger: int,
+    finished_path: str | None,
     options: Mapping[str, str],
 ) -> DataFrame:
     """By default a file stream would skip subfolders, and files a week older than the newest."""
@@ -38,26 +150,32 @@ def _watch(
         "maxFileAge": "36500d",
         "maxFilesPerTrigger": files_per_trigger,
     }
+    if finished_path:
+        watching |= {"cleanSource": "archive", "sourceArchiveDir": finished_path}
     with batched_listing(spark):
         return spark.readStream.load(path, file_format, schema, **watching, **options)
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, file_format: str, files_per_trigger: int
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str,
+    files_per_trigger: int,
+    finished_path: str | None = None,
 ) -> DataFrame:
     """Arriving Parquet files, or CSV files that these jobs wrote, under a declared schema."""
     options = LOSSLESS_READ_OPTIONS if file_format == "csv" else {}
-    return _watch(spark, path, schema, file_format, files_per_trigger, options)
+    return _watch(spark, path, schema, file_format, files_per_trigger, finished_path, options)
 
 
-def stream_csv_lines(spark: SparkSession, path: str, files_per_trigger: int) -> DataFrame:
-    """The unparsed ``line`` of each record in arriving CSV files.
-
-    The CSV source drops blank lines and each file's header, and splits large files between tasks.
-    With the line end as its separator it leaves the fields alone, so no content can make it fail.
-    A file that cannot be read at all, such as a torn archive, is passed over with a warning.
-    """
-    options = {"header": "true", "sep": "\n", "lineSep": "\n", "quote": ""}
-    options["ignoreCorruptFiles"] = "true"
-    lines = _watch(spark, path, "line string", "csv", files_per_trigger, options)
-    return lines.select(F.regexp_replace("line", r"\r\z", "").alias("line"))
+def stream_deliveries(
+    spark: SparkSession,
+    path: str,
+    quarantine_path: str,
+    files_per_trigger: int,
+    finished_path: str | None = None,
+) -> DataFrame:
+    """``read_landing_folder`` as files arrive. Each fault is noted in a JSON file of its own."""
+    files = _watch(spark, path, _RAW_FILES, "binaryFile", files_per_trigger, finished_path, {})
+    return _as_texts(files, path, quarantine_path)

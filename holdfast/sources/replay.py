@@ -15,11 +15,8 @@ from holdfast.sources.storage import Location
 
 _MIN_FILE_ROWS = 10_000
 
-_PLAIN_NAME = r"[A-Za-z0-9][\w-]{0,200}"
-_PLAIN_PATH = rf"\A(?:{_PLAIN_NAME}/){{0,10}}(?:{_PLAIN_NAME}\.csv|_SUCCESS)\z"
-
-# The Hadoop URI schemes that Arrow knows by another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_PLAIN_NAME = r"\.?\w[\w=-]{0,200}"
+_PLAIN_PATH = rf"\A(?:{_PLAIN_NAME}/){{0,10}}(?:{_PLAIN_NAME}\.csv(?:\.tmp)?|_SUCCESS)\z"
 
 
 def divide(table: DataFrame, time_column: str, n_portions: int) -> list[DataFrame]:
@@ -57,11 +54,11 @@ def deliver(table: DataFrame, folder: str, n_batches: int = 1) -> int:
 def _restored_path() -> Column:
     """Where an archived file goes: to its own path if that is plain, else to a digest of it.
 
-    Spark would skip a folder such as ``_old``, unpack a file that is merely named ``.gz`` and fail
-    on a colon, and ``..`` would leave the tree. A file that was hidden stays hidden.
+    A file that is merely named ``.gz`` would be unpacked, Spark fails on a colon, and ``..`` would
+    leave the tree. A file that was hidden, by its own name or a folder's, stays hidden.
     """
     path = F.col("file_path")
-    hiding_mark = F.regexp_extract(path, r"(?:\A|/)([_.]?)[^/]*+\z", 1)
+    hiding_mark = F.regexp_extract(path, r"(?:\A|/)([_.])", 1)
     digest = F.concat(F.lit("renamed/"), hiding_mark, F.sha2(path, 256), F.lit(".csv"))
     return F.when(path.rlike(_PLAIN_PATH), path).otherwise(digest)
 
@@ -72,8 +69,7 @@ def restore_landing_folder(files: DataFrame, folder: str) -> None:
     Spark's writers cannot name files, so the tasks write them through Arrow's file systems. A
     repeated task writes the same bytes to the same names.
     """
-    scheme, _, address = Location(files.sparkSession, folder).create_folder().uri.partition(":")
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{address}"
+    uri = Location(files.sparkSession, folder).create_folder().arrow_uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

@@ -2,8 +2,8 @@
 
 import json
 import re
-from collections import deque
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,13 +15,18 @@ from holdfast.sources.storage import Location, OwnFolder
 _VERSION_NAME = re.compile(r"v([0-9]+)")
 _MANIFEST = "_manifest.json"
 
+# By folder and number: the versions that this process has published, and those they build on.
+_published: defaultdict[str, dict[int, tuple[OwnFolder, Sequence[int]]]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One complete version: its tables, and the properties it was published with."""
+    """One complete version: its tables, and what it was published with."""
 
+    number: int
     tables: dict[str, DataFrame]
     properties: dict[str, Any]
+    builds_on: list[int]
 
 
 class SnapshotFolder:
@@ -29,15 +34,14 @@ class SnapshotFolder:
 
     Overwriting in place would leave readers with nothing if the write failed. Here a version
     counts only once its manifest exists, and that is written last. A folder has one writer at a
-    time. The writer retires the versions it published itself, apart from the last ``keep``;
-    versions of earlier runs stay for rollback.
+    time. A process retires the versions it published itself, apart from the last ``keep`` and
+    those that they build on; versions of earlier runs stay for rollback.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int = 3) -> None:
         self._spark = spark
         self._root = Location(spark, path)
         self._keep = keep
-        self._published: deque[OwnFolder] = deque()
 
     def has_versions(self) -> bool:
         """Whether any version was ever begun here, finished or not."""
@@ -45,28 +49,37 @@ class SnapshotFolder:
 
     def latest(self) -> Snapshot | None:
         for number in sorted(self._version_numbers(), reverse=True):
-            version = self._version(number)
-            manifest = version / _MANIFEST
-            if manifest.exists():
-                content = json.loads(manifest.read_text())
-                tables = {
-                    name: self._read(f"{version.path}/{name}", schema)
-                    for name, schema in content["schemas"].items()
-                }
-                return Snapshot(tables, content["properties"])
+            if (self._version(number) / _MANIFEST).exists():
+                return self.read(number)
         return None
 
-    def publish(self, tables: Mapping[str, DataFrame], **properties: Any) -> None:
-        version = self._version(max(self._version_numbers(), default=0) + 1).create_folder()
+    def read(self, number: int) -> Snapshot:
+        version = self._version(number)
+        content = json.loads((version / _MANIFEST).read_text())
+        tables = {
+            name: self._read(f"{version.path}/{name}", schema)
+            for name, schema in content["schemas"].items()
+        }
+        return Snapshot(number, tables, content["properties"], content.get("builds_on", []))
+
+    def publish(
+        self, tables: Mapping[str, DataFrame], builds_on: Sequence[int] = (), **properties: Any
+    ) -> None:
+        """Write a new version, which may need the earlier versions ``builds_on`` beside it."""
+        number = max(self._version_numbers(), default=0) + 1
+        version = self._version(number).create_folder()
         for name, table in tables.items():
             table.write.parquet(f"{version.path}/{name}")
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
-        manifest = json.dumps({"schemas": schemas, "properties": properties})
-        (version / _MANIFEST).create_text(manifest)
-
-        self._published.append(version)
-        if len(self._published) > self._keep:
-            self._published.popleft().remove()
+        manifest = {"schemas": schemas, "properties": properties, "builds_on": list(builds_on)}
+        (version / _MANIFEST).create_text(json.dumps(manifest))
+
+        own = _published[self._root.uri]
+        own.pop(number, None)
+        own[number] = version, builds_on
+        recent = list(own)[-self._keep :]
+        for retired in set(own).difference(recent, *(own[kept][1] for kept in recent)):
+            own.pop(retired)[0].remove()
 
     def _read(self, path: str, schema: dict[str, Any]) -> DataFrame:
         return self._spark.read.schema(StructType.fromJson(schema)).parquet(path)

@@ -1,6 +1,8 @@
 """Working storage that every executor can reach, and small file operations on any Hadoop path."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,22 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 HIDDEN_PREFIXES = ("_", ".")
 
+# A file of this name declares that values in the CSV files beside it may span lines.
+LINE_BREAKS_MARK = "_line_breaks"
+
 # How the names begin that a Spark write leaves in its folder, even one that broke off.
-_OUTPUT_NAME = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-)|\w+=")
+_OUTPUT_NAME = re.compile(rf"\.?(part-\d|_SUCCESS|_temporary|spark-staging-|{LINE_BREAKS_MARK})")
+_PARTITION_NAME = re.compile(r"\w+=")
 
 
 def working_folder(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
 
-    A single-machine session without that setting gets a temporary folder. On a cluster such a
-    folder would be invisible to the executors, so the setting is required there.
+    A single-machine session without that setting gets a temporary folder that goes when the process
+    ends. On a cluster that would be invisible to the executors, so the setting is required there.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
+    own_folder = tempfile.mkdtemp(prefix="holdfast-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -51,14 +59,20 @@ def count_partitions(stored: DataFrame) -> int:
     return stored.rdd.getNumPartitions()
 
 
+def _holds_only_output(folder: "Location") -> bool:
+    def is_output(name: str) -> bool:
+        if _PARTITION_NAME.match(name):
+            return _holds_only_output(folder / name)
+        return bool(_OUTPUT_NAME.match(name))
+
+    return not folder.is_file() and all(map(is_output, folder.child_names()))
+
+
 def replace_output(
     frame: DataFrame, path: str, file_format: str, partition_by: str | None, **options: str
 ) -> None:
     """Write a frame in place of earlier Spark output. A path that holds other things is refused."""
-    target = Location(frame.sparkSession, path)
-    if target.is_file() or not (
-        (target / "_SUCCESS").exists() or all(map(_OUTPUT_NAME.match, target.child_names()))
-    ):
+    if not _holds_only_output(Location(frame.sparkSession, path)):
         raise FileExistsError(f"{path} holds files that no job wrote; choose another output path")
     writer = frame.write.options(**options, partitionOverwriteMode="static")
     writer.save(path, file_format, mode="overwrite", partitionBy=partition_by)
@@ -81,6 +95,11 @@ class Location:
         """The absolute path with its scheme, for libraries that know no default file system."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """``uri`` under the scheme by which Arrow's file systems know the store."""
+        return re.sub("^s3[an]:", "s3:", self.uri)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -107,7 +126,7 @@ class Location:
 
     def count_matches(self, pattern: str) -> int:
         """How many names in this folder match a glob pattern."""
-        return len(self._fs.globStatus((self / pattern)._path))
+        return len(self._fs.globStatus((self / pattern)._path) or ())
 
     def starts_with(self, signature: bytes) -> bool:
         with closing(self._fs.open(self._path)) as stream:

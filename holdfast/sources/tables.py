@@ -1,7 +1,9 @@
 """Reading tables under their declared schemas, so that no pass is spent on inference."""
 
 import logging
+import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from holdfast import schema
 from holdfast.session import batched_listing
-from holdfast.sources.csv_files import has_line_breaks, read_csv
-from holdfast.sources.storage import Location, count_partitions, replace_output
+from holdfast.sources.csv_files import read_csv, read_csv_by_header
+from holdfast.sources.storage import HIDDEN_PREFIXES, Location, count_partitions, replace_output
 
 log = logging.getLogger(__name__)
 
@@ -53,27 +55,33 @@ def file_format(spark: SparkSession, path: str) -> str:
     return "parquet" if is_parquet else "csv"
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """All Parquet files of a tree. Folders ``name=value`` are columns if all files share them."""
+    root = Location(spark, path)
+    folders = next(root.data_files()).path.removeprefix(root.path).split("/")[1:-1]
     with batched_listing(spark):
-        return spark.read.parquet(path)
+        whole_tree = spark.read.parquet(path, recursiveFileLookup=True)
+        if not (folders and all("=" in name for name in folders)):
+            return whole_tree
+        # What is left of each file's path without its name and the values of its folders.
+        layouts = {re.sub(r"=[^/]*|[^/]*$", "", file) for file in whole_tree.inputFiles()}
+        return spark.read.parquet(path) if len(layouts) == 1 else whole_tree
 
 
-def read_files(
-    spark: SparkSession, path: str, declared: StructType, **csv_options: bool
-) -> DataFrame:
-    """All Parquet or all CSV files at or below a path as one table with the declared columns."""
+def read_files(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """All Parquet files, or all CSV files of these jobs, in a tree, with the declared columns."""
     if file_format(spark, path) == "csv":
-        return read_csv(spark, path, declared, subfolders=True, **csv_options)
+        return read_csv(spark, path, declared, keep_empty_text=True)
     # Imposing the schema on the scan would turn an absent column into nulls without a word.
-    stored = _read_parquet(spark, path)
+    stored = read_parquet(spark, path)
     require_columns(stored, declared.names, path)
     return stored.to(declared)
 
 
 def read_input(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """A table or CSV from another system. Large CSV files are split wherever that is safe."""
-    line_breaks = file_format(spark, path) == "csv" and has_line_breaks(spark, path)
-    return read_files(spark, path, declared, line_breaks=line_breaks)
+    """A table or CSV from another system, whose columns are found by name."""
+    is_csv = file_format(spark, path) == "csv"
+    return (read_csv_by_header if is_csv else read_files)(spark, path, declared)
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -81,17 +89,16 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return read_input(spark, path, schema.EXTRACT_SCHEMA)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records to score: CSV under ``RECORD_SCHEMA``, or a table with whatever columns it has."""
-    if file_format(spark, path) == "csv":
-        return read_input(spark, path, schema.RECORD_SCHEMA)
-    return _read_parquet(spark, path)
-
-
 def read_output(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """What a job has written to a path. If it has written nothing yet, a table without rows."""
+    """What jobs have written at or below a path. If nothing yet, a table without rows."""
+    root = Location(spark, path)
+    if root.count_matches("*/_spark_metadata"):
+        # Spark heeds a stream's commit log only when it reads that stream's own folder.
+        names = [name for name in root.child_names() if not name.startswith(HIDDEN_PREFIXES)]
+        parts = [read_output(spark, f"{root.path}/{name}", declared) for name in names]
+        return reduce(DataFrame.union, parts, small_frame(spark, [], declared))
     try:
-        return read_files(spark, path, declared, keep_empty_text=True)
+        return read_files(spark, path, declared)
     except FileNotFoundError:
         log.info("no output at %s yet", path)
         return small_frame(spark, [], declared)

@@ -1,7 +1,5 @@
 """Live views that follow the scored output. Their state survives a restart in the checkpoint."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.history import current_risk
@@ -10,6 +8,7 @@ from holdfast.schema import SCORED_SCHEMA
 from holdfast.sources.landing import stream_table
 from holdfast.sources.tables import small_frame
 from holdfast.streaming import sinks
+from holdfast.streaming.board import update_board
 from holdfast.streaming.runner import LIVE, Pace, run_queries
 
 
@@ -43,11 +42,17 @@ def keep_risk_board(
 ) -> None:
     """Keep a board of the customers whose latest score puts them most at risk.
 
-    Any customer may move up when those on the board drop off, so all latest scores are state.
+    Any customer may move up when those on the board drop off, so all latest scores are state. A
+    micro-batch passes on only the customers that it touched.
     """
+
+    def publish(changed: DataFrame, batch_no: int) -> None:
+        board = update_board(changed, f"{checkpoint_path}/ranking", top_rows)
+        sinks.publish_view(board, output_path, batch_no)
+
     scored = stream_table(spark, input_path, SCORED_SCHEMA, input_format, pace.files_per_trigger)
-    writer = sinks.to_live_view(current_risk(scored), output_path, partial(risk_board, k=top_rows))
-    run_queries(spark, {"risk_board": writer}, checkpoint_path, pace)
+    writer = current_risk(scored).writeStream.outputMode("update").foreachBatch(publish)
+    run_queries(spark, {"risk_ranking": writer}, checkpoint_path, pace)
 
 
 def read_hourly_tiers(spark: SparkSession, path: str) -> DataFrame:

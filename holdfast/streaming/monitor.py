@@ -3,10 +3,13 @@
 import json
 import logging
 import threading
+import time
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import UTC, datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import (
@@ -17,6 +20,7 @@ from pyspark.sql.streaming.listener import (
     StreamingQueryListener,
 )
 
+from holdfast import console
 from holdfast.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -28,12 +32,44 @@ EVENT_SCHEMA = (
     "n_input_rows long, rows_per_second double, trigger_ms long, error_text string"
 )
 
+# Triggers are gathered into one file until there are so many, or the oldest has waited so long.
+EVENTS_PER_FILE = 1000
+MAX_EVENT_DELAY_SECONDS = 900
+
+_RECORDS, _PREVIEW = "records", "preview"
+
+
+def count_as_input(records: DataFrame) -> DataFrame:
+    """Have the monitor report these rows as the input, where the source's rows are whole files."""
+    return records.observe(_RECORDS, F.count(F.lit(1)).alias("n_rows"))
+
+
+def with_preview(stream: DataFrame) -> DataFrame:
+    """Have the monitor print the first rows of each micro-batch once it is committed.
+
+    Spark's console sink would be a second query that gathers the whole micro-batch in one process.
+    Here a few tasks each put a few rows aside as they pass on their way to the real sink.
+    """
+    rows = console.PREVIEW_ROWS
+
+    @F.arrow_udf("boolean")
+    def is_early(task_numbers: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        n_passed = 0
+        for batch in task_numbers:
+            yield pa.array((batch.to_numpy() < rows) & (np.arange(len(batch)) < rows - n_passed))
+            n_passed += len(batch)
+
+    row = F.to_json(F.struct(*stream.columns), {"ignoreNullFields": "false"})
+    early_rows = F.array_join(F.slice(F.collect_list(F.when(F.col("_early"), row)), 1, rows), ",")
+    marked = stream.withColumn("_early", is_early(F.spark_partition_id()))
+    return marked.observe(_PREVIEW, early_rows.alias("rows")).drop("_early")
+
 
 class StreamMonitor(StreamingQueryListener):
     """Logs the start, every trigger and the end of the named queries.
 
-    With ``event_path`` each event also becomes a JSON file there, so the record outlives the
-    process and takes none of its memory. Register the monitor before the queries start.
+    With ``event_path`` the events also go to JSON files there: starts and ends at once, triggers
+    many at a time. Register the monitor before the queries start.
     """
 
     def __init__(
@@ -43,6 +79,8 @@ class StreamMonitor(StreamingQueryListener):
         self._names_by_run: dict[uuid.UUID, str] = {}
         self._ended = {name: threading.Event() for name in query_names}
         self._found_files: dict[uuid.UUID, bool] = {}
+        self._unwritten: list[str] = []
+        self._written_at = time.monotonic()
 
     @property
     def all_idle(self) -> bool:
@@ -63,14 +101,20 @@ class StreamMonitor(StreamingQueryListener):
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
         self._found_files[progress.runId] = "addBatch" in progress.durationMs
+        observed = progress.observedMetrics if progress.runId in self._names_by_run else {}
+        n_rows = observed[_RECORDS].n_rows if _RECORDS in observed else progress.numInputRows
+        if _PREVIEW in observed and observed[_PREVIEW].rows:
+            rows = json.loads(f"[{observed[_PREVIEW].rows}]")
+            console.show_rows(f"Micro-batch {progress.batchId}", rows)
+        trigger_ms = progress.durationMs.get("triggerExecution", 0)
         self._record(
             progress.runId,
-            PROGRESS if progress.numInputRows else IDLE,
+            PROGRESS if n_rows else IDLE,
             progress.timestamp,
             batch_no=progress.batchId,
-            n_input_rows=progress.numInputRows,
-            rows_per_second=round(progress.processedRowsPerSecond, 1),
-            trigger_ms=progress.durationMs.get("triggerExecution", 0),
+            n_input_rows=n_rows,
+            rows_per_second=round(1000 * n_rows / max(trigger_ms, 1), 1),
+            trigger_ms=trigger_ms,
         )
 
     def onQueryIdle(self, event: QueryIdleEvent) -> None:
@@ -94,7 +138,11 @@ class StreamMonitor(StreamingQueryListener):
         log.info("%s %s %s", name, kind, " ".join(f"{key}={details[key]}" for key in details))
         if self._folder:
             details.update(query_name=name, run_id=str(run_id), event=kind, logged_at=logged_at)
-            (self._folder / f"{uuid.uuid4().hex}.json").create_text(json.dumps(details))
+            self._unwritten.append(json.dumps(details))
+            overdue = time.monotonic() - self._written_at > MAX_EVENT_DELAY_SECONDS
+            if kind in (STARTED, TERMINATED) or overdue or len(self._unwritten) >= EVENTS_PER_FILE:
+                (self._folder / f"{uuid.uuid4().hex}.json").create_text("\n".join(self._unwritten))
+                self._unwritten, self._written_at = [], time.monotonic()
 
 
 def read_events(spark: SparkSession, event_path: str) -> DataFrame:

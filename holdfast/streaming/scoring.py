@@ -4,32 +4,46 @@ The jobs load their model before they touch the stream, so a missing model fails
 hold no state apart from alerts, and may resume from their checkpoint with a newer model.
 """
 
-from functools import partial
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.functions.risk import DEFAULT_TIERS, TierLimits, is_high_risk
 from holdfast.functions.times import utc_date
 from holdfast.models.scoring import score_records
 from holdfast.models.store import load_model
 from holdfast.operators.cleaning import clean_records
-from holdfast.operators.deliveries import parse_lines
+from holdfast.operators.deliveries import parse_files
 from holdfast.operators.history import is_known_customer
-from holdfast.schema import FEED_SCHEMA, RECORD_SCHEMA
-from holdfast.sources.landing import stream_csv_lines, stream_table
+from holdfast.schema import ALERT_SCHEMA, FEED_SCHEMA, RECORD_SCHEMA
+from holdfast.sources.landing import report_skipped_folders, stream_deliveries, stream_table
 from holdfast.streaming import sinks
+from holdfast.streaming.monitor import count_as_input, with_preview
 from holdfast.streaming.runner import LIVE, Pace, run_queries
 
-FILE_QUERY, CONSOLE_QUERY = "file_sink", "console_sink"
+FILE_QUERY = "file_sink"
 
 
-def stream_records(spark: SparkSession, path: str, input_format: str, pace: Pace) -> DataFrame:
-    """Raw CSV deliveries under ``RECORD_SCHEMA``, or the Parquet feed under ``FEED_SCHEMA``."""
-    if input_format == "csv":
-        lines = stream_csv_lines(spark, path, pace.files_per_trigger)
-        return parse_lines(lines, RECORD_SCHEMA).select(*RECORD_SCHEMA.names)
-    return stream_table(spark, path, FEED_SCHEMA, input_format, pace.files_per_trigger)
+def stream_records(
+    spark: SparkSession,
+    path: str,
+    checkpoint_path: str,
+    input_format: str,
+    pace: Pace,
+    finished_path: str | None = None,
+) -> DataFrame:
+    """Raw CSV deliveries under ``RECORD_SCHEMA``, or the Parquet feed under ``FEED_SCHEMA``.
+
+    What a stream of deliveries leaves out is recorded beside its checkpoint: the hidden folders
+    that are there at its start in ``skipped_folders``, and torn archives in ``quarantine``.
+    """
+    n_files = pace.files_per_trigger
+    if input_format != "csv":
+        return stream_table(spark, path, FEED_SCHEMA, input_format, n_files, finished_path)
+    files = stream_deliveries(spark, path, f"{checkpoint_path}/quarantine", n_files, finished_path)
+    report_skipped_folders(spark, path, f"{checkpoint_path}/skipped_folders")
+    return count_as_input(parse_files(files).select(*RECORD_SCHEMA.names))
 
 
 def clean_stream(
@@ -42,7 +56,7 @@ def clean_stream(
     pace: Pace = LIVE,
 ) -> None:
     """Fill the gaps in arriving records and append them to a Parquet table."""
-    cleaned = clean_records(stream_records(spark, input_path, input_format, pace))
+    cleaned = clean_records(stream_records(spark, input_path, checkpoint_path, input_format, pace))
     writer = sinks.to_files(cleaned, output_path, "parquet")
     run_queries(spark, {"clean_records": writer}, checkpoint_path, pace)
 
@@ -62,20 +76,23 @@ def score_stream(
     fill_with_medians: bool = False,
     console: bool = True,
     event_path: str | None = None,
+    finished_path: str | None = None,
 ) -> None:
-    """Score arriving records exactly once into files, and preview them on the console."""
-    score = partial(
-        score_records,
-        deployment=load_model(spark, model_path),
+    """Score arriving records exactly once into files, and preview what was written on the console.
+
+    With ``finished_path``, Spark moves input files there once they are scored, which keeps the
+    listing of a long-lived folder short.
+    """
+    deployment = load_model(spark, model_path)
+    scored = score_records(
+        stream_records(spark, input_path, checkpoint_path, input_format, pace, finished_path),
+        deployment,
         tiers=tiers,
         extra_columns=extra_columns,
         fill_with_medians=fill_with_medians,
     )
-    records = stream_records(spark, input_path, input_format, pace)
-    writers = {FILE_QUERY: sinks.to_files(score(records), output_path, output_format)}
-    if console:
-        writers[CONSOLE_QUERY] = sinks.to_console(records, score)
-    run_queries(spark, writers, checkpoint_path, pace, event_path)
+    writer = sinks.to_files(with_preview(scored) if console else scored, output_path, output_format)
+    run_queries(spark, {FILE_QUERY: writer}, checkpoint_path, pace, event_path)
 
 
 def score_to_archive_and_table(
@@ -92,7 +109,7 @@ def score_to_archive_and_table(
 ) -> None:
     """Score arriving records once, and deliver them to a CSV archive and a Parquet table."""
     deployment = load_model(spark, model_path)
-    records = stream_records(spark, input_path, input_format, pace)
+    records = stream_records(spark, input_path, checkpoint_path, input_format, pace)
     scored = score_records(records, deployment, tiers=tiers)
     writer = sinks.to_batch_folders(scored, {archive_path: "csv", table_path: "parquet"})
     run_queries(spark, {"dual_sink": writer}, checkpoint_path, pace)
@@ -110,19 +127,22 @@ def raise_alerts(
 ) -> None:
     """Append one alert per customer and export day with a high-risk record in the Parquet feed.
 
-    There is no watermark, because a record counts however late it is. Spark's de-duplication
-    would send all records of a busy customer to one task; an aggregate merges them before the
-    shuffle. A key is new if all its records so far share one micro-batch's processing time.
+    There is no watermark, because a record counts however late it is. Each task drops its own
+    repeats first, so the records of a busy customer do not all meet in one.
     """
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
     deployment = load_model(spark, model_path)
-    records = stream_records(spark, input_path, "parquet", pace)
+    records = stream_records(spark, input_path, checkpoint_path, "parquet", pace)
     alerts = (
         score_records(records, deployment, tiers=tiers, extra_columns=["exported_at"])
         .where(is_known_customer() & is_high_risk())
-        .groupBy("customer_id", utc_date("exported_at").alias("alert_date"))
-        .agg((F.min("processed_at") == F.max("processed_at")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        .select("customer_id", utc_date("exported_at").alias("alert_date"))
+        .mapInArrow(without_repeats, ALERT_SCHEMA)
+        .dropDuplicates()
     )
-    writer = sinks.to_batch_folders(alerts, {output_path: "parquet"}).outputMode("update")
+    writer = sinks.to_batch_folders(alerts, {output_path: "parquet"})
     run_queries(spark, {"alerts": writer}, checkpoint_path, pace)

@@ -1,16 +1,13 @@
 """Where streams go. Every sink here is safe against the replay of a micro-batch."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast import console
 from holdfast.sources.csv_files import WRITE_OPTIONS
 from holdfast.sources.snapshots import SnapshotFolder
 
-Transform = Callable[[DataFrame], DataFrame]
-
 _VIEW = "view"
 
 
@@ -43,34 +40,17 @@ def to_batch_folders(stream: DataFrame, formats_by_path: Mapping[str, str]) -> D
     return stream.writeStream.foreachBatch(write)
 
 
-def to_console(stream: DataFrame, prepare: Transform) -> DataStreamWriter:
-    """Print the first rows of each micro-batch, running ``prepare`` on those rows only.
-
-    Spark's console sink would gather the whole micro-batch in one process to print 20 rows. This
-    one stops reading early, so its progress events count only the rows that it looked at.
-    """
-
-    def preview(batch: DataFrame, batch_no: int) -> None:
-        # Left in the plan, the limit would be moved behind ``prepare``.
-        first_rows = batch.sparkSession.createDataFrame(batch.limit(console.PREVIEW_ROWS).toArrow())
-        console.show(f"Micro-batch {batch_no}", prepare(first_rows.coalesce(1)))
-
-    return stream.writeStream.foreachBatch(preview)
-
-
-def to_live_view(
-    aggregate: DataFrame, path: str, prepare: Transform = lambda state: state
-) -> DataStreamWriter:
-    """After each micro-batch, publish what ``prepare`` makes of an aggregate's whole state."""
-    folder = SnapshotFolder(aggregate.sparkSession, path)
+def publish_view(view: DataFrame, path: str, batch_no: int) -> None:
+    SnapshotFolder(view.sparkSession, path).publish({_VIEW: view}, batch_no=batch_no)
 
-    def publish(state: DataFrame, batch_no: int) -> None:
-        folder.publish({_VIEW: prepare(state)}, batch_no=batch_no)
 
-    return aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+def to_live_view(aggregate: DataFrame, path: str) -> DataStreamWriter:
+    """After each micro-batch, publish the whole state of an aggregate with few rows."""
+    writer = aggregate.writeStream.outputMode("complete")
+    return writer.foreachBatch(lambda state, batch_no: publish_view(state, path, batch_no))
 
 
 def read_live_view(spark: SparkSession, path: str) -> DataFrame | None:
-    """What ``to_live_view`` published last, if anything."""
+    """The view that was published last, if anything."""
     snapshot = SnapshotFolder(spark, path).latest()
     return snapshot.tables[_VIEW] if snapshot else None

@@ -170,6 +170,8 @@ def _landing_files(rng: random.Random) -> list[dict]:
     texts |= {
         "batch_0/_SUCCESS": "",
         "batch_1/.records.csv.tmp": f"{HEADER}\n{line()}\n",
+        "batch_2/_temporary/0/part.csv": f"{HEADER}\n{csv_line()}\n",
+        "tabs.csv": f"{HEADER}\n\t\n{csv_line()}\n \t \n",
         "empty.csv": "",
         "blank.csv": "\n  \r\n\n",
         "deep/er/crlf.txt": f"\r\n \r\n{HEADER}\r\n{line()}\r\n\r\n  \r\n{line()}",

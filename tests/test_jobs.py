@@ -12,6 +12,8 @@ from holdfast.models.trees import ForestSetting
 from holdfast.models.tuning import SearchPlan
 from holdfast.operators.splitting import is_train
 from holdfast.plans import profiling_sql, training_sql
+from holdfast.plans.exchange import unlabelled_batch_export
+from holdfast.plans.training import retrain_and_promote
 from holdfast.schema import EXTRACT_SCHEMA, RECORD_SCHEMA, SCORED_SCHEMA
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.tables import read_table, table_path
@@ -27,6 +29,7 @@ from tests.support import (
     record,
     run_sql,
     scored_row,
+    session_settings,
     subscriber,
     tuples,
     write_parquet,
@@ -77,6 +80,13 @@ def test_only_a_better_forest_is_promoted(
     assert ranking[0].model_name == load_model(spark, str(tmp_path)).name == winner
 
 
+def test_the_stored_forest_is_challenged_on_the_held_out_sample(spark, data_dir, sample_data):
+    retrained, stored = sorted(retrain_and_promote(spark, data_dir).collect())
+    assert stored.auc == pytest.approx(0.81413, abs=5e-6) and retrained.auc >= 0.78
+    assert retrained.n_test == stored.n_test == sample_data.test.count()
+    assert retrained.is_deployed == (retrained.auc > stored.auc) != stored.is_deployed
+
+
 def test_without_test_rows_nothing_is_promoted(spark, awkward_dir, tenure_model, tmp_path):
     extract, model = str(tmp_path / "extract"), str(tmp_path / "model")
     read_table(spark, awkward_dir, "subscribers").where(is_train()).write.parquet(extract)
@@ -103,6 +113,16 @@ def test_batch_scoring_reads_csv_and_replaces_its_earlier_output(spark, tenure_m
     assert (row.tenure, row.risk_tier) == (2, "HIGH RISK") and row.processed_at
 
 
+def test_a_split_csv_file_loses_only_its_header_and_blank_lines(spark, tmp_path):
+    lines = "".join(f"{csv_line(tenure=f' {n} ')}\r\n" for n in range(200))
+    for name in "a.csv", "b.csv":
+        (tmp_path / name).write_text(f"\n \n{HEADER}\n{lines}  \n\t\n")
+    small = {"files.maxPartitionBytes": "5000", "execution.arrow.maxRecordsPerBatch": "9"}
+    with session_settings(spark, {f"spark.sql.{key}": value for key, value in small.items()}):
+        tenures = column(scoring.read_records(spark, str(tmp_path)).fillna(-1), "tenure")
+    assert sorted(tenures) == sorted(2 * list(range(-1, 200)))
+
+
 def test_batch_scoring_needs_the_features_that_the_forest_tests_and_no_others(
     spark, tenure_model, data_dir, tmp_path
 ):
@@ -200,20 +220,62 @@ def test_an_older_or_failed_load_does_not_replace_the_current_risk(spark, tmp_pa
     assert tuples(table) == [("c1", instant(), 0.2, "LOW RISK", instant(days=-1), 0.8)]
 
 
-def test_deliveries_hold_every_record_once_without_its_label(spark, awkward_dir, tmp_path):
+def test_small_loads_leave_the_large_table_alone_and_few_versions(spark, tmp_path):
+    def merge(ids, day):
+        rows = [scored_row(customer_id=f"c{n}", processed_at=instant(days=day)) for n in ids]
+        return scoring.merge_current_risk(frame(spark, rows, SCORED_SCHEMA), str(tmp_path))
+
+    merge(range(500), day=0)
+    first_files = set(data_files(tmp_path))
+    for number in range(496, 504):
+        table = merge([number], day=1)
+    later_files = [str(part) for part in set(data_files(tmp_path)) - first_files]
+    assert first_files < set(data_files(tmp_path)) and spark.read.parquet(*later_files).count() < 30
+    assert len(list(tmp_path.iterdir())) <= 6
+    assert table.count() == 504
+    assert table.where(F.col("processed_at") == instant(days=1)).count() == 8
+
+
+def test_deliveries_hold_every_record_once_without_its_label(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(exchange, "DELIVERIES_PER_FOLDER", 2)
     extract = table_path(awkward_dir, "subscribers")
     exchange.export_deliveries(spark, extract, str(tmp_path))
     assert [len(csv_rows(part)) for part in data_files(tmp_path)] == [50] * 9
 
-    reread = exchange.export_deliveries(spark, extract, str(tmp_path), rows_per_delivery=200)
-    deliveries = {part.parent.name: csv_rows(part) for part in data_files(tmp_path)}
-    assert list(deliveries) == [f"batch_name=batch_000{number}" for number in range(3)]
-    assert [len(rows) for rows in deliveries.values()] == [200, 200, 50]
-    assert all(list(rows[0]) == RECORD_SCHEMA.names for rows in deliveries.values())
+    exchange.export_deliveries(spark, extract, str(tmp_path), rows_per_delivery=20)
+    assert len({part.parent for part in data_files(tmp_path)}) == 12
+    assert all(list(csv_rows(part)[0]) == RECORD_SCHEMA.names for part in data_files(tmp_path))
+    reread = exchange.read_deliveries(spark, str(tmp_path))
+    sizes = [(f"batch_{number:04d}", 20 if number < 22 else 10) for number in range(23)]
+    assert tuples(reread.groupBy("batch_name").count()) == sizes
     records = read_table(spark, awkward_dir, "subscribers").drop("churn").replace("", None)
     assert_same_table(reread.drop("batch_name"), records)
 
 
+def test_the_sample_customers_are_exported_in_full_deliveries(spark, tiny_data_dir):
+    n_rows = read_table(spark, tiny_data_dir, "subscribers").count()
+    names = column(unlabelled_batch_export(spark, tiny_data_dir), "batch_name")
+    assert sorted(names) == [f"batch_{row // 50:04d}" for row in range(n_rows)]
+
+
+def test_the_audit_lists_files_that_nothing_reads(spark, tmp_path):
+    statuses = {
+        ".a.csv.tmp": "ignored",
+        "_old/b.csv": "ignored",
+        "empty.csv": "empty",
+        "sound ü%20.csv": "ok",
+        "torn.csv.gz": "unreadable",
+    }
+    landing = tmp_path / "the landing"
+    (landing / "_old").mkdir(parents=True)
+    for name in statuses:
+        (landing / name).write_text("" if name == "empty.csv" else HEADER)
+    audit = exchange.audit_landing_folder(spark, str(landing), str(tmp_path / "output"))
+    assert dict(audit.select("file_path", "file_status").collect()) == statuses
+
+
 def test_a_landing_folder_is_audited_and_its_quarantine_replaced(spark, tmp_path):
     # Made-up deliveries, two of them corrupted on purpose.
     good, bad_line = csv_line(), csv_line(tenure="long")

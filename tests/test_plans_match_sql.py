@@ -56,6 +56,8 @@ QUERIES_AND_SQL = [
     (scoring.stored_forest_importance, scoring_sql.FEATURE_IMPORTANCE_SQL),
     (scoring.stored_forest_evaluation, scoring_sql.SEGMENT_QUALITY_SQL),
     (scoring.stored_forest_size_curve, scoring_sql.SIZE_CURVE_SQL),
+    (scoring.stored_forest_permutation_importance, scoring_sql.PERMUTATION_IMPORTANCE_SQL),
+    (scoring.portable_model_export, scoring_sql.RAW_SCORES_SQL),
     (scoring.fill_rule_skew, scoring_sql.FILL_RULE_MOVES_SQL),
     (reports.high_risk_summary, reports_sql.RISK_SUMMARY_SQL),
     (reports.high_risk_top20, reports_sql.TOP_HIGH_RISK_SQL),

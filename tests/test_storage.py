@@ -14,13 +14,15 @@ from holdfast.models.store import Deployment, load_model, save_model
 from holdfast.operators.encoding import learn_slots
 from holdfast.schema import EXTRACT_SCHEMA, NODE_SCHEMA, RECORD_SCHEMA, SCORED_SCHEMA
 from holdfast.session import session_defaults
-from holdfast.sources.csv_files import has_line_breaks, write_csv
+from holdfast.sources.csv_files import LINE_BREAKS_SETTING, write_csv
 from holdfast.sources.snapshots import SnapshotFolder
 from holdfast.sources.storage import CHECKPOINT_SETTING, Location, scratch_path, working_folder
 from holdfast.sources.tables import read_extract, read_scored
 from tests.support import (
+    HEADER,
     assert_same_table,
     column,
+    csv_line,
     frame,
     instant,
     leaf,
@@ -41,11 +43,7 @@ def failing_table(spark):
     [
         pytest.param('a ,"\\\n\r\t#\N{ZERO WIDTH NO-BREAK SPACE}', id="quotes and line breaks"),
         pytest.param("a ,\\\t#\0", id="NUL"),
-        pytest.param(
-            'a"\n\0',
-            id="NUL beside quotes and line breaks",
-            marks=pytest.mark.xfail(reason="Spark's CSV reader drops such a NUL", strict=True),
-        ),
+        pytest.param('a"\n\0', id="NUL beside quotes and line breaks"),
     ],
 )
 def test_scored_output_comes_back_from_csv_unchanged(spark, tmp_path, special):
@@ -67,14 +65,54 @@ def test_scored_output_comes_back_from_csv_unchanged(spark, tmp_path, special):
     assert_same_table(read_scored(spark, str(tmp_path / "out")), scored)
 
 
-@pytest.mark.parametrize(("text", "spans_lines"), [('say "hi", ok', False), ("two\nlines", True)])
-def test_a_csv_extract_is_split_only_if_no_value_spans_lines(spark, tmp_path, text, spans_lines):
-    extract = frame(spark, [subscriber(contract=text, tenure=n) for n in range(50)], EXTRACT_SCHEMA)
-    path = str(tmp_path / "extract")
-    write_csv(extract.coalesce(1), path)
-    assert has_line_breaks(spark, path) == spans_lines
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert_same_table(read_extract(spark, path), extract)
+def test_a_stray_quote_never_swallows_the_rows_after_it(spark, tmp_path):
+    # A made-up extract, corrupted on purpose in its eleventh record.
+    lines = [csv_line(tenure=n, contract='"open' if n == 10 else "Annual") for n in range(1000)]
+    path = tmp_path / "extract.csv"
+    path.write_text(f"{HEADER},churn\n" + "".join(f"{line},No\n" for line in lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert sorted(column(read_extract(spark, str(path)), "tenure")) == list(range(1000))
+    with session_settings(spark, {LINE_BREAKS_SETTING: "true"}):
+        with pytest.raises(Exception, match="MALFORMED_RECORD"):
+            read_extract(spark, str(path)).collect()
+
+
+def test_an_extract_is_read_by_its_header_names(spark, tmp_path):
+    rows = [subscriber(partner="No", contract='two\n"lines"', monthly_charges=math.nan)]
+    extract = frame(spark, rows, EXTRACT_SCHEMA)
+    respelt = extract.toDF(*(name.title().replace("_", "") for name in extract.columns))
+    write_csv(respelt.selectExpr("'shop' AS channel", *respelt.columns[::-1]), str(tmp_path))
+    assert_same_table(read_extract(spark, str(tmp_path)), extract)
+
+
+@pytest.mark.parametrize(
+    ("header", "problem"),
+    [(HEADER, "lacks the column churn"), (f"{HEADER},churn,TENURE", "repeats the column tenure")],
+)
+def test_a_faulty_header_is_refused(spark, tmp_path, header, problem):
+    (tmp_path / "extract.csv").write_text(header)
+    with pytest.raises(ValueError, match=problem):
+        read_extract(spark, str(tmp_path))
+
+
+def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER},churn\n{csv_line()},No\n")
+    (tmp_path / "b.csv").write_text(f"churn,{HEADER}\nNo,{csv_line()}\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_extract(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("folders", [["", "a", "a/b"], ["day=1", "day=2/a", "late"]])
+def test_scored_tables_are_read_from_all_subfolders(spark, tmp_path, folders):
+    for folder in folders:
+        write_parquet(tmp_path / folder / "rows.parquet", [scored_row()] * 2, SCORED_SCHEMA)
+    assert read_scored(spark, str(tmp_path)).count() == 6
+
+
+def test_a_declared_column_may_be_a_partition(spark, tmp_path):
+    scored = frame(spark, [scored_row(), scored_row(risk_tier="LOW RISK")], SCORED_SCHEMA)
+    scored.write.parquet(str(tmp_path / "log"), partitionBy="risk_tier")
+    assert_same_table(read_scored(spark, str(tmp_path / "log")), scored)
 
 
 def test_a_table_that_lacks_a_declared_column_is_refused(spark, tmp_path):
@@ -104,6 +142,16 @@ def test_output_never_replaces_files_that_spark_did_not_write(spark, tmp_path, n
     assert (tmp_path / name).read_text() == "keep"
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "day=0/notes.txt", "a=b.txt"])
+def test_output_never_replaces_files_put_beside_earlier_output(spark, tmp_path, name):
+    rows = spark.range(1).selectExpr("id", "id AS day")
+    write_csv(rows, str(tmp_path), partition_by="day")
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError, match="another output path"):
+        write_csv(rows, str(tmp_path), partition_by="day")
+    assert (tmp_path / name).read_text() == "keep"
+
+
 def test_output_replaces_the_remains_of_a_write_that_broke_off(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
     (tmp_path / "part-00007.csv").write_text("id\n7\n")
@@ -136,11 +184,10 @@ def test_a_failed_write_leaves_the_earlier_snapshot_in_force(spark, tmp_path):
     assert folder.latest().tables["ids"].count() == 3
 
 
-def test_a_writer_retires_only_the_versions_that_it_published(spark, tmp_path):
-    SnapshotFolder(spark, str(tmp_path)).publish({})
-    later_run = SnapshotFolder(spark, str(tmp_path), keep=2)
+def test_a_process_retires_only_the_versions_that_it_published(spark, tmp_path):
+    (tmp_path / "v00000001").mkdir()
     for _ in range(4):
-        later_run.publish({})
+        SnapshotFolder(spark, str(tmp_path), keep=2).publish({})
     assert sorted(int(version.name[1:]) for version in Path(tmp_path).iterdir()) == [1, 4, 5]
 
 
