@@ -75,7 +75,8 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             lists = batch["token_ids"]
             bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
             content = codec_for(vocabulary).decode(lists.flatten().fill_null(-1).to_numpy(), bounds)
-            parts = zip(*map(_split_characters, content.to_pylist()))
-            yield dict(zip(("head", "text", "tail"), parts), doc_id=batch["doc_id"], content=content)
+            heads, texts, tails = zip(*map(_split_characters, content.to_pylist()))
+            parts = {"text": texts, "head": heads, "tail": tails}
+            yield {"doc_id": batch["doc_id"], "content": content} | parts
 
     return map_batches(encoded.select(doc_id(), "token_ids"), decode, _DECODED)

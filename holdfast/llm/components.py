@@ -40,7 +40,7 @@ def connected_components(
     """``node`` and ``component``, one of its nodes, for the ends ``left`` and ``right`` of links.
 
     A large graph is contracted first: each node merges into whichever of itself and its neighbours
-    has the lowest hash. That shrinks any graph, even a long chain, by a constant factor per round
+    has the lowest hash. That shrinks any graph, even a long chain, by a constant factor per pass
     on average, and a node with very many links is reduced before it is shuffled.
     """
     links = store(links.where(F.col("left") != F.col("right")))

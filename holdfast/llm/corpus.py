@@ -12,6 +12,9 @@ WHITESPACE = r"\x20\x09-\x0D"
 KEY = "row_key"
 KEY_FIELD = f"{KEY} struct<doc_id: long, text_tag: long>"
 
+# However often a row repeats, no array of its repeats grows longer than this.
+_RUN_ROWS = 2**16
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -62,16 +65,19 @@ def with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
 
 def one_row_per_repeat(verdicts: DataFrame, stays: Column) -> DataFrame:
     """Turn a row per key, with ``n_rows``, into a row per input row. At most one is ``kept``."""
-    repeats = verdicts.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
+    runs = verdicts.withColumn("run", F.explode(F.sequence(F.lit(1), "n_rows", F.lit(_RUN_ROWS))))
+    run_end = F.least(F.col("run") + (_RUN_ROWS - 1), "n_rows")
+    repeats = runs.withColumn("repeat", F.explode(F.sequence("run", run_end)))
     return repeats.withColumn("kept", stays & (F.col("repeat") == 1))
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are ``kept`` by verdicts from ``one_row_per_repeat``."""
+    name = spare_name(docs, KEY)
     losses = store(
         verdicts.where(F.col("repeat") == 1)
         .where(~F.col("kept") | (F.col("n_rows") > 1))
-        .select(F.col(KEY).alias(name := spare_name(docs, KEY)), "kept")
+        .select(F.col(KEY).alias(name), "kept")
     )
     same_row = row_key() == F.col(name)
     kept = docs.join(broadcast_if_small(losses.select(name)), same_row, "left_anti")

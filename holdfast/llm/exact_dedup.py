@@ -1,11 +1,11 @@
 """Exact duplicates, found by composable polynomial fingerprints and confirmed byte by byte.
 
-A text's fingerprint is its length and, for each of a few primes, the sum of ``byte * base ** place``
+A text's fingerprint is its length and, modulo a few primes, the sum of ``byte * base ** place``
 over its UTF-8 bytes. A chunk's own sum only has to be multiplied by ``base ** offset`` to take its
 place in that, so the chunks of a huge document are hashed by different tasks and then added up.
 
 Documents with one fingerprint are compared with their group's leader a chunk at a time. Those that
-differ form groups of their own in a further round, so a collision costs time but no correctness.
+differ form groups of their own in a further pass, so a collision costs time but no correctness.
 """
 
 from collections.abc import Callable, Iterator
@@ -128,9 +128,13 @@ def fingerprint_texts(
 
 def _group(prints: DataFrame) -> DataFrame:
     """Add the ``leader``, ``n_members`` and ``group_size`` of each key's fingerprint."""
-    totals = {"leader": (F.max, KEY), "n_members": (F.sum, F.lit(1))}
-    totals["group_size"] = (F.sum, "n_rows")
-    return with_group_totals(prints.select(KEY, "fingerprint", "n_rows"), "fingerprint", KEY, totals)
+    totals = {
+        "leader": (F.max, KEY),
+        "n_members": (F.sum, F.lit(1)),
+        "group_size": (F.sum, "n_rows"),
+    }
+    members = prints.select(KEY, "fingerprint", "n_rows")
+    return with_group_totals(members, "fingerprint", KEY, totals)
 
 
 def _compare_with_leaders(batches: Batches) -> Iterator[Columns]:

@@ -194,7 +194,7 @@ def _share(hits: float, misses: float, belief: float) -> float:
 
 
 def _improve(model: LabelModel, patterns: Mapping[tuple[int, ...], int]) -> LabelModel:
-    """One round: share out each pattern's documents between the classes, then count again."""
+    """One step: share out each pattern's documents between the classes, then count again."""
     evidence = model.evidence()
     on_good = [dict.fromkeys(weights, 0.0) for weights in evidence]
     on_bad = [dict.fromkeys(weights, 0.0) for weights in evidence]
@@ -214,7 +214,7 @@ def _improve(model: LabelModel, patterns: Mapping[tuple[int, ...], int]) -> Labe
 
 
 def fit_label_model(
-    voted: DataFrame, n_rules: int, max_rounds: int = 200, tolerance: float = 1e-7
+    voted: DataFrame, n_rules: int, max_steps: int = 200, tolerance: float = 1e-7
 ) -> LabelModel:
     """Estimate the rules' accuracies from the ``votes`` of all rows, in one pass over them."""
     if not 1 <= n_rules <= MAX_RULES:
@@ -222,7 +222,7 @@ def fit_label_model(
     counted = voted.groupBy("votes").count().collect()
     patterns = {tuple(votes): n_docs for votes, n_docs in sorted(counted)}
     model = LabelModel(_FIRST_GOOD_SHARE, (_FIRST_ON_GOOD,) * n_rules, (_FIRST_ON_BAD,) * n_rules)
-    for _ in range(max_rounds):
+    for _ in range(max_steps):
         before = (model.good_share, *model.accuracy_on_good, *model.accuracy_on_bad)
         model = _improve(model, patterns)
         after = (model.good_share, *model.accuracy_on_good, *model.accuracy_on_bad)

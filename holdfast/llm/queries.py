@@ -50,7 +50,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumn("votes", F.array_join(F.col("votes").cast("array<string>"), " "))
 
 
-def sequence_digests(docs: DataFrame) -> DataFrame:
+def training_sequences(docs: DataFrame) -> DataFrame:
     """Sequences of up to 2,048 tokens with the checksum of their ``ids``.
 
     A piece fills its sequence alone, so its ``offset`` there is 0.
@@ -70,7 +70,7 @@ def sequence_digests(docs: DataFrame) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which piece of which document each training sequence holds."""
-    return sequence_digests(read_documents(spark, data_dir)).drop("ids")
+    return training_sequences(read_documents(spark, data_dir)).drop("ids")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

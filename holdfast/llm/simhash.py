@@ -130,16 +130,17 @@ def _bounded_buckets(prints: DataFrame, settings: SimHash) -> DataFrame:
     vary within it: shared out among ``max_distance + 1`` masks, one holds no difference of a pair.
     """
     masks = block_masks(prints.count(), settings.max_distance)
-    entries = prints.withColumns({"bucket": F.lit(0), "pivot_table": _pivot_table(settings.n_pivots)})
-    entries = _into_buckets(entries, F.array(*map(_long, masks)))
+    entries = prints.withColumn("pivot_table", _pivot_table(settings.n_pivots))
+    entries = _into_buckets(entries.withColumn("bucket", F.lit(0)), F.array(*map(_long, masks)))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    finer_masks = _deal_bits(F.col("varying"), settings.max_distance + 1)
     settled = []
     while True:
         crowded = store(
             entries.groupBy("bucket")
             .agg(F.count("*").alias("size"), varying.alias("varying"))
             .where(F.col("size") > settings.max_bucket)
-            .select("bucket", _deal_bits(F.col("varying"), settings.max_distance + 1).alias("masks"))
+            .select("bucket", finer_masks.alias("masks"))
         )
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, entries)
@@ -175,7 +176,7 @@ def _link_buckets(batches: Batches, max_distance: int) -> Iterator[Columns]:
 
 
 def link_fingerprints(prints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Links (``left``, ``right``) that connect what the near pairs of stored, distinct values do."""
+    """Links (``left``, ``right``) that connect stored, distinct values as their near pairs do."""
     entries = (
         _bounded_buckets(prints.select("fingerprint"), settings)
         .repartition("bucket")

@@ -29,7 +29,7 @@ TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(),
 def by_ranks():
     lines = map(bytes.split, vocabulary_path(RANK_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,8 @@ def greedy_pieces(doc_id, ids, max_length):
     start = 0
     while start < len(ids):
         length = min(max_length, 1 << (len(ids) - start).bit_length() - 1)
-        yield doc_id, start, length, len(ids), np.array(ids[start : start + length], "<u4").tobytes()
+        piece = np.array(ids[start : start + length], "<u4")
+        yield doc_id, start, length, len(ids), piece.tobytes()
         start += length
 
 

@@ -20,9 +20,8 @@ def base_counts(doc_id, text):
     lines = [line for line in (text or "").split("\n") if word.search(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     uses = Counter(windows)
-    repeated = {
-        start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(8)
-    }
+    starts = [start for start, window in enumerate(windows) if uses[window] > 1]
+    repeated = {start + step for start in starts for step in range(8)}
     return (
         doc_id,
         len(words),

@@ -14,7 +14,11 @@ from tests.llm.samples import bag, corpus, odd_documents, sample_documents
 HEX, ACCESS, OPAQUE = "0123456789abcdef77", "AKIA" + "B2C3D4E5F6G7H8", "aB3dE5gH7jK9mN1pQ2sT4vW6yZ8"
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-BASE_KINDS = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+BASE_KINDS = [
+    ("assign", ASSIGN, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 
 def base_result(doc_id, text):

@@ -86,7 +86,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
 
 def test_chains_and_stars_are_contracted_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(shuffles, "MAX_BROADCAST_BYTES", 0)
-    links = [*pairwise(range(60)), *((-1, leaf) for leaf in range(100, 300)), (400, 401), (401, 400)]
+    star = [(-1, leaf) for leaf in range(100, 300)]
+    links = [*pairwise(range(60)), *star, (400, 401), (401, 400)]
     table = small_frame(spark, links, "left long, right long")
     labels = connected_components(table, max_task_links=20).collect()
     assert groups_of(labels) == groups_of(links)

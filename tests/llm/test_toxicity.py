@@ -55,10 +55,11 @@ def test_without_anything_to_learn_nothing_is_toxic(spark, given):
 
 
 def test_held_out_sample_documents_are_judged_rightly(spark, data_root):
-    docs, given = read_documents(spark, f"{data_root}/sf0.1"), read_labels(spark, f"{data_root}/sf0.1")
+    docs, given = (read(spark, f"{data_root}/sf0.1") for read in (read_documents, read_labels))
     model = fit_toxicity_model(docs, given.where("doc_id % 4 > 0"))
     held_out = docs.where("doc_id % 4 = 0").join(given, "doc_id")
-    judged = score_toxicity(held_out, model).join(given.toDF("doc_id", "quality", "label"), "doc_id")
+    truth = given.withColumnRenamed("toxic", "label")
+    judged = score_toxicity(held_out, model).join(truth, "doc_id")
     outcomes = bag(judged, "label", "toxic")
     assert model.grades == (0, 1, 2)
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
