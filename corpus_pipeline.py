@@ -7,7 +7,7 @@ return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm.exact_dedup import drop_exact_duplicates
-from holdfast.llm.queries import read_documents, read_labels, sequence_digests
+from holdfast.llm.queries import read_documents, read_labels, training_sequences
 from holdfast.llm.secret_scan import redact_secrets
 from holdfast.llm.shuffles import store
 from holdfast.llm.simhash import SimHash, drop_near_duplicates
@@ -36,7 +36,7 @@ def without_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def as_training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row's tokens into sequences whose lengths are powers of two, up to 2,048."""
-    return sequence_digests(docs)
+    return training_sequences(docs)
 
 
 STAGES = [
