@@ -5,17 +5,18 @@ ids are then the same wherever it stands, so the ``tokenizers`` library is asked
 only once, which is several times faster than handing it whole texts.
 """
 
-import os
+import re
 import string
+import struct
 from functools import cached_property, lru_cache
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from holdfast.llm.batches import binary_rows, bounds_of, flat_bytes
-from holdfast.llm.vocabulary import Vocabulary, unspell
+from holdfast.llm.vocabulary import Vocabulary, spell, unspell
 
 ID_TYPE = np.dtype("<u4")
 
@@ -26,6 +27,9 @@ _MAX_KNOWN_WORD_BYTES = 32
 # The last byte but one of every non-ASCII white space character in UTF-8.
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
+# Such a word is a single match of the split pattern.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]*")
+
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -43,13 +47,13 @@ def _cuts_by_byte_pair(special_tokens: list[bytes]) -> np.ndarray:
 
 class Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._size = vocabulary.size
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         added = self._tokenizer.get_added_tokens_decoder()
         self._special = {token_id: token.content.encode() for token_id, token in added.items()}
         self._cuts = _cuts_by_byte_pair(list(self._special.values()))
+        self._merge = self._tokenizer.model.tokenize
+        self._latin_is_plain = not any(_LATIN_WORD.fullmatch(t.content) for t in added.values())
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -102,15 +106,19 @@ class Codec:
         # The words met last are the rarest, so they are the ones to make room.
         for _ in range(min(len(self._known), len(self._known) + len(new) - _MAX_KNOWN_WORDS)):
             self._known.popitem()
-        for indexes in batched(new, 1024):
-            texts = [words[index].decode() for index in indexes]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(indexes, encodings):
-                packed[index] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[index]) <= _MAX_KNOWN_WORD_BYTES:
-                    self._known[words[index]] = packed[index]
+        for index in new:
+            ids = self._word_ids(words[index])
+            packed[index] = struct.pack(f"<{len(ids)}I", *ids)
+            if len(words[index]) <= _MAX_KNOWN_WORD_BYTES:
+                self._known[words[index]] = packed[index]
         return pa.array(packed, pa.large_binary())
 
+    def _word_ids(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if self._latin_is_plain and _LATIN_WORD.fullmatch(text):
+            return [token.id for token in self._merge(spell(word))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 @lru_cache(maxsize=1)
 def codec_for(vocabulary: Vocabulary) -> Codec:
