@@ -5,7 +5,7 @@ documents. It then is a plain column expression, so scoring needs neither a shuf
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,19 +22,30 @@ _STEM_LENGTH = 4
 _MAX_TERM_LENGTH = 100
 
 
-def terms_of(text: Column) -> Column:
-    """The distinct lower-case words of a text, and with repeats their stems, as ``stem*``."""
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
 
-    def with_stems(words: Column) -> Column:
-        longer = F.filter(words, lambda word: F.length(word) > _STEM_LENGTH)
+
+def _terms(words: Column) -> Column:
+    """The distinct words, and the beginnings of the longer ones as ``stem*``."""
+
+    def with_stems(distinct: Column) -> Column:
+        longer = F.filter(distinct, lambda word: F.length(word) > _STEM_LENGTH)
         stems = F.transform(longer, lambda word: F.concat(word.substr(1, _STEM_LENGTH), F.lit("*")))
-        return F.concat(words, stems)
+        return F.concat(distinct, F.array_distinct(stems))
+
+    return bind(F.array_distinct(words), with_stems)
+
 
-    return bind(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")), with_stems)
+def _among(terms: Column, known: Collection[str]) -> Column:
+    return F.sort_array(F.filter(terms, lambda term: term.isin(list(known))))
 
 
-def _known_terms(terms: Column, known: Sequence[str]) -> Column:
-    return F.sort_array(F.array_distinct(F.filter(terms, lambda term: term.isin(list(known)))))
+def _known_terms(text: Column, known: Collection[str]) -> Column:
+    """Most words begin unlike any known term, and are dismissed with one lookup."""
+    beginnings = sorted({term[:_STEM_LENGTH] for term in known})
+    words = F.filter(_words(text), lambda word: word.substr(1, _STEM_LENGTH).isin(beginnings))
+    return _among(_terms(words), known)
 
 
 @dataclass(frozen=True)
@@ -51,7 +62,7 @@ class ToxicityModel:
             F.lit(list(self.weights)).cast("array<string>"),
             F.lit(list(self.weights.values())).cast("array<double>"),
         )
-        terms = _known_terms(terms_of(text), list(self.weights))
+        terms = _known_terms(text, self.weights)
         return bind(
             F.aggregate(terms, F.lit(0.0), lambda score, term: score + weights[term]), self._grade
         )
@@ -140,10 +151,10 @@ def fit_toxicity_model(
     with interim_tables(docs.sparkSession) as store:
         drawn = broadcast_if_small(store(_draw(labels, grade, max_examples)))
         texts = docs.select(doc_id(), text_or_empty()).join(drawn, "doc_id")
-        terms = F.array_distinct(terms_of(F.col("text"))).alias("terms")
+        terms = _terms(_words(F.col("text"))).alias("terms")
         examples = store(texts.select("doc_id", "grade", terms))
         markers = _marker_terms(examples, max_terms)
-        held = examples.withColumn("terms", _known_terms(F.col("terms"), markers))
+        held = examples.withColumn("terms", _among(F.col("terms"), markers))
         sample = held.orderBy(F.xxhash64("doc_id"), "terms").limit(max_examples).toArrow()
 
     given, held_terms = sample["grade"].to_numpy(), sample["terms"].combine_chunks()
