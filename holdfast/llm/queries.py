@@ -45,9 +45,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality counts, the rules' votes, and whether it is kept."""
+    """Each document's main counts, whether it is kept, and the rules' votes behind that."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    votes = F.array_join(F.col("votes").cast("array<string>"), " ").alias("votes")
     verdicts = assess_quality(read_documents(spark, data_dir))
-    return verdicts.withColumn("votes", F.array_join(F.col("votes").cast("array<string>"), " "))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "probability", votes)
 
 
 def training_sequences(docs: DataFrame) -> DataFrame:
