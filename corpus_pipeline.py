@@ -1,7 +1,11 @@
 """From raw documents to training sequences: filter, deduplicate, redact and pack.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the warehouse folder. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names.
+
+Every stage takes long texts whole, treats a null text as empty, accepts null and repeated ids, and
+turns an empty table into an empty one. So of all texts without words one reaches the end, where it
+becomes a sequence of the end id alone, and of repeated rows one does. A null id loses every tie.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.llm.exact_dedup import drop_exact_duplicates
 from holdfast.llm.queries import read_documents, read_labels, training_sequences
 from holdfast.llm.secret_scan import redact_secrets
-from holdfast.llm.shuffles import store
+from holdfast.llm.shuffles import interim_tables
 from holdfast.llm.simhash import SimHash, drop_near_duplicates
 from holdfast.llm.toxicity import drop_toxic, fit_toxicity_model
 
@@ -52,6 +56,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before wrote."""
     *filters, (_, last_stage) = STAGES
     docs = read_documents(spark, sf_dir)
-    for _, stage in filters:
-        docs = store(stage(spark, docs, sf_dir))
-    return last_stage(spark, docs, sf_dir)
+    with interim_tables(spark) as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        # Packing stores its own result, which therefore outlives the tables before it.
+        return last_stage(spark, docs, sf_dir)
