@@ -51,6 +51,12 @@ def test_the_default_search_covers_eight_settings_on_five_folds():
     assert DEFAULT_SEARCH == SearchPlan((100, 200), (10, 15), ("gini", "entropy"), 5, "auc")
 
 
+@pytest.mark.slow
+def test_every_setting_of_the_default_search_finds_the_signal(spark, data_dir):
+    areas = column(training.forest_grid_search(spark, data_dir), "mean_auc")
+    assert len(set(areas)) == 8 and all(0.78 <= area <= 0.90 for area in areas)
+
+
 def test_every_setting_is_judged_on_every_training_row(search, sample_data):
     settings = search.select("num_trees", "max_depth", "impurity", "n_validated").collect()
     n_train = [sample_data.train.count()]
