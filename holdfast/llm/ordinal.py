@@ -1,6 +1,6 @@
-"""Cumulative-link (proportional odds) regression on sparse features that are present or absent.
+"""Cumulative-link (proportional odds) regression on sparse features.
 
-``P(grade > k) = sigmoid(score - thresholds[k])``. The score is the sum of the weights of an
+``P(grade > k) = sigmoid(score - thresholds[k])``. The score is the weighted sum of an
 example's features, and the same for all of the ascending thresholds.
 """
 
@@ -23,18 +23,19 @@ def fit_ordinal(
     grades: np.ndarray,
     rows: np.ndarray,
     features: np.ndarray,
+    values: np.ndarray,
     n_grades: int,
     n_features: int,
     penalty: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of highest likelihood, less ``penalty / 2`` per squared weight.
 
-    Example ``rows[i]`` has the feature ``features[i]``, and grades run from 0. The method is
+    Example ``rows[i]`` has ``values[i]`` of ``features[i]``, and grades run from 0. The method is
     full-batch Adam with a falling step size, so equal input gives an equal model.
     """
 
     def gradient(weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        scores = np.bincount(rows, weights[features], len(grades))
+        scores = np.bincount(rows, weights[features] * values, len(grades))
         limits = np.concatenate([[-np.inf], _thresholds(cuts), [np.inf]])
         too_low = _sigmoid(limits[grades] - scores)
         too_high = _sigmoid(scores - limits[grades + 1])
@@ -44,7 +45,7 @@ def fit_ordinal(
             - np.bincount(grades, too_high + crowding, n_grades)[:-1]
         )
         by_cut = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, _sigmoid(cuts[1:]))
-        by_weight = np.bincount(features, (too_high - too_low)[rows], n_features)
+        by_weight = np.bincount(features, (too_high - too_low)[rows] * values, n_features)
         return np.concatenate([by_weight + penalty * weights, by_cut])
 
     parameters = np.concatenate([np.zeros(n_features), np.ones(n_grades - 1)])

@@ -18,34 +18,52 @@ from holdfast.llm.corpus import bind, doc_id, text_or_empty
 from holdfast.llm.ordinal import fit_ordinal
 from holdfast.llm.shuffles import broadcast_if_small, interim_tables
 
-_STEM_LENGTH = 4
+_STEM_LENGTH = 5
 _MAX_TERM_LENGTH = 100
 
+# Texts count as no shorter and no longer than this. So one word does not dominate a fragment, and a
+# toxic passage does not vanish in a book.
+_FEWEST_WORDS, _MOST_WORDS = 50, 1000
 
-def _words(text: Column) -> Column:
+
+def _words(text: Column | str) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
 
 
-def _terms(words: Column) -> Column:
-    """The distinct words, and the beginnings of the longer ones as ``stem*``."""
+def _with_stems(words: Column) -> Column:
+    """The terms of some words: themselves, and the beginnings of the longer ones as ``stem*``."""
+    longer = F.filter(words, lambda word: F.length(word) > _STEM_LENGTH)
+    stems = F.transform(longer, lambda word: F.concat(word.substr(1, _STEM_LENGTH), F.lit("*")))
+    return F.concat(words, stems)
+
 
-    def with_stems(distinct: Column) -> Column:
-        longer = F.filter(distinct, lambda word: F.length(word) > _STEM_LENGTH)
-        stems = F.transform(longer, lambda word: F.concat(word.substr(1, _STEM_LENGTH), F.lit("*")))
-        return F.concat(distinct, F.array_distinct(stems))
+def _rates(ordered: Column, n_words: Column) -> Column:
+    """Each ``term`` of a sorted list, with the ``value`` ln(1 + its uses per hundred words)."""
 
-    return bind(F.array_distinct(words), with_stems)
+    def rate(start: Column, end: Column) -> Column:
+        uses = F.coalesce(end, F.size(ordered)) - start
+        return F.struct(ordered[start].alias("term"), F.log1p(uses / n_words * 100).alias("value"))
 
+    def if_new(term: Column, place: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get(ordered, place - 1)), place)
 
-def _among(terms: Column, known: Collection[str]) -> Column:
-    return F.sort_array(F.filter(terms, lambda term: term.isin(list(known))))
+    return bind(
+        F.array_compact(F.transform(ordered, if_new)),
+        lambda starts: F.transform(starts, lambda start, at: rate(start, F.get(starts, at + 1))),
+    )
 
 
-def _known_terms(text: Column, known: Collection[str]) -> Column:
-    """Most words begin unlike any known term, and are dismissed with one lookup."""
+def _features(text: Column | str, known: Collection[str]) -> Column:
+    """The rates of the known terms. Most words begin unlike any, and cost only one lookup."""
     beginnings = sorted({term[:_STEM_LENGTH] for term in known})
-    words = F.filter(_words(text), lambda word: word.substr(1, _STEM_LENGTH).isin(beginnings))
-    return _among(_terms(words), known)
+
+    def of_words(words: Column) -> Column:
+        likely = F.filter(words, lambda word: word.substr(1, _STEM_LENGTH).isin(beginnings))
+        terms = F.filter(bind(likely, _with_stems), lambda term: term.isin(list(known)))
+        n_words = F.least(F.greatest(F.size(words), F.lit(_FEWEST_WORDS)), F.lit(_MOST_WORDS))
+        return bind(F.sort_array(terms), lambda ordered: _rates(ordered, n_words))
+
+    return bind(_words(text), of_words)
 
 
 @dataclass(frozen=True)
@@ -62,10 +80,12 @@ class ToxicityModel:
             F.lit(list(self.weights)).cast("array<string>"),
             F.lit(list(self.weights.values())).cast("array<double>"),
         )
-        terms = _known_terms(text, self.weights)
-        return bind(
-            F.aggregate(terms, F.lit(0.0), lambda score, term: score + weights[term]), self._grade
+        score = F.aggregate(
+            _features(text, self.weights),
+            F.lit(0.0),
+            lambda total, feature: total + weights[feature["term"]] * feature["value"],
         )
+        return bind(score, self._grade)
 
     def _grade(self, score: Column) -> Column:
         above = [1 / (1 + F.exp(threshold - score)) for threshold in self.thresholds]
@@ -94,8 +114,8 @@ def _draw(labels: DataFrame, grade: str, max_examples: int) -> DataFrame:
 def _marker_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that are more common in toxic examples than chance explains, by a G-test."""
     toxic = F.col("grade") > 0
-    n_all, n_toxic, n_uses = examples.agg(
-        F.count("*"), F.count_if(toxic), F.sum(F.size("terms"))
+    n_all, n_toxic, toxic_bytes = examples.agg(
+        F.count("*"), F.count_if(toxic), F.sum(F.when(toxic, F.octet_length("text")))
     ).first()
     if n_toxic in (0, n_all):
         return []
@@ -110,10 +130,12 @@ def _marker_terms(examples: DataFrame, max_terms: int) -> list[str]:
         + log_likelihood(n_toxic - hits, n_all - trials)
         - log_likelihood(F.lit(n_toxic), F.lit(n_all))
     )
-    # The largest of n chance statistics is about 2 ln n, and a term must recur to stand out.
-    by_chance = 2 * math.log(max(n_uses / 2, 2))
+    # The largest of n chance statistics is about 2 ln n. A candidate must recur in toxic text, and
+    # two uses of a word take some 16 bytes.
+    by_chance = 2 * math.log(max(toxic_bytes / 16, 1000))
+    terms = F.array_distinct(bind(F.array_distinct(_words("text")), _with_stems))
     best = (
-        examples.select("grade", F.explode("terms").alias("term"))
+        examples.select("grade", F.explode(terms).alias("term"))
         .where(F.length("term").between(1, _MAX_TERM_LENGTH))
         .groupBy("term")
         .agg(F.count_if(toxic).alias("hits"), F.count("*").alias("trials"))
@@ -124,9 +146,9 @@ def _marker_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in best.collect()]
 
 
-def _split_by_intensity(flags: np.ndarray, n_markers: np.ndarray) -> np.ndarray:
-    """Grade 2 for toxic examples that hold more marker terms than their median, else the flag."""
-    return flags + flags * (n_markers > np.median(n_markers[flags == 1]))
+def _split_by_intensity(flags: np.ndarray, intensity: np.ndarray) -> np.ndarray:
+    """Grade 2 for toxic examples that are more intense than their median, else the flag."""
+    return flags + flags * (intensity > np.median(intensity[flags == 1]))
 
 
 def fit_toxicity_model(
@@ -140,9 +162,9 @@ def fit_toxicity_model(
     """Fit on the documents whose ``doc_id`` has a whole-number ``grade`` in ``labels``.
 
     At most ``max_examples`` labelled ids are drawn, by a hash of the id, and at most ``max_terms``
-    terms get a weight; only which example holds which of those leaves the executors. Labels that
+    terms get a weight; only the examples' rates of those terms leave the executors. Labels that
     merely say clean (0) or toxic (1) are refined into three grades: a toxic example is severe (2)
-    if it holds more of the terms than the median toxic example does.
+    if its rates add up to more than those of the median toxic example.
 
     Labels with a null id or a null or negative grade are ignored. An id with several labels takes
     the highest, and one with several texts is an example for each. If no term tells the toxic
@@ -151,21 +173,20 @@ def fit_toxicity_model(
     with interim_tables(docs.sparkSession) as store:
         drawn = broadcast_if_small(store(_draw(labels, grade, max_examples)))
         texts = docs.select(doc_id(), text_or_empty()).join(drawn, "doc_id")
-        terms = _terms(_words(F.col("text"))).alias("terms")
-        examples = store(texts.select("doc_id", "grade", terms))
+        examples = store(texts)
         markers = _marker_terms(examples, max_terms)
-        held = examples.withColumn("terms", _among(F.col("terms"), markers))
-        sample = held.orderBy(F.xxhash64("doc_id"), "terms").limit(max_examples).toArrow()
+        rated = examples.select("doc_id", "grade", _features("text", markers).alias("features"))
+        sample = rated.orderBy(F.xxhash64("doc_id"), "features").limit(max_examples).toArrow()
 
-    given, held_terms = sample["grade"].to_numpy(), sample["terms"].combine_chunks()
+    given, rates = sample["grade"].to_numpy(), sample["features"].combine_chunks()
     if not markers or given.all() or not given.any():
         return ToxicityModel({}, (), (0,))
-    rows = pc.list_parent_indices(held_terms).to_numpy()
-    features = pc.index_in(held_terms.flatten(), pa.array(markers, pa.string())).to_numpy()
+    rows, (terms, values) = pc.list_parent_indices(rates).to_numpy(), rates.flatten().flatten()
+    matrix = rows, pc.index_in(terms, pa.array(markers)).to_numpy(), values.to_numpy()
     if given.max() == 1:
-        given = _split_by_intensity(given, np.bincount(rows, minlength=len(given)))
+        given = _split_by_intensity(given, np.bincount(rows, values.to_numpy(), len(given)))
     grades, ranks = np.unique(given, return_inverse=True)
-    weights, thresholds = fit_ordinal(ranks, rows, features, len(grades), len(markers), penalty)
+    weights, thresholds = fit_ordinal(ranks, *matrix, len(grades), len(markers), penalty)
     return ToxicityModel(
         dict(zip(markers, weights.tolist())), tuple(thresholds.tolist()), tuple(grades.tolist())
     )
@@ -174,9 +195,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """Per row: ``doc_id``, the fields of ``ToxicityModel.predict``, and whether it is ``toxic``.
 
-    A document is toxic if the probability of a grade above 0 exceeds ``limit``. A term counts once
-    wherever it stands, so a long text does not dilute it, and a null or empty text has none. Rows
-    are independent: null and repeated ids pass through, and an empty table gives an empty one.
+    A document is toxic if the probability of a grade above 0 exceeds ``limit``. A long text is read
+    whole, and a null or empty one has no terms. Rows are independent: null and repeated ids pass
+    through, and an empty table gives an empty one.
     """
     predicted = docs.select(doc_id(), F.inline(F.array(model.predict(text_or_empty()))))
     return predicted.withColumn("toxic", F.col("toxic_probability") > limit)

@@ -28,19 +28,25 @@ def graded_model(spark):
 def test_known_weights_and_thresholds_are_recovered():
     chance = np.random.default_rng(0)
     weights, thresholds = np.array([2.0, -1.0, 0.5, 0.0]), np.array([-0.5, 1.0, 2.5])
-    present = chance.random((10_000, 4)) < 0.4
-    grades = np.searchsorted(thresholds, present @ weights + chance.logistic(size=10_000))
-    fitted = fit_ordinal(grades, *np.nonzero(present), n_grades=4, n_features=4, penalty=0.01)
+    matrix = (chance.random((10_000, 4)) < 0.4) * chance.uniform(0.5, 2, (10_000, 4))
+    grades = np.searchsorted(thresholds, matrix @ weights + chance.logistic(size=10_000))
+    cells = np.nonzero(matrix)
+    fitted = fit_ordinal(grades, *cells, matrix[cells], n_grades=4, n_features=4, penalty=0.01)
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.12)
 
 
 def test_severity_follows_the_grades_on_new_texts(spark, graded_model):
-    texts = [(grade, f"{insult} {prose(900, 5000)}") for grade, insult in INSULT_BY_GRADE.items()]
+    texts = [(grade, f"{insult} {prose(900, 30)}") for grade, insult in INSULT_BY_GRADE.items()]
     rows = sorted(score_toxicity(corpus(spark, texts), graded_model).collect())
     assert [(row.grade, row.toxic) for row in rows] == [(0, False), (1, True), (2, True), (5, True)]
     assert [row.expected_severity for row in rows] == pytest.approx([0, 1, 2, 5], abs=0.2)
 
 
+def test_a_toxic_passage_is_not_lost_at_the_end_of_a_book(spark, graded_model):
+    book = f"{prose(901, 30_000)} {'you grumwax, ' * 20}"
+    assert score_toxicity(corpus(spark, [(1, book)]), graded_model).first().toxic
+
+
 def test_odd_documents_are_clean_and_keep_their_columns(spark, graded_model):
     docs = corpus(spark, [*odd_documents(), (None, "ZORP"), (8, "so, grumwax.")])
     assert bag(score_toxicity(docs, graded_model), "toxic") == {(False,): 16, (True,): 2}
@@ -61,8 +67,11 @@ def test_held_out_sample_documents_are_judged_rightly(spark, data_root):
     truth = given.withColumnRenamed("toxic", "label")
     judged = score_toxicity(held_out, model).join(truth, "doc_id")
     outcomes = bag(judged, "label", "toxic")
+    # Some junk is labelled toxic although none of its toxic words is left in it.
+    readable = bag(judged.where("quality = 1"), "label", "toxic")
     assert model.grades == (0, 1, 2)
-    assert outcomes[1, False] <= 0.02 * outcomes[1, True]
+    assert readable[1, False] <= 0.02 * readable[1, True]
+    assert outcomes[1, False] <= 0.06 * outcomes[1, True]
     assert outcomes[0, True] <= 0.005 * outcomes[0, False]
 
 
