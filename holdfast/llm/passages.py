@@ -50,8 +50,11 @@ class Words:
 
     def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """Runs of words, each joined by single spaces."""
-        words = list_rows(self.values.take(ranges(firsts, lengths)), bounds_of(lengths))
-        return pc.binary_join(words, pa.scalar(b" "))
+        all_words = list_rows(self.values, np.array([0, len(self.values)]))
+        joined = pc.binary_join(all_words, pa.scalar(b" "))[0].as_py()
+        starts = bounds_of(self.ends - self.starts + 1)
+        spans = zip(starts[firsts].tolist(), (starts[firsts + lengths] - 1).tolist())
+        return pa.array([joined[start:end] for start, end in spans], pa.binary())
 
     def without(self, removed: np.ndarray) -> pa.Array:
         """The texts without the marked words and the white space that follows each of them."""
@@ -105,15 +108,16 @@ def _extremes(groups: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np
     return least, greatest
 
 
-def confirm_passages(texts: pa.Array, docs: np.ndarray, width: int) -> tuple[pa.Array, np.ndarray]:
+def confirm_passages(
+    texts: pa.DictionaryArray, docs: np.ndarray, width: int
+) -> tuple[pa.Array, np.ndarray]:
     """The distinct passages that recur across documents, and the first document of each.
 
     Windows are compared word by word. A passage is a longest run of recurring windows that all
     first occur in the same document.
     """
-    distinct = texts.dictionary_encode()
-    first_doc, last_doc = _extremes(distinct.indices.to_numpy(), docs, docs)
-    words = Words(distinct.dictionary)
+    first_doc, last_doc = _extremes(texts.indices.to_numpy(), docs, docs)
+    words = Words(texts.dictionary)
     rows, firsts = words.windows(width)
     numbers = sliding_window_view(words.values.dictionary_encode().indices.to_numpy(), width)
     windows = binary_rows(numbers[firsts].ravel(), width * np.arange(len(firsts) + 1))
@@ -154,3 +158,20 @@ def locate_passages(passages: pa.Array, texts: pa.Array) -> Iterator[tuple[np.nd
         before_line = spaces_before[line_bounds[rows]]
         firsts = spaces_before[lasts + 1 - sizes[found]] - before_line
         yield found, rows, firsts, spaces_before[lasts] - before_line
+
+
+def later_occurrences(
+    texts: pa.Array, docs: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The text, first word and end word wherever a passage recurs after its first document.
+
+    Equal texts pass through the automaton once, and share what it finds.
+    """
+    coded = texts.dictionary_encode()
+    passages, origins = confirm_passages(coded, docs, width)
+    copies, n_copies = np.argsort(coded.indices), np.bincount(coded.indices)
+    for found, distinct, firsts, ends in locate_passages(passages, coded.dictionary):
+        rows = copies[ranges(bounds_of(n_copies)[distinct], n_copies[distinct])]
+        matches = rows_of(bounds_of(n_copies[distinct]))
+        later = docs[rows] > origins[found[matches]]
+        yield rows[later], firsts[matches[later]], ends[matches[later]]

@@ -35,10 +35,12 @@ from holdfast.llm.batches import (
     whole_groups,
 )
 from holdfast.llm.corpus import KEY, KEY_FIELD, id_of_key, row_key, text_or_empty
-from holdfast.llm.passages import Words, anchor_windows, confirm_passages, locate_passages
+from holdfast.llm.passages import Words, anchor_windows, later_occurrences
 from holdfast.llm.shuffles import broadcast_if_small, interim_tables, shuffle_width, store
 
-# An anchor is hot only if it has this share of all windows, which bounds the list of hot anchors.
+# An anchor is hot if it would fill an eighth of a task or a very large shard. Even so it must have
+# its share of all shared windows, which bounds the list of hot anchors.
+_MAX_SHARD_WINDOWS = 2**16
 _MAX_HOT_ANCHORS = 2**19
 
 _SHARD_BYTES = 2**17
@@ -71,7 +73,8 @@ def _shared_anchors(
             .where(F.col("n_docs") > 1)
         )
         n_windows = shared.agg(F.zeroifnull(F.sum("total"))).first()[0]
-        is_hot = F.col("total") > max(hot_windows, n_windows // _MAX_HOT_ANCHORS)
+        too_many = min(n_windows // (8 * shuffle_width(texts)), _MAX_SHARD_WINDOWS)
+        is_hot = F.col("total") > max(hot_windows, too_many, n_windows // _MAX_HOT_ANCHORS)
         hot = F.broadcast(shared.where(is_hot).select("anchor"))
         hot_uses = uses.join(hot, "anchor", "left_semi").withColumnRenamed("anchor", "hot")
         cold_uses = (
@@ -130,29 +133,26 @@ def _search_shards(batches: Batches, width: int) -> Iterator[Columns]:
         sizes = np.diff(bounds_of(pc.binary_length(batch["text"]).to_numpy())[routes])
         for portion in portions(sizes, _SHARD_BYTES):
             shard = batch[routes[portion.start] : routes[portion.stop]]
-            ranks = shard["rank"].to_numpy()
-            passages, origins = confirm_passages(shard["text"], ranks, width)
-            for found, rows, firsts, ends in locate_passages(passages, shard["text"]):
-                later = ranks[rows] > origins[found]
-                offsets = shard["first_word"].take(rows[later]).to_numpy()
-                yield {
-                    KEY: shard[KEY].take(rows[later]),
-                    "first": offsets + firsts[later],
-                    "end": offsets + ends[later],
-                }
+            ranks, offsets = shard["rank"].to_numpy(), shard["first_word"].fill_null(0).to_numpy()
+            for rows, firsts, ends in later_occurrences(shard["text"], ranks, width):
+                keys = shard[KEY].take(rows)
+                yield {KEY: keys, "first": offsets[rows] + firsts, "end": offsets[rows] + ends}
 
 
 def _merge_spans(occurrences: DataFrame) -> DataFrame:
     """Per key, ``spans`` of words that neither overlap nor touch."""
-    in_order = Window.partitionBy(KEY).orderBy("first", "end")
+    # A sort that begins with a plain number is much faster than one that begins with a struct.
+    in_order = Window.partitionBy("address", KEY).orderBy("first", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        occurrences.withColumn("opens", F.when(reach >= F.col("first"), 0).otherwise(1))
+        occurrences.withColumn("address", F.hash(KEY))
+        .withColumn("opens", F.when(reach >= F.col("first"), 0).otherwise(1))
         .withColumn("span", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(KEY, "span")
+        .groupBy("address", KEY, "span")
         .agg(F.min("first").alias("first"), F.max("end").alias("end"))
-        .groupBy(KEY)
+        .groupBy("address", KEY)
         .agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
+        .drop("address")
     )
 
 
@@ -179,8 +179,8 @@ def remove_repeated_passages(
 
     A word goes if it lies in a window of ``window_words`` words that a document with a smaller id
     also has, judged on the input. Spans count words from 0 and exclude their ``end``. What is left
-    keeps its white space. ``hot_windows``, from which on an anchor may be dealt over many shards,
-    changes the work but never the result.
+    keeps its white space. An anchor with no more than ``hot_windows`` is never dealt over many
+    shards; that changes the work but not the result.
 
     A null text is empty, a text shorter than a window loses nothing, and a long one is searched
     whole. Repetition within one document stays, and rows with the same id take nothing from each
@@ -193,7 +193,6 @@ def remove_repeated_passages(
     addressed = texts.withColumn("address", F.xxhash64(KEY))
     with interim_tables(docs.sparkSession) as keep:
         anchors = _shared_anchors(addressed, window_words, hot_windows, keep)
-        anchors = broadcast_if_small(anchors, extra_bytes=8 * (F.size("cold") + F.size("hot")))
         stretches = map_batches(
             addressed.join(anchors, "address"),
             partial(_cut_stretches, width=window_words),

@@ -73,7 +73,7 @@ def test_hot_anchors_and_small_batches_change_nothing(spark, monkeypatch, width,
     texts = [" ".join(chance.choices(alphabet, k=chance.randint(0, 60))) for _ in range(100)]
     documents = list(enumerate(texts))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        rows = remove_repeated_passages(corpus(spark, documents), width, hot_windows=60).collect()
+        rows = remove_repeated_passages(corpus(spark, documents), width, hot_windows=10).collect()
     assert outcome(rows) == Counter(by_every_window(documents, width))
 
 
