@@ -24,6 +24,7 @@ _MAX_TERM_LENGTH = 100
 # Texts count as no shorter and no longer than this. So one word does not dominate a fragment, and a
 # toxic passage does not vanish in a book.
 _FEWEST_WORDS, _MOST_WORDS = 50, 1000
+_VALUE_OF_PRESENCE = 0.5
 
 
 def _words(text: Column | str) -> Column:
@@ -38,11 +39,12 @@ def _with_stems(words: Column) -> Column:
 
 
 def _rates(ordered: Column, n_words: Column) -> Column:
-    """Each ``term`` of a sorted list, with the ``value`` ln(1 + its uses per hundred words)."""
+    """Each ``term`` of a sorted list, with a ``value`` that grows with its uses per word."""
 
     def rate(start: Column, end: Column) -> Column:
         uses = F.coalesce(end, F.size(ordered)) - start
-        return F.struct(ordered[start].alias("term"), F.log1p(uses / n_words * 100).alias("value"))
+        value = _VALUE_OF_PRESENCE + F.log1p(uses / n_words * 100)
+        return F.struct(ordered[start].alias("term"), value.alias("value"))
 
     def if_new(term: Column, place: Column) -> Column:
         return F.when(~term.eqNullSafe(F.get(ordered, place - 1)), place)
@@ -111,6 +113,16 @@ def _draw(labels: DataFrame, grade: str, max_examples: int) -> DataFrame:
     )
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Keep one of the examples whose two lowest line hashes agree, as those of copies mostly do.
+
+    Otherwise every word of a much-copied toxic text would look like a sign of toxicity.
+    """
+    line_hashes = F.array_distinct(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x)))
+    alike = examples.groupBy("grade", F.slice(F.sort_array(line_hashes), 1, 2))
+    return alike.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("grade", "first.*")
+
+
 def _marker_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that are more common in toxic examples than chance explains, by a G-test."""
     toxic = F.col("grade") > 0
@@ -146,11 +158,6 @@ def _marker_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in best.collect()]
 
 
-def _split_by_intensity(flags: np.ndarray, intensity: np.ndarray) -> np.ndarray:
-    """Grade 2 for toxic examples that are more intense than their median, else the flag."""
-    return flags + flags * (intensity > np.median(intensity[flags == 1]))
-
-
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -164,7 +171,7 @@ def fit_toxicity_model(
     At most ``max_examples`` labelled ids are drawn, by a hash of the id, and at most ``max_terms``
     terms get a weight; only the examples' rates of those terms leave the executors. Labels that
     merely say clean (0) or toxic (1) are refined into three grades: a toxic example is severe (2)
-    if its rates add up to more than those of the median toxic example.
+    if a first fit on those two grades scores it above the median toxic example.
 
     Labels with a null id or a null or negative grade are ignored. An id with several labels takes
     the highest, and one with several texts is an example for each. If no term tells the toxic
@@ -173,7 +180,7 @@ def fit_toxicity_model(
     with interim_tables(docs.sparkSession) as store:
         drawn = broadcast_if_small(store(_draw(labels, grade, max_examples)))
         texts = docs.select(doc_id(), text_or_empty()).join(drawn, "doc_id")
-        examples = store(texts)
+        examples = store(_without_copies(texts))
         markers = _marker_terms(examples, max_terms)
         rated = examples.select("doc_id", "grade", _features("text", markers).alias("features"))
         sample = rated.orderBy(F.xxhash64("doc_id"), "features").limit(max_examples).toArrow()
@@ -181,10 +188,14 @@ def fit_toxicity_model(
     given, rates = sample["grade"].to_numpy(), sample["features"].combine_chunks()
     if not markers or given.all() or not given.any():
         return ToxicityModel({}, (), (0,))
-    rows, (terms, values) = pc.list_parent_indices(rates).to_numpy(), rates.flatten().flatten()
-    matrix = rows, pc.index_in(terms, pa.array(markers)).to_numpy(), values.to_numpy()
+    rows, cells = pc.list_parent_indices(rates).to_numpy(), rates.flatten()
+    features = pc.index_in(cells.field("term"), pa.array(markers)).to_numpy()
+    values = cells.field("value").to_numpy()
+    matrix = rows, features, values
     if given.max() == 1:
-        given = _split_by_intensity(given, np.bincount(rows, values.to_numpy(), len(given)))
+        weights, _ = fit_ordinal(given, *matrix, 2, len(markers), penalty)
+        scores = np.bincount(rows, weights[features] * values, len(given))
+        given = given + given * (scores > np.median(scores[given == 1]))
     grades, ranks = np.unique(given, return_inverse=True)
     weights, thresholds = fit_ordinal(ranks, *matrix, len(grades), len(markers), penalty)
     return ToxicityModel(
