@@ -174,8 +174,8 @@ def fit_toxicity_model(
     if a first fit on those two grades scores it above the median toxic example.
 
     Labels with a null id or a null or negative grade are ignored. An id with several labels takes
-    the highest, and one with several texts is an example for each. If no term tells the toxic
-    examples from the clean, or there are none of either, the model finds everything clean.
+    the highest, one with several texts is an example for each, and copies of a text count once. If
+    no term tells toxic examples from clean ones, or either kind is absent, nothing is found toxic.
     """
     with interim_tables(docs.sparkSession) as store:
         drawn = broadcast_if_small(store(_draw(labels, grade, max_examples)))
