@@ -8,6 +8,9 @@ turns an empty table into an empty one. So of all texts without words one reache
 becomes a sequence of the end id alone, and of repeated rows one does. A null id loses every tie.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm.exact_dedup import drop_exact_duplicates
@@ -16,6 +19,8 @@ from holdfast.llm.secret_scan import redact_secrets
 from holdfast.llm.shuffles import interim_tables
 from holdfast.llm.simhash import SimHash, drop_near_duplicates
 from holdfast.llm.toxicity import drop_toxic, fit_toxicity_model
+from holdfast.session import job_session
+from holdfast.sources.storage import Location
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir))
         # Packing stores its own result, which therefore outlives the tables before it.
         return last_stage(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a warehouse's documents, one folder per sequence length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--warehouse", required=True, help="folder of documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+
+    spark = job_session("corpus pipeline")
+    # The writer would refuse it too, but only after all stages have run.
+    if Location(spark, options.output).exists():
+        parser.error(f"{options.output} exists; choose a new folder")
+    run(spark, options.warehouse).write.partitionBy("length").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
