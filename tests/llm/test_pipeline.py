@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from holdfast.llm.queries import SEQUENCE_END_ID
@@ -49,3 +50,24 @@ def test_each_stage_takes_effect_on_odd_documents(spark, tmp_path, tokenizer):
 
 def test_an_empty_warehouse_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, warehouse(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_the_command_writes_a_folder_per_length(spark, tmp_path, plain_ids):
+    text, output = prose(1, 900), tmp_path / "sequences"
+    folder = warehouse(spark, tmp_path, [(1, text), (2, text)], [])
+    corpus_pipeline.main(["--warehouse", folder, "--output", str(output)])
+
+    pieces = spark.read.parquet(str(output)).orderBy("start").collect()
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4")
+    assert ids.tolist() == [*plain_ids(text), SEQUENCE_END_ID]
+    assert {piece.doc_id for piece in pieces} == {2}
+    assert {bucket.name for bucket in output.glob("length=*")} == {
+        f"length={len(piece.ids) // 4}" for piece in pieces
+    }
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_refuses_an_existing_output_before_it_reads(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--warehouse", str(tmp_path / "absent"), "--output", str(tmp_path)])
+    assert "choose a new folder" in capsys.readouterr().err
