@@ -1,6 +1,7 @@
 """Handing a forest over as a saved MLlib pipeline, which needs none of this library to run."""
 
 import json
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -27,32 +28,41 @@ def _tested_categories(forest: Forest) -> tuple[list[str], list[str]]:
 def _saved_nodes(forest: Forest, categoricals: list[str], categories: list[str]) -> DataFrame:
     """The nodes as MLlib saves them: numbered per tree, with children after their parent.
 
-    A category's split sends its index left, so the children of such a node change sides.
+    A category's split sends its index left, so the children of such a node change sides. MLlib
+    wants an operand and two children at every split. So infinity stands in for a missing operand,
+    and each split is followed by a leaf of its own weights, which stands in for a missing child.
+    Loading drops the nodes that nothing leads to.
     """
     spark, slots = forest.nodes.sparkSession, [*categoricals, *forest.spec.numerics]
     indexes = small_frame(spark, enumerate(categories), "index int, category string")
     slot = F.array_position(F.lit(slots), F.col("feature")).cast("int") - 1
 
     top_down = Window.partitionBy("tree_id").orderBy("node_depth", "node_id")
-    numbered = forest.nodes.withColumn("id", F.row_number().over(top_down) - 1)
+    splits_before = F.count("feature").over(top_down.rowsBetween(Window.unboundedPreceding, -1))
+    number = F.row_number().over(top_down) - 1 + splits_before.cast("int")
+    numbered = forest.nodes.withColumn("id", number)
     ids = numbered.select("node_id", "id")
+    is_split, stand_in = F.col("feature").isNotNull(), F.col("id") + 1
+    stand_ins = numbered.where(is_split).select(
+        "tree_id", stand_in.alias("id"), "retain_weight", "churn_weight"
+    )
     roots = forest.nodes.where("node_depth = 0").select(
         "tree_id", (F.row_number().over(Window.orderBy("tree_id")) - 1).alias("treeID")
     )
 
     def child(of_number: str, of_category: str) -> Column:
         chosen = F.when(F.isnull("category"), F.col(of_number)).otherwise(F.col(of_category))
-        return F.coalesce(chosen, F.lit(-1))
+        return F.when(is_split, F.coalesce(chosen, stand_in)).otherwise(-1)
 
     share = F.col("churn_weight") / (F.col("retain_weight") + F.col("churn_weight"))
-    operands = F.array_compact(F.array("index", "threshold"))
+    operands = F.array(F.coalesce("index", "threshold", F.lit(math.inf)))
     node = F.struct(
         "id",
         predicted_label(share).alias("prediction"),
         (2 * share * (1 - share)).alias("impurity"),
         F.array("retain_weight", "churn_weight").alias("impurityStats"),
         F.lit(-1).cast("long").alias("rawCount"),
-        F.coalesce("gain", F.lit(-1.0)).alias("gain"),
+        F.zeroifnull("gain").alias("gain"),
         child("left", "right").alias("leftChild"),
         child("right", "left").alias("rightChild"),
         F.struct(
@@ -62,7 +72,8 @@ def _saved_nodes(forest: Forest, categoricals: list[str], categories: list[str])
         ).alias("split"),
     )
     return (
-        numbered.join(ids.toDF("left_id", "left"), "left_id", "left")
+        numbered.unionByName(stand_ins, allowMissingColumns=True)
+        .join(ids.toDF("left_id", "left"), "left_id", "left")
         .join(ids.toDF("right_id", "right"), "right_id", "left")
         .join(indexes, "category", "left")
         .join(roots, "tree_id")

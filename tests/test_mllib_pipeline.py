@@ -1,13 +1,17 @@
 """A forest that was saved as a plain MLlib pipeline is loaded like any other model."""
 
+from itertools import product
+
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
 from holdfast.jobs.training import copy_model, export_model
+from holdfast.models.mllib_export import score_with_pipeline
 from holdfast.models.store import load_model
-from tests.support import column
+from holdfast.schema import NODE_SCHEMA
+from tests.support import column, stump, write_parquet
 
 
 def test_an_imported_forest_scores_as_its_pipeline_does(spark, sample_data, tmp_path):
@@ -48,6 +52,22 @@ def test_a_pipeline_of_another_make_is_refused(spark, tmp_path, feature, learner
         load_model(spark, f"{tmp_path}/pipeline")
 
 
+def test_an_export_scores_incomplete_splits_as_its_forest_does(spark, sample_data, tmp_path):
+    splits = [("tenure", 12.0), ("contract", "Monthly")]
+    gaps = ["feature", "category", "threshold", "left_id", "right_id", "gain"]
+    nodes = []
+    for tree_id, (split, gap) in enumerate(product(splits, gaps)):
+        root, *leaves = stump(tree_id, *split, 0.01 * tree_id, 0.9)
+        nodes += [root | {gap: None}, *leaves]
+    model = write_parquet(tmp_path / "nodes.parquet", nodes, NODE_SCHEMA)
+    expected = column(load_model(spark, model).model.score(sample_data.rows), "churn_probability")
+
+    export_model(spark, model, f"{tmp_path}/export")
+    scored = score_with_pipeline(sample_data.rows, f"{tmp_path}/export")
+    assert column(scored, "churn_probability") == pytest.approx(expected, abs=1e-12)
+    assert len(set(expected)) == 4
+
+
 def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tenure_model, tmp_path):
     model, export = str(tmp_path / "model"), tmp_path / "export"
     copy_model(spark, tenure_model, model)
