@@ -5,7 +5,7 @@ documents. It then is a plain column expression, so scoring needs neither a shuf
 """
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,9 @@ from holdfast.llm.corpus import bind, doc_id, text_or_empty
 from holdfast.llm.ordinal import fit_ordinal
 from holdfast.llm.shuffles import broadcast_if_small, interim_tables
 
-_STEM_LENGTH = 5
+_SHORT_STEM, _MEDIUM_STEM, _LONG_STEM = 3, 5, 7
 _MAX_TERM_LENGTH = 100
+_SELECTION_PASSES = 4
 
 # Texts count as no shorter and no longer than this. So one word does not dominate a fragment, and a
 # toxic passage does not vanish in a book.
@@ -32,10 +33,17 @@ def _words(text: Column | str) -> Column:
 
 
 def _with_stems(words: Column) -> Column:
-    """The terms of some words: themselves, and the beginnings of the longer ones as ``stem*``."""
-    longer = F.filter(words, lambda word: F.length(word) > _STEM_LENGTH)
-    stems = F.transform(longer, lambda word: F.concat(word.substr(1, _STEM_LENGTH), F.lit("*")))
-    return F.concat(words, stems)
+    """The terms of some words: themselves, and their beginnings of three lengths as ``stem*``."""
+
+    def stems(length: int) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) > length)
+        return F.transform(longer, lambda word: F.concat(word.substr(1, length), F.lit("*")))
+
+    return F.concat(words, *map(stems, (_SHORT_STEM, _MEDIUM_STEM, _LONG_STEM)))
+
+
+def _distinct_terms(text: Column | str) -> Column:
+    return F.array_distinct(bind(F.array_distinct(_words(text)), _with_stems))
 
 
 def _rates(ordered: Column, n_words: Column) -> Column:
@@ -56,11 +64,15 @@ def _rates(ordered: Column, n_words: Column) -> Column:
 
 
 def _features(text: Column | str, known: Collection[str]) -> Column:
-    """The rates of the known terms. Most words begin unlike any, and cost only one lookup."""
-    beginnings = sorted({term[:_STEM_LENGTH] for term in known})
+    """The rates of the known terms. Most words begin unlike any, and cost only two lookups."""
+    beginnings = sorted({term.rstrip("*")[:_MEDIUM_STEM] for term in known})
+
+    def begins_alike(word: Column) -> Column:
+        short, medium = word.substr(1, _SHORT_STEM), word.substr(1, _MEDIUM_STEM)
+        return short.isin(beginnings) | medium.isin(beginnings)
 
     def of_words(words: Column) -> Column:
-        likely = F.filter(words, lambda word: word.substr(1, _STEM_LENGTH).isin(beginnings))
+        likely = F.filter(words, begins_alike)
         terms = F.filter(bind(likely, _with_stems), lambda term: term.isin(list(known)))
         n_words = F.least(F.greatest(F.size(words), F.lit(_FEWEST_WORDS)), F.lit(_MOST_WORDS))
         return bind(F.sort_array(terms), lambda ordered: _rates(ordered, n_words))
@@ -123,20 +135,18 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return alike.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("grade", "first.*")
 
 
-def _marker_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that are more common in toxic examples than chance explains, by a G-test."""
-    toxic = F.col("grade") > 0
-    n_all, n_toxic, toxic_bytes = examples.agg(
-        F.count("*"), F.count_if(toxic), F.sum(F.when(toxic, F.octet_length("text")))
-    ).first()
-    if n_toxic in (0, n_all):
+def _telling_terms(toxic: DataFrame, candidates: DataFrame, n_clean: int, limit: int) -> list[str]:
+    """The candidates that are more common in ``toxic`` than chance explains, by a G-test."""
+    n_toxic, toxic_bytes = toxic.agg(F.count("*"), F.sum("n_bytes")).first()
+    if not (n_toxic and n_clean):
         return []
+    n_all = n_toxic + n_clean
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         parts = [F.when(n > 0, n * F.log(n / trials)).otherwise(0.0) for n in (hits, trials - hits)]
         return parts[0] + parts[1]
 
-    hits, trials = F.col("hits"), F.col("trials")
+    hits, trials = F.col("hits"), F.col("hits") + F.col("clean_hits")
     statistic = 2 * (
         log_likelihood(hits, trials)
         + log_likelihood(n_toxic - hits, n_all - trials)
@@ -145,19 +155,49 @@ def _marker_terms(examples: DataFrame, max_terms: int) -> list[str]:
     # The largest of n chance statistics is about 2 ln n. A candidate must recur in toxic text, and
     # two uses of a word take some 16 bytes.
     by_chance = 2 * math.log(max(toxic_bytes / 16, 1000))
-    terms = F.array_distinct(bind(F.array_distinct(_words("text")), _with_stems))
     best = (
-        examples.select("grade", F.explode(terms).alias("term"))
-        .where(F.length("term").between(1, _MAX_TERM_LENGTH))
+        toxic.select(F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.count_if(toxic).alias("hits"), F.count("*").alias("trials"))
+        .agg(F.count("*").alias("hits"))
+        .where(hits > 1)
+        .join(candidates, "term")
         .where((hits * n_all > trials * n_toxic) & (statistic > by_chance))
         .orderBy(statistic.desc(), "term")
-        .limit(max_terms)
+        .limit(limit)
     )
     return [row.term for row in best.collect()]
 
 
+def _marker_terms(
+    examples: DataFrame, max_terms: int, store: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """The terms that set toxic examples apart, chosen in a few passes.
+
+    The insults of a rare language mark too few of all toxic examples to stand out. So each further
+    pass tests only the toxic examples in which no chosen term occurs.
+    """
+    toxic, terms = F.col("grade") > 0, _distinct_terms("text").alias("terms")
+    candidates = store(
+        examples.select("grade", F.explode(terms).alias("term"))
+        .where(F.length("term").between(1, _MAX_TERM_LENGTH))
+        .groupBy("term")
+        .agg(F.count_if(toxic).alias("hits"), F.count_if(~toxic).alias("clean_hits"))
+        .where(F.col("hits") > 1)
+        .drop("hits")
+    )
+    n_clean = examples.where(~toxic).count()
+    n_bytes = F.octet_length("text").alias("n_bytes")
+    unexplained = store(examples.where(toxic).select(terms, n_bytes))
+    markers: list[str] = []
+    for _ in range(_SELECTION_PASSES):
+        chosen = _telling_terms(unexplained, candidates, n_clean, max_terms - len(markers))
+        if not chosen:
+            break
+        markers += chosen
+        unexplained = unexplained.where(~F.arrays_overlap("terms", F.lit(chosen)))
+    return markers
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -181,7 +221,7 @@ def fit_toxicity_model(
         drawn = broadcast_if_small(store(_draw(labels, grade, max_examples)))
         texts = docs.select(doc_id(), text_or_empty()).join(drawn, "doc_id")
         examples = store(_without_copies(texts))
-        markers = _marker_terms(examples, max_terms)
+        markers = _marker_terms(examples, max_terms, store)
         rated = examples.select("doc_id", "grade", _features("text", markers).alias("features"))
         sample = rated.orderBy(F.xxhash64("doc_id"), "features").limit(max_examples).toArrow()
 

@@ -47,6 +47,16 @@ def test_a_toxic_passage_is_not_lost_at_the_end_of_a_book(spark, graded_model):
     assert score_toxicity(corpus(spark, [(1, book)]), graded_model).first().toxic
 
 
+def test_the_inflected_insults_of_a_rare_language_are_learnt(spark):
+    insults = [""] * 200 + ["zorp"] * 100 + ["krxan", "krxelo", "krxibu", "krxot"]
+    texts = [f"{prose(seed, 30)} {insult}" for seed, insult in enumerate(insults)]
+    given = labels(spark, [(seed, int(bool(insult))) for seed, insult in enumerate(insults)])
+    model = fit_toxicity_model(corpus(spark, enumerate(texts)), given)
+
+    unseen = [(1, f"{prose(900, 30)} krxumi"), (2, f"{prose(901, 30)} zorp"), (3, prose(902, 30))]
+    assert bag(drop_toxic(corpus(spark, unseen), model), "doc_id") == {(3,): 1}
+
+
 def test_odd_documents_are_clean_and_keep_their_columns(spark, graded_model):
     docs = corpus(spark, [*odd_documents(), (None, "ZORP"), (8, "so, grumwax.")])
     assert bag(score_toxicity(docs, graded_model), "toxic") == {(False,): 16, (True,): 2}
