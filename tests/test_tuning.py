@@ -112,6 +112,26 @@ def test_the_training_job_copes_with_awkward_rows(spark, awkward_dir, awkward_da
         assert result.weighted_recall == result.accuracy
 
 
+@pytest.fixture
+def grown_depths(monkeypatch):
+    """The depth of every forest that is grown, in turn."""
+    depths, grow = [], TreeTrainer.random_forest
+
+    def recorded(trainer, setting, **options):
+        depths.append(setting.max_depth)
+        return grow(trainer, setting, **options)
+
+    monkeypatch.setattr(TreeTrainer, "random_forest", recorded)
+    return depths
+
+
+def test_the_training_job_grows_common_levels_once_per_fold(spark, awkward_dir, grown_depths):
+    plan = SearchPlan(num_trees=(3,), max_depth=(1, 2), impurity=("gini",), folds=2)
+    assert training.batch_training_job(spark, awkward_dir, plan).count() == 3
+    *in_folds, winner = grown_depths
+    assert in_folds == [2, 2] and winner in plan.max_depth
+
+
 def test_the_only_class_of_a_table_weighs_half_of_it(awkward_data):
     weighted = with_class_weights(awkward_data.rows.where("label = 1"))
     assert set(column(weighted, "class_weight")) == {0.5}
