@@ -7,6 +7,7 @@ from itertools import product
 
 import pytest
 
+from holdfast.models import trees
 from holdfast.models.trees import GROVE_TREES, ForestSetting, TreeTrainer
 from holdfast.models.tuning import (
     DEFAULT_SEARCH,
@@ -132,6 +133,13 @@ def test_the_training_job_grows_common_levels_once_per_fold(spark, awkward_dir,
     assert in_folds == [2, 2] and winner in plan.max_depth
 
 
+def test_levels_too_wide_for_one_pass_are_grown_per_depth(awkward_data, grown_depths, monkeypatch):
+    monkeypatch.setattr(trees, "_PASS_BYTES", 1)
+    plan = SearchPlan(num_trees=(3,), max_depth=(1, 2), impurity=("gini",), folds=2)
+    assert search_grid(awkward_data.train, plan).count() == 2
+    assert sorted(grown_depths) == [1, 1, 2, 2]
+
+
 def test_the_only_class_of_a_table_weighs_half_of_it(awkward_data):
     weighted = with_class_weights(awkward_data.rows.where("label = 1"))
     assert set(column(weighted, "class_weight")) == {0.5}
