@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import console
+from holdfast.functions.risk import is_high_risk
 from holdfast.operators.profiling import class_histograms, class_shares
 from holdfast.operators.reports import TOP_ROWS, rank_high_risk, risk_summary, top_high_risk
 from holdfast.sources.csv_files import write_csv
+from holdfast.sources.storage import materialize
 from holdfast.sources.tables import read_extract, read_scored, replace_table
 
 
@@ -31,7 +33,8 @@ def report_high_risk(
     with their rank. Without scored output the job says so and leaves any earlier export alone.
     """
     scored = read_scored(spark, input_path)
-    ranked = rank_high_risk(scored)
+    # A sort reads its input twice, which would parse all scored files for the few rows it keeps.
+    ranked = rank_high_risk(materialize(scored.where(is_high_risk())))
     summary = risk_summary(scored).first()
     if not summary.n_processed:
         print(f"Nothing has been scored at {input_path} yet; skipping the high-risk report.")
