@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from holdfast.models import trees
 from holdfast.models.trees import GROVE_TREES, ForestSetting, TreeTrainer
@@ -14,6 +15,7 @@ from holdfast.models.tuning import (
     SearchPlan,
     _sizes_by_fit,
     best_setting,
+    compare_weightings,
     search_grid,
 )
 from holdfast.operators.cleaning import with_class_weights
@@ -153,3 +155,20 @@ def test_class_weights_raise_the_recall_of_churners(spark, data_dir, sample_data
         assert result.n_test == sample_data.test.count()
         assert result.churn_precision == result.n_caught / result.n_flagged
         assert result.auc >= 0.78
+
+
+def test_weightings_take_turns_when_the_cache_holds_one_grove(awkward_data, monkeypatch):
+    setting = ForestSetting(num_trees=3, max_depth=2)
+    side_by_side = tuples(compare_weightings(awkward_data, setting))
+    events, fit = [], RandomForestClassifier.fit
+
+    def recorded(*arguments):
+        events.append("start")
+        model = fit(*arguments)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recorded)
+    monkeypatch.setattr(trees, "_cache_bytes", lambda spark: 1)
+    assert tuples(compare_weightings(awkward_data, setting)) == side_by_side
+    assert events == ["start", "end", "start", "end"]
