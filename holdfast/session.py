@@ -42,3 +42,15 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return session_defaults(
         spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     )
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep down what the driver hears per file, where files are small and very many.
+
+    By default Spark counts 4 MB for opening a file, so a task takes only a few. And every listing
+    tells where each file's blocks lie, which is of no use to a task that reads hundreds.
+    """
+    return session_defaults(
+        spark,
+        {"spark.sql.files.openCostInBytes": "32k", "spark.sql.sources.ignoreDataLocality": "true"},
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.session import batched_listing
+from holdfast.session import batched_listing, many_small_files
 from holdfast.sources.csv_files import LOSSLESS_READ_OPTIONS
 from holdfast.sources.storage import Location
 from holdfast.sources.tables import replace_table, small_frame
@@ -131,7 +131,7 @@ def _as_texts(raw_files: DataFrame, path: str, quarantine_path: str | None = Non
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """``file_path``, ``file_text`` and ``fault`` of all files that are neither hidden nor empty."""
-    with batched_listing(spark):
+    with batched_listing(spark), many_small_files(spark):
         return _as_texts(spark.read.load(path, "binaryFile", recursiveFileLookup=True), path)
 
 
@@ -177,5 +177,6 @@ def stream_deliveries(
     finished_path: str | None = None,
 ) -> DataFrame:
     """``read_landing_folder`` as files arrive. Each fault is noted in a JSON file of its own."""
-    files = _watch(spark, path, _RAW_FILES, "binaryFile", files_per_trigger, finished_path, {})
+    with many_small_files(spark):
+        files = _watch(spark, path, _RAW_FILES, "binaryFile", files_per_trigger, finished_path, {})
     return _as_texts(files, path, quarantine_path)

@@ -5,6 +5,7 @@ hold no state apart from alerts, and may resume from their checkpoint with a new
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from holdfast.operators.cleaning import clean_records
 from holdfast.operators.deliveries import parse_files
 from holdfast.operators.history import is_known_customer
 from holdfast.schema import ALERT_SCHEMA, FEED_SCHEMA, RECORD_SCHEMA
+from holdfast.session import many_small_files
 from holdfast.sources.landing import report_skipped_folders, stream_deliveries, stream_table
 from holdfast.streaming import sinks
 from holdfast.streaming.monitor import count_as_input, with_preview
@@ -46,6 +48,11 @@ def stream_records(
     return count_as_input(parse_files(files).select(*RECORD_SCHEMA.names))
 
 
+def _reading(spark: SparkSession, input_format: str) -> AbstractContextManager[None]:
+    """The settings under which the micro-batches of ``stream_records`` are listed and read."""
+    return many_small_files(spark) if input_format == "csv" else nullcontext()
+
+
 def clean_stream(
     spark: SparkSession,
     input_path: str,
@@ -58,7 +65,8 @@ def clean_stream(
     """Fill the gaps in arriving records and append them to a Parquet table."""
     cleaned = clean_records(stream_records(spark, input_path, checkpoint_path, input_format, pace))
     writer = sinks.to_files(cleaned, output_path, "parquet")
-    run_queries(spark, {"clean_records": writer}, checkpoint_path, pace)
+    with _reading(spark, input_format):
+        run_queries(spark, {"clean_records": writer}, checkpoint_path, pace)
 
 
 def score_stream(
@@ -92,7 +100,8 @@ def score_stream(
         fill_with_medians=fill_with_medians,
     )
     writer = sinks.to_files(with_preview(scored) if console else scored, output_path, output_format)
-    run_queries(spark, {FILE_QUERY: writer}, checkpoint_path, pace, event_path)
+    with _reading(spark, input_format):
+        run_queries(spark, {FILE_QUERY: writer}, checkpoint_path, pace, event_path)
 
 
 def score_to_archive_and_table(
@@ -112,7 +121,8 @@ def score_to_archive_and_table(
     records = stream_records(spark, input_path, checkpoint_path, input_format, pace)
     scored = score_records(records, deployment, tiers=tiers)
     writer = sinks.to_batch_folders(scored, {archive_path: "csv", table_path: "parquet"})
-    run_queries(spark, {"dual_sink": writer}, checkpoint_path, pace)
+    with _reading(spark, input_format):
+        run_queries(spark, {"dual_sink": writer}, checkpoint_path, pace)
 
 
 def raise_alerts(
