@@ -17,11 +17,16 @@ from holdfast.operators.deliveries import (
 from holdfast.schema import EXTRACT_SCHEMA, SUBSCRIBER_SPEC
 from holdfast.sources.csv_files import read_csv, write_csv
 from holdfast.sources.landing import list_tree, read_landing_folder
-from holdfast.sources.storage import count_partitions
+from holdfast.sources.storage import Location, count_partitions
 from holdfast.sources.tables import read_extract, replace_table
 
 DELIVERIES_PER_FOLDER = 200
 
+# Every file gets a parser of its own, by default with room for a million characters and 20,480
+# columns. A coalesced task holds on to one per split, so they must be small. Longer files and
+# values just refill the buffer.
+_SMALL_PARSER = {"inputBufferSize": "16384", "maxColumns": "256"}
+
 
 def export_extract(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Export the labelled extract as CSV with headers, in place of an earlier export.
@@ -56,9 +61,12 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The records that ``export_deliveries`` wrote, each with the ``batch_name`` of its file."""
     columns = [field for field in EXTRACT_SCHEMA if field.name != SUBSCRIBER_SPEC.label_column]
     place = r"/first_batch=(\d+)/[^/]*c(\d+)\.csv$"
-    folder, counter = (F.regexp_extract("_metadata.file_path", place, n) for n in (1, 2))
-    records = read_csv(spark, path, StructType(columns))
-    return records.select(batch_name(folder.cast("long") + counter.cast("long")), *records.columns)
+    folder, counter = (F.regexp_extract(F.input_file_name(), place, n) for n in (1, 2))
+    records = read_csv(spark, path, StructType(columns), **_SMALL_PARSER)
+    named = records.select(batch_name(folder.cast("long") + counter.cast("long")), *records.columns)
+    # Spark counts 4 MB for opening a file, and so would start a task for every few deliveries.
+    n_folders = Location(spark, path).count_matches("first_batch=*")
+    return named.coalesce(max(spark.sparkContext.defaultParallelism, n_folders))
 
 
 def audit_and_quarantine(files: DataFrame, quarantine_path: str) -> DataFrame:
