stored_forest_permutation_importance: pair rows in one shuffle

Symptom: Ranking the features on 10 MB of customers wrote 216 MB of shuffle and read 254 MB.
Evidence: To meet the row half a table away, the ranked rows were joined with themselves, so all 500,000 were shuffled and sorted twice. That join read 105 MB and its stage spilled 19 MB.
Fix: The two halves of the table are interleaved, which puts each row beside the one it takes values from. Rows are dealt out once, in blocks of 128, and a window replaces the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1543 -> 1296 s, shuffle 2.30 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7559 -> 6374 s, shuffle 11.09 -> 5.85 GB, spill 0.08 -> 0.00 GB, read 1.55 -> 1.56 GB, longest task 44 -> 36 s, peak JVM execution memory of a task 218 -> 185 MB; with hot keys, at 1 GB of input CPU 1791 -> 1429 s, shuffle 2.30 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -1,6 +1,6 @@
 """Permutation importance, which unlike a drop in impurity does not favour numeric features."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.models.store import Model
@@ -10,6 +10,39 @@ from holdfast.sources.tables import small_frame
 
 _NO_FEATURE = ""
 
+# How many neighbouring rows travel together. It is even, so that no pair is torn apart.
+_BLOCK_ROWS = 128
+
+
+def _with_donors(numbered: DataFrame, features: list[str], n_rows: int) -> DataFrame:
+    """Add as ``_donor_<name>`` the features of the row half a table away, in a single shuffle.
+
+    Interleaving the table's halves (places 0, 3, 1, 4, 2, 5) seats every row beside its donor. Of
+    an even number of rows, each pair swaps. Of an odd number, each row takes from the one before
+    it, and the first from the last. So a block of seats only has to borrow the row before it.
+    """
+    place, seat, first_half = F.col("_place"), F.col("_seat"), n_rows - n_rows // 2
+    interleaved = F.when(place < first_half, 2 * place).otherwise(2 * (place - first_half) + 1)
+    next_seat = (seat + 1) % max(n_rows, 1)
+    own, following = (F.floor(number / _BLOCK_ROWS) for number in (seat, next_seat))
+    blocks = F.when(next_seat % _BLOCK_ROWS == 0, F.array(own, following)).otherwise(F.array(own))
+    in_block = Window.partitionBy("_block").orderBy(F.desc("_borrowed"), seat)
+
+    def of_donor(name: str) -> Column:
+        before, after = F.lag(name).over(in_block), F.lead(name).over(in_block)
+        return before if n_rows % 2 else F.when(seat % 2 == 0, after).otherwise(before)
+
+    # Each row turns into many to score, so a shuffle that looks small must not end in few tasks.
+    n_tasks = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        numbered.withColumn("_seat", interleaved)
+        .select("*", F.posexplode(blocks).alias("_borrowed", "_block"))
+        .repartition(n_tasks, "_block")
+        .withColumns({f"_donor_{name}": of_donor(name) for name in features})
+        .where(F.col("_borrowed") == 0)
+        .drop("_seat", "_borrowed", "_block")
+    )
+
 
 def _with_each_feature_shuffled(rows: DataFrame, model: Model, n_rows: int) -> DataFrame:
     """A copy of each row per feature, with that feature's value from the row half a table away."""
@@ -17,21 +50,15 @@ def _with_each_feature_shuffled(rows: DataFrame, model: Model, n_rows: int) -> D
     id_hash = F.md5(F.coalesce(F.col(model.spec.id_column).cast("string"), F.lit("")))
     columns = ["_id_hash", *features, "label"]
     numbered = rank_rows(rows.withColumn("_id_hash", id_hash).select(columns), columns, "_place", 0)
-    donors = numbered.select(
-        F.pmod(F.col("_place") - n_rows // 2, F.lit(max(n_rows, 1))).alias("_place"),
-        F.struct(*features).alias("_donor"),
-    )
     swapped = {
-        name: F.when(F.col("feature") == name, F.col("_donor")[name]).otherwise(F.col(name))
+        name: F.when(F.col("feature") == name, F.col(f"_donor_{name}")).otherwise(F.col(name))
         for name in features
     }
-    # Each row turns into many to score, so a join that looks small must not end in few tasks.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        numbered.repartition(n_tasks, "_place")
-        .join(donors, "_place")
+        _with_donors(numbered, features, n_rows)
         .withColumn("feature", F.explode(F.lit([_NO_FEATURE, *features])))
         .withColumns(swapped)
+        .select("feature", *features, "label")
     )
 
 
