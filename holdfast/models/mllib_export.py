portable_model_export: test categories by comparison, not set lookup

Symptom: Scoring 2.5 million records with an exported forest took 2,254 CPU seconds per input GB.
Evidence: The scoring stage used 98 of 101 s of JVM CPU. A profile led to MLlib's categorical split, which boxes a number and looks it up in a set at every node.
Fix: The export gives each tested category a flag, computed by a plain SQL stage, and the trees compare it with a threshold. Features whose flags would not fit in 48 slots keep their index. Scores are the same.
Effect: at 1 GB of input CPU 2331 -> 1787 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 186 -> 145 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 12913 -> 8201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 373 -> 259 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 2317 -> 1398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 190 -> 107 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -5,7 +5,7 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,12 @@ from holdfast.sources.tables import small_frame
 
 _PIPELINE_PARTS = {"metadata", "stages"}
 
+# Flags may widen the categoricals to this many slots. With many more, the code that Spark generates
+# to encode a record grows too long for the JVM to compile.
+MAX_CATEGORY_SLOTS = 48
+
+Flag = tuple[str, str]
+
 
 def _tested_categories(forest: Forest) -> tuple[list[str], list[str]]:
     """The categoricals that the trees test, and one list of categories that serves them all."""
@@ -25,17 +31,56 @@ def _tested_categories(forest: Forest) -> tuple[list[str], list[str]]:
     return sorted(features), sorted(categories)
 
 
-def _saved_nodes(forest: Forest, categoricals: list[str], categories: list[str]) -> DataFrame:
+def _choose_flags(forest: Forest, categoricals: list[str]) -> list[Flag]:
+    """The pairs of feature and category that get a slot of their own, in place of an index.
+
+    MLlib tests an index by a lookup in a set of boxed numbers, but a flag by a plain comparison.
+    Features with the fewest categories go first. One with a split that names no category is left.
+    """
+    tested = (
+        forest.nodes.where(F.col("feature").isin(categoricals))
+        .groupBy("feature")
+        .agg(F.collect_set("category"), F.every(F.isnotnull("category")).alias("all_named"))
+        .where("all_named")
+        .collect()
+    )
+    flags, room = [], MAX_CATEGORY_SLOTS - len(categoricals)
+    for feature, categories, _ in sorted(tested, key=lambda row: (len(row[1]), row.feature)):
+        room -= len(categories) - 1
+        if room >= 0:
+            flags += [(feature, category) for category in categories]
+    return sorted(flags)
+
+
+def _flag_stage(flags: list[Flag], names: list[str]) -> SQLTransformer:
+    """Adds each flag: -1 on a match, else 1. Zeros would make the vector sparse and slow to read.
+
+    Categories are spelt in hexadecimal, so that none of their characters means anything to SQL.
+    """
+    columns = [
+        f"IF(string(`{feature}`) = string(X'{category.encode().hex()}'), -1D, 1D) AS `{name}`"
+        for (feature, category), name in zip(flags, names)
+    ]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+
+
+def _saved_nodes(
+    forest: Forest, indexed: list[str], categories: list[str], flags: list[Flag]
+) -> DataFrame:
     """The nodes as MLlib saves them: numbered per tree, with children after their parent.
 
-    A category's split sends its index left, so the children of such a node change sides. MLlib
-    wants an operand and two children at every split. So infinity stands in for a missing operand,
-    and each split is followed by a leaf of its own weights, which stands in for a missing child.
-    Loading drops the nodes that nothing leads to.
+    A category's split sends its index or flag left, so the children of such a node change sides.
+    MLlib wants an operand and two children at every split. So infinity stands in for a missing
+    operand, and each split is followed by a leaf of its own weights, which stands in for a missing
+    child. Loading drops the nodes that nothing leads to.
     """
-    spark, slots = forest.nodes.sparkSession, [*categoricals, *forest.spec.numerics]
+    spark, slots = forest.nodes.sparkSession, [*indexed, *forest.spec.numerics]
     indexes = small_frame(spark, enumerate(categories), "index int, category string")
-    slot = F.array_position(F.lit(slots), F.col("feature")).cast("int") - 1
+    pairs = F.lit([list(flag) for flag in flags]).cast("array<array<string>>")
+    flag_position = F.array_position(pairs, F.array("feature", "category"))
+    has_flag, position = flag_position > 0, F.array_position(F.lit(slots), F.col("feature"))
+    slot = F.when(has_flag, len(slots) + flag_position).otherwise(position).cast("int") - 1
+    by_threshold = has_flag | F.isnull("category")
 
     top_down = Window.partitionBy("tree_id").orderBy("node_depth", "node_id")
     splits_before = F.count("feature").over(top_down.rowsBetween(Window.unboundedPreceding, -1))
@@ -55,7 +100,7 @@ def _saved_nodes(forest: Forest, categoricals: list[str], categories: list[str])
         return F.when(is_split, F.coalesce(chosen, stand_in)).otherwise(-1)
 
     share = F.col("churn_weight") / (F.col("retain_weight") + F.col("churn_weight"))
-    operands = F.array(F.coalesce("index", "threshold", F.lit(math.inf)))
+    operands = F.array(F.coalesce(F.when(has_flag, 0.0), "index", "threshold", F.lit(math.inf)))
     node = F.struct(
         "id",
         predicted_label(share).alias("prediction"),
@@ -68,7 +113,7 @@ def _saved_nodes(forest: Forest, categoricals: list[str], categories: list[str])
         F.struct(
             F.coalesce(slot, F.lit(-1)).alias("featureIndex"),
             operands.alias("leftCategoriesOrThreshold"),
-            F.when(F.isnull("category"), -1).otherwise(len(categories) + 1).alias("numCategories"),
+            F.when(by_threshold, -1).otherwise(len(categories) + 1).alias("numCategories"),
         ).alias("split"),
     )
     return (
@@ -86,8 +131,11 @@ def _as_pipeline(forest: Forest) -> PipelineModel:
     # Counting the trees also checks that the forest is small enough for one process.
     spark, n_trees = forest.nodes.sparkSession, forest.n_trees
     categoricals, categories = _tested_categories(forest)
-    indexes = [f"{feature}_index" for feature in categoricals]
-    slots = [*indexes, *forest.spec.numerics]
+    flags = _choose_flags(forest, categoricals)
+    indexed = sorted(set(categoricals) - {feature for feature, _ in flags})
+    indexes = [f"{feature}_index" for feature in indexed]
+    flag_names = [f"{feature}_flag_{number}" for number, (feature, _) in enumerate(flags)]
+    slots = [*indexes, *forest.spec.numerics, *flag_names]
 
     def metadata(kind: str, uid: str, **sizes: int) -> str:
         origin = {"class": f"org.apache.spark.ml.classification.{kind}ClassificationModel"}
@@ -102,16 +150,18 @@ def _as_pipeline(forest: Forest) -> PipelineModel:
         (draft / "metadata/part-00000").create_text(metadata("RandomForest", "forest", **shape))
         described = small_frame(spark, trees, "treeID int, metadata string, weights double")
         described.coalesce(1).write.parquet(f"{draft.path}/treesMetadata")
-        _saved_nodes(forest, categoricals, categories).write.parquet(f"{draft.path}/data")
+        _saved_nodes(forest, indexed, categories, flags).write.parquet(f"{draft.path}/data")
         classifier = RandomForestClassificationModel.load(draft.path)
     finally:
         draft.remove()
 
     stages = [VectorAssembler(inputCols=slots, outputCol="features"), classifier]
-    if not categoricals:
+    if flags:
+        stages = [_flag_stage(flags, flag_names), *stages]
+    if not indexed:
         return PipelineModel(stages)
-    labels = [categories] * len(categoricals)
-    indexer = StringIndexerModel.from_arrays_of_labels(labels, categoricals, indexes, "keep")
+    labels = [categories] * len(indexed)
+    indexer = StringIndexerModel.from_arrays_of_labels(labels, indexed, indexes, "keep")
     return PipelineModel([indexer, *stages])
 
 

@@ -1,5 +1,6 @@
 """A forest that was saved as a plain MLlib pipeline is loaded like any other model."""
 
+import re
 from itertools import product
 
 import pytest
@@ -8,10 +9,11 @@ from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassi
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
 from holdfast.jobs.training import copy_model, export_model
-from holdfast.models.mllib_export import score_with_pipeline
+from holdfast.models.mllib_export import MAX_CATEGORY_SLOTS, score_with_pipeline
 from holdfast.models.store import load_model
-from holdfast.schema import NODE_SCHEMA
-from tests.support import column, stump, write_parquet
+from holdfast.operators.cleaning import clean_records
+from holdfast.schema import NODE_SCHEMA, RECORD_SCHEMA, SUBSCRIBER_SPEC
+from tests.support import column, frame, record, stump, write_parquet
 
 
 def test_an_imported_forest_scores_as_its_pipeline_does(spark, sample_data, tmp_path):
@@ -68,6 +70,53 @@ def test_an_export_scores_incomplete_splits_as_its_forest_does(spark, sample_dat
     assert len(set(expected)) == 4
 
 
+def export_stumps(spark, folder, splits):
+    """The paths of a forest with a tree per feature and category, and of its export."""
+    nodes = [
+        node
+        for tree_id, split in enumerate(splits)
+        for node in stump(tree_id, *split, 0.0, (tree_id + 1) / len(splits))
+    ]
+    model = write_parquet(folder / "nodes.parquet", nodes, NODE_SCHEMA)
+    export_model(spark, model, f"{folder}/export")
+    return model, f"{folder}/export"
+
+
+def test_an_export_matches_few_categories_exactly_and_without_set_lookups(spark, tmp_path):
+    # Made-up categories, chosen to upset SQL and loose comparisons.
+    odd = ["", " ", "No", "no", "No ", "\u00e9", "e\u0301"]
+    odd += ["it's \\", "\0", "__THIS__", "${env:HOME}"]
+    many = [f"method {number}" for number in range(MAX_CATEGORY_SLOTS)]
+    splits = [*product(["contract"], odd), ("gender", "No"), *product(["payment_method"], many)]
+    model, export = export_stumps(spark, tmp_path, splits)
+
+    *_, assembler, classifier = PipelineModel.load(export).stages
+    looked_up = set(re.findall(r"feature (\d+) in", classifier.toDebugString))
+    assert [assembler.getInputCols()[int(no)] for no in looked_up] == ["payment_method_index"]
+
+    rows = [
+        record(customer_id=None, contract=text, gender=text, payment_method=method)
+        for text, method in product([*odd, "unseen", None], ["method 7", "No", None])
+    ]
+    records = frame(spark, rows * 2, RECORD_SCHEMA)
+    expected = column(load_model(spark, model).model.score(records), "raw_churn")
+    assert column(score_with_pipeline(records, export), "raw_churn") == expected
+    assert score_with_pipeline(records.limit(0), export).collect() == []
+
+
+def test_the_widest_encoding_stays_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    first, *others = SUBSCRIBER_SPEC.categoricals
+    texts = [str(number) for number in range(MAX_CATEGORY_SLOTS - len(others) + 1)]
+    splits = [*product([first], texts[1:]), *product(others, texts)]
+    _, export = export_stumps(spark, tmp_path, splits)
+    feed = write_parquet(tmp_path / "feed.parquet", [record()], RECORD_SCHEMA)
+
+    scored = score_with_pipeline(clean_records(spark.read.parquet(feed)), export)
+    scored.select("customer_id", "raw_retain", "raw_churn", "prediction").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tenure_model, tmp_path):
     model, export = str(tmp_path / "model"), tmp_path / "export"
     copy_model(spark, tenure_model, model)
