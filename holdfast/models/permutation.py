stored_forest_permutation_importance: shuffle numbers, not text

Symptom: Ranking the features on 10 MB of customers still wrote 165 MB of shuffle and read 202 MB.
Evidence: Each large shuffle carried text that a number can stand for: hex digits of the id hash in the sort (67 MB), 15 categories per row in the pairing (53 MB), and a feature name in every score count (37 MB).
Fix: The hash travels as bytes, the feature as its position, and categories as positions among those that the forest tests. A feature with a large vocabulary stays text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1543 -> 1296 s, shuffle 2.30 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7559 -> 6374 s, shuffle 11.09 -> 5.85 GB, spill 0.08 -> 0.00 GB, read 1.55 -> 1.56 GB, longest task 44 -> 36 s, peak JVM execution memory of a task 218 -> 185 MB; with hot keys, at 1 GB of input CPU 1791 -> 1429 s, shuffle 2.30 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.models.forest import Forest
 from holdfast.models.store import Model
+from holdfast.operators.lookup import MAX_INLINE_BYTES, MAX_INLINE_CATEGORIES
 from holdfast.operators.metrics import evaluate_as_published
 from holdfast.operators.ordering import rank_rows
 from holdfast.sources.tables import small_frame
 
-_NO_FEATURE = ""
+_NO_FEATURE = -1
 
 # How many neighbouring rows travel together. It is even, so that no pair is torn apart.
 _BLOCK_ROWS = 128
@@ -44,21 +46,47 @@ def _with_donors(numbered: DataFrame, features: list[str], n_rows: int) -> DataF
     )
 
 
+def _short_vocabularies(rows: DataFrame, model: Model) -> dict[str, Column]:
+    """For each text feature of which a forest tests only a few categories, an array of those."""
+    if not isinstance(model, Forest):
+        return {}
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    categories = F.collect_list("category")
+    n_bytes = F.sum(F.octet_length("category"))
+    is_short = (F.count("*") <= MAX_INLINE_CATEGORIES) & (n_bytes <= MAX_INLINE_BYTES)
+    tested = model.nodes.where(F.col("feature").isin(texts)).select("feature", "category").dropna()
+    short = tested.distinct().groupBy("feature").agg(F.when(is_short, categories)).collect()
+    return {name: F.lit(vocabulary) for name, vocabulary in short if vocabulary}
+
+
 def _with_each_feature_shuffled(rows: DataFrame, model: Model, n_rows: int) -> DataFrame:
-    """A copy of each row per feature, with that feature's value from the row half a table away."""
+    """A copy of each row per feature, with that feature's value from the row half a table away.
+
+    Text is bulky in a shuffle. So ``feature_no`` is the feature's position in the model's spec, and
+    ranked rows carry their categories as positions in a short vocabulary. A category outside it
+    comes back as null, which goes left at every split just as the category would.
+    """
     features = [name for name in rows.columns if name in model.spec.features]
-    id_hash = F.md5(F.coalesce(F.col(model.spec.id_column).cast("string"), F.lit("")))
+    # The bytes of the hash sort as its hexadecimal digits do.
+    id_hash = F.unhex(F.md5(F.coalesce(F.col(model.spec.id_column).cast("string"), F.lit(""))))
     columns = ["_id_hash", *features, "label"]
     numbered = rank_rows(rows.withColumn("_id_hash", id_hash).select(columns), columns, "_place", 0)
+
+    coded, decoded = {}, {}
+    for name, vocabulary in _short_vocabularies(numbered, model).items():
+        coded[name] = F.array_position(vocabulary, F.col(name)).cast("int")
+        decoded[name] = F.get(vocabulary, F.col(name) - 1)
+    numbers = {name: model.spec.features.index(name) for name in features}
     swapped = {
-        name: F.when(F.col("feature") == name, F.col(f"_donor_{name}")).otherwise(F.col(name))
-        for name in features
+        name: F.when(F.col("feature_no") == number, F.col(f"_donor_{name}")).otherwise(F.col(name))
+        for name, number in numbers.items()
     }
     return (
-        _with_donors(numbered, features, n_rows)
-        .withColumn("feature", F.explode(F.lit([_NO_FEATURE, *features])))
+        _with_donors(numbered.withColumns(coded), features, n_rows)
+        .withColumn("feature_no", F.explode(F.lit([_NO_FEATURE, *numbers.values()])))
         .withColumns(swapped)
-        .select("feature", *features, "label")
+        .withColumns(decoded)
+        .select("feature_no", *features, "label")
     )
 
 
@@ -70,10 +98,11 @@ def permutation_importance(rows: DataFrame, model: Model) -> DataFrame:
     """
     n_rows = rows.count()
     scored = model.score(_with_each_feature_shuffled(rows, model, n_rows))
-    areas = dict(evaluate_as_published(scored, ["feature"]).select("feature", "auc").collect())
+    quality = evaluate_as_published(scored, ["feature_no"])
+    areas, features = dict(quality.select("feature_no", "auc").collect()), model.spec.features
     losses = small_frame(
         rows.sparkSession,
-        [(name, n_rows, areas.get(_NO_FEATURE), areas.get(name)) for name in model.spec.features],
+        [(name, n_rows, areas.get(_NO_FEATURE), areas.get(no)) for no, name in enumerate(features)],
         "feature string, n_rows long, baseline_auc double, shuffled_auc double",
     ).withColumn("importance", F.col("baseline_auc") - F.col("shuffled_auc"))
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))

@@ -2,13 +2,15 @@
 
 import re
 from hashlib import md5
+from unittest.mock import patch
 
 import pytest
 
 from holdfast.models import permutation
+from holdfast.models.forest import Forest
 from holdfast.models.store import load_forest
-from holdfast.schema import RECORD_SCHEMA
-from tests.support import frame, physical_plan, record, session_settings, tuples
+from holdfast.schema import NODE_SCHEMA, RECORD_SCHEMA, SUBSCRIBER_SPEC
+from tests.support import frame, physical_plan, record, session_settings, stump, tuples
 
 FEATURES = RECORD_SCHEMA.names[1:]
 
@@ -41,15 +43,15 @@ def shuffled_by_hand(records):
     rows, half = sorted(records, key=place), len(records) // 2
     for row, donor in zip(rows, rows[half:] + rows[:half]):
         label = None if row["tenure"] is None else float(row["tenure"] % 2)
-        for feature in ["", *FEATURES]:
-            yield feature, *[(donor if name == feature else row)[name] for name in FEATURES], label
+        for number, feature in enumerate(["", *SUBSCRIBER_SPEC.features], -1):
+            yield number, *[(donor if name == feature else row)[name] for name in FEATURES], label
 
 
 def assert_shuffled_as_by_hand(spark, model, records):
     copies = permutation._with_each_feature_shuffled(
         labelled(spark, records), load_forest(spark, model), len(records)
     )
-    actual = tuples(copies.select("feature", *FEATURES, "label"))
+    actual = tuples(copies.select("feature_no", *FEATURES, "label"))
     assert sorted(actual, key=repr) == sorted(shuffled_by_hand(records), key=repr)
 
 
@@ -68,3 +70,19 @@ def test_ranked_rows_meet_their_donors_in_one_shuffle(spark, tenure_model, many_
     shuffled_columns = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
     assert sum("tenure" in names or "_donor" in names for names in shuffled_columns) == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_few_categories_travel_as_numbers_and_score_as_their_text_does(spark, monkeypatch):
+    monkeypatch.setattr(permutation, "MAX_INLINE_CATEGORIES", 2)
+    splits = [("gender", ""), ("gender", "ü"), *[("contract", text) for text in ("", " ", "No")]]
+    nodes = [node for no, split in enumerate(splits) for node in stump(no, *split, 0.0, 0.5**no)]
+    forest, records = Forest(frame(spark, nodes, NODE_SCHEMA)), odd_records(101)
+
+    with patch.object(permutation, "_with_donors", wraps=permutation._with_donors) as pairing:
+        copies = permutation._with_each_feature_shuffled(labelled(spark, records), forest, 101)
+    types = dict(pairing.call_args.args[0].dtypes)
+    assert (types["gender"], types["contract"]) == ("int", "string")
+
+    by_hand = [dict(zip(copies.columns, row)) for row in shuffled_by_hand(records)]
+    expected = forest.score(frame(spark, by_hand, copies.schema))
+    assert tuples(forest.score(copies).drop("gender")) == tuples(expected.drop("gender"))
